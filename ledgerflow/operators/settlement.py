@@ -65,11 +65,13 @@ def _slice_of(seq_col: str, origin: int, width: int):
     return F.expr(f"({seq_col} - ({origin})) div {width}")
 
 
-def label_claims(resolved: DataFrame) -> DataFrame:
+def label_claims(resolved: DataFrame, prior_claims: DataFrame | None = None) -> DataFrame:
     """Add claim_seq / claim_charge_id per (bank_code, bank_reference) and the row's role.
 
     role: 'claim' (the key's first resolved row), 'duplicate' (later rows) or
-    'unresolved' (earlier rows, or a key never claimed).
+    'unresolved' (earlier rows, or a key never claimed).  ``prior_claims``
+    (bank_code, bank_reference, claim_seq, claim_charge_id) are keys claimed
+    before these rows arrived: every row of such a key is a duplicate.
     """
     claims = (resolved.filter(F.col("charge_id").isNotNull())
               .groupBy("bank_code", "bank_reference")
@@ -81,6 +83,14 @@ def label_claims(resolved: DataFrame) -> DataFrame:
     role = (F.when(F.col("seq") == F.col("claim_seq"), F.lit("claim"))
             .when(F.col("seq") > F.col("claim_seq"), F.lit("duplicate"))
             .otherwise(F.lit("unresolved")))
+    if prior_claims is not None:
+        prior = prior_claims.select("bank_code", "bank_reference", F.col("claim_seq").alias("_pseq"),
+                                    F.col("claim_charge_id").alias("_pcharge"))
+        labelled = (labelled.join(prior, ["bank_code", "bank_reference"], "left")
+                    .withColumn("claim_seq", F.coalesce("_pseq", "claim_seq"))
+                    .withColumn("claim_charge_id", F.coalesce("_pcharge", "claim_charge_id")))
+        role = F.when(F.col("_pseq").isNotNull(), F.lit("duplicate")).otherwise(role)
+        return labelled.withColumn("role", role).drop("_pseq", "_pcharge")
     return labelled.withColumn("role", role)
 
 
@@ -90,12 +100,23 @@ def charge_terms(charges: DataFrame, applied_cancels: DataFrame) -> DataFrame:
             .join(applied_cancels.select("charge_id", "cancelled_seq"), "charge_id", "left"))
 
 
-def decide_claims(claims: DataFrame, terms: DataFrame, origin: int, width: int) -> DataFrame:
-    """Outcome, paid_after and settles for claim rows (seq, charge_id, amount, ...)."""
+def decide_claims(claims: DataFrame, terms: DataFrame, origin: int, width: int,
+                  carried: DataFrame | None = None) -> DataFrame:
+    """Outcome, paid_after and settles for claim rows (seq, charge_id, amount, ...).
+
+    ``carried`` (charge_id, claimed_sum, claims) holds claims decided earlier, as
+    in a stream whose earlier micro-batches already claimed on the charge.
+    """
     sliced = claims.withColumn("_slice", _slice_of("seq", origin, width))
     slice_sums = sliced.groupBy("charge_id", "_slice").agg(F.sum("amount").alias("_slice_sum"))
     by_slice = Window.partitionBy("charge_id").orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
+    if carried is not None:
+        terms = terms.join(carried.select("charge_id", F.col("claimed_sum").alias("_carried_sum"),
+                                          F.col("claims").alias("_carried_n")), "charge_id", "left")
+    else:
+        terms = terms.withColumn("_carried_sum", F.lit(None).cast(WIDE_MONEY)) \
+            .withColumn("_carried_n", F.lit(None).cast("long"))
     prefix = (slice_sums.withColumn("_before", F.sum("_slice_sum").over(by_slice))
               .join(terms, "charge_id", "inner")
               .drop("_slice_sum"))
@@ -103,8 +124,10 @@ def decide_claims(claims: DataFrame, terms: DataFrame, origin: int, width: int)
         Window.unboundedPreceding, -1)
     ranked = (sliced.join(prefix, ["charge_id", "_slice"], "inner")
               .withColumn("_within", F.sum("amount").over(in_slice)))
-    first = F.col("_before").isNull() & F.col("_within").isNull()
-    prior = (F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))).cast(WIDE_MONEY)
+    first = (F.coalesce(F.col("_carried_n"), F.lit(0)) == 0) & F.col("_before").isNull() \
+        & F.col("_within").isNull()
+    prior = (F.coalesce(F.col("_carried_sum"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+             + F.coalesce(F.col("_within"), F.lit(0))).cast(WIDE_MONEY)
     is_open = F.coalesce(F.col("charge_type") == "OPEN", F.lit(False))
     before_cancel = F.col("cancelled_seq").isNull() | (F.col("seq") < F.col("cancelled_seq"))
     accepted = before_cancel & (is_open | first | (prior < F.col("total_amount")))
@@ -116,16 +139,19 @@ def decide_claims(claims: DataFrame, terms: DataFrame, origin: int, width: int)
             .withColumn("paid_after", F.when(F.col("_accepted"), after.cast(MONEY)))
             .withColumn("settles", F.col("_accepted") & ~is_open & (after >= F.col("total_amount")))
             .drop("_accepted", "_slice", "_before", "_within", "charge_type", "total_amount",
-                  "cancelled_seq"))
+                  "cancelled_seq", "_carried_sum", "_carried_n"))
 
 
 def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFrame,
                     applied_cancels: DataFrame, slicing: tuple[int, int] | None = None,
-                    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+                    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+                    prior_claims: DataFrame | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Decide every normalized callback.
 
     callbacks: seq, received_at, bank_code, va_number, bank_reference, amount,
     payment_timestamp, invalid (extra columns are carried through).
+    ``prior_claims`` and ``carried`` continue from earlier decisions (see
+    ``label_claims`` and ``decide_claims``); a stream passes its state here.
     Returns DECISION_COLUMNS plus any extra callback columns.
     """
     if slicing is None:
@@ -139,7 +165,7 @@ def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFram
                .withColumn("match", F.lit(None).cast("string"))
                .withColumn("claim_seq", F.lit(None).cast("long"))
                .withColumn("event_id", F.lit(None).cast("string")))
-    labelled = label_claims(resolve_accounts(callbacks.filter(~F.col("invalid")), versions))
+    labelled = label_claims(resolve_accounts(callbacks.filter(~F.col("invalid")), versions), prior_claims)
     event_id = stable_uuid(F.lit("payment"), F.col("bank_code"), F.col("bank_reference"),
                            F.col("claim_seq"))
     others = (labelled.filter(F.col("role") != "claim")
@@ -150,7 +176,7 @@ def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFram
               .withColumn("settles", F.lit(False))
               .withColumn("event_id", F.when(F.col("role") == "duplicate", event_id)))
     claims = decide_claims(labelled.filter(F.col("role") == "claim"),
-                           charge_terms(charges, applied_cancels), origin, width)
+                           charge_terms(charges, applied_cancels), origin, width, carried)
     claims = claims.withColumn("event_id", event_id)
     extra = [c for c in callbacks.columns if c not in DECISION_COLUMNS and c != "invalid"]
     cols = DECISION_COLUMNS + extra

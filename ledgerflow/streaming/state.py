@@ -1,0 +1,77 @@
+"""Versioned micro-batch state below one folder.
+
+    <root>/_commits/batch=<id>/   marker written last (JSON: batch_id, hwm)
+    <root>/<name>/batch=<id>/     per-batch deltas or snapshots of named tables
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
+
+MARKER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("hwm", T.LongType())])
+
+
+class BatchState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def path(self, name: str, batch_id: int | None = None) -> str:
+        base = f"{self.root}/{name}"
+        return base if batch_id is None else f"{base}/batch={batch_id}"
+
+    def markers(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_commits").select("batch_id", "hwm")
+        except AnalysisException:
+            return None
+
+    def last_committed(self, before: int | None = None) -> tuple[int | None, int | None]:
+        """(batch_id, hwm) of the latest committed batch below ``before``."""
+        m = self.markers()
+        if m is None:
+            return None, None
+        if before is not None:
+            m = m.filter(F.col("batch_id") < before)
+        row = m.agg(F.max_by(F.struct("batch_id", "hwm"), "batch_id").alias("m")).first()
+        if row is None or row["m"] is None:
+            return None, None
+        return row["m"]["batch_id"], row["m"]["hwm"]
+
+    def is_committed(self, batch_id: int) -> bool:
+        m = self.markers()
+        return m is not None and not m.filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def commit(self, batch_id: int, hwm: int | None) -> None:
+        self.spark.createDataFrame([(int(batch_id), hwm)], MARKER_SCHEMA).coalesce(1) \
+            .write.mode("overwrite").json(f"{self.root}/_commits/batch={batch_id}")
+
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+
+    def read_all(self, name: str, schema: T.StructType, before: int) -> DataFrame:
+        """Union of the named table's per-batch deltas below ``before`` (empty when none)."""
+        try:
+            df = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])) \
+                .parquet(self.path(name))
+            return df.filter(F.col("batch") < before).drop("batch")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def read_batch(self, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+        if batch_id is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name, batch_id))
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Appended per-batch output below ``path`` (batches below ``before`` when given)."""
+    try:
+        df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])) \
+            .parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        df = df.filter(F.col("batch") < before)
+    return df.drop("batch")
