@@ -73,7 +73,7 @@ def emit_events(charges: DataFrame, cancellations: DataFrame, decisions: DataFra
     registered = entries.select(*_event(
         SIBLING_VA_REGISTERED, VA_TOPIC, seq, pos, cid, _default_id(SIBLING_VA_REGISTERED, seq, pos, cid),
         ts, [F.col("va.bank_code").alias("bankCode"), F.col("va.va_number").alias("vaNumber")]))
-    cancelled = (cancellations.dropDuplicates(["seq", "charge_id"]).select(*_event(
+    cancelled = (cancellations.select("seq", "received_at", "charge_id", "reason").distinct().select(*_event(
         CHARGE_CANCELLED, CHARGE_TOPIC, seq, zero, cid, _default_id(CHARGE_CANCELLED, seq, zero, cid), ts,
         [F.col("reason")])))
     paid = decisions.filter(F.col("outcome") == "ACCEPTED").select(*_event(

@@ -34,8 +34,12 @@ ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d
 
 
 def dedupe_deliveries(df: DataFrame) -> DataFrame:
-    """One row per ``seq``: equal ``seq`` means the same delivery repeated."""
-    return df.dropDuplicates(["seq"])
+    """One row per ``seq``: equal ``seq`` means the same delivery repeated.
+
+    Copies are identical rows, so a hash aggregate over all columns collapses
+    them (map-side combined; no sort-based first-value aggregate).
+    """
+    return df.distinct()
 
 
 def is_json_object(body: Column) -> Column:

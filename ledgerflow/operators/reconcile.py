@@ -27,7 +27,7 @@ def statement_lines(raw: DataFrame) -> DataFrame:
     raw: file_name, bank_code, settlement_date, line_no, line.  Copies of a
     (file_name, line_no) collapse; the lowest line_no of each file is its header.
     """
-    lines = raw.dropDuplicates(["file_name", "line_no"])
+    lines = raw.distinct()
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
     fields = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
     body = (lines.join(headers, "file_name")

@@ -44,12 +44,13 @@ def _valid_at(from_col: Column, to_col: Column, seq: Column) -> Column:
     return (from_col < seq) & (to_col.isNull() | (to_col > seq))
 
 
-def resolve_accounts(rows: DataFrame, versions: DataFrame, seq_col: str = "seq") -> DataFrame:
+def resolve_accounts(rows: DataFrame, versions: DataFrame, seq_col: str = "seq", only_when=None) -> DataFrame:
     """Attach ``charge_id`` and ``match`` ('exact', 'number' or null) to each row as of its seq.
 
     Exact (bank_code, va_number) first, then the bare va_number.  Two left
     equi-joins with an interval predicate: AQE broadcasts the registry when its
     runtime size is small and otherwise splits hot account keys of the large side.
+    Rows failing ``only_when`` pass through unmatched.
     """
     exact = versions.filter(F.col("kind") == "exact").select(
         F.col("bank_code").alias("_eb"), F.col("va_number").alias("_ev"),
@@ -59,10 +60,11 @@ def resolve_accounts(rows: DataFrame, versions: DataFrame, seq_col: str = "seq")
         F.col("va_number").alias("_nv"), F.col("charge_id").alias("_nc"),
         F.col("valid_from_seq").alias("_nf"), F.col("valid_to_seq").alias("_nt"))
     seq = F.col(seq_col)
+    eligible = F.lit(True) if only_when is None else only_when
     step1 = rows.join(exact, (F.col("bank_code") == F.col("_eb")) & (F.col("va_number") == F.col("_ev"))
-                      & _valid_at(F.col("_ef"), F.col("_et"), seq), "left")
+                      & _valid_at(F.col("_ef"), F.col("_et"), seq) & eligible, "left")
     step2 = step1.join(number, (F.col("va_number") == F.col("_nv"))
-                       & _valid_at(F.col("_nf"), F.col("_nt"), seq), "left")
+                       & _valid_at(F.col("_nf"), F.col("_nt"), seq) & eligible & F.col("_ec").isNull(), "left")
     return (step2
             .withColumn("match", F.when(F.col("_ec").isNotNull(), F.lit("exact"))
                         .when(F.col("_nc").isNotNull(), F.lit("number")))
@@ -76,10 +78,9 @@ def cancellation_effects(cancellations: DataFrame, charges: DataFrame) -> DataFr
     A cancellation is known when the charge was registered at a lower seq; the
     lowest known one applies whatever the charge's status.
     """
-    # Copies of one delivery are identical rows; keying on (seq, charge_id) also keeps
-    # distinct charges cancelled by one batch command at a shared seq.
-    cancels = (cancellations.dropDuplicates(["seq", "charge_id"])
-               .select("seq", "received_at", "charge_id", "reason"))
+    # Copies of one delivery are identical rows; distinct charges cancelled by one
+    # batch command at a shared seq stay separate.
+    cancels = cancellations.select("seq", "received_at", "charge_id", "reason").distinct()
     reg = charges.select("charge_id", F.col("seq").alias("_reg_seq"))
     known = cancels.join(reg, "charge_id", "left").withColumn(
         "_known", F.coalesce(F.col("_reg_seq") < F.col("seq"), F.lit(False)))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerflow.functions.ids import stable_uuid
 from ledgerflow.functions.money import MONEY, WIDE_MONEY
 from ledgerflow.operators.registry import resolve_accounts
+from ledgerflow.session import cut_lineage
 
 ACCEPTED = "ACCEPTED"
 DUPLICATE = "DUPLICATE"
@@ -65,7 +66,8 @@ def _slice_of(seq_col: str, origin: int, width: int):
     return F.expr(f"({seq_col} - ({origin})) div {width}")
 
 
-def label_claims(resolved: DataFrame, prior_claims: DataFrame | None = None) -> DataFrame:
+def label_claims(resolved: DataFrame, prior_claims: DataFrame | None = None,
+                 only_when=None) -> DataFrame:
     """Add claim_seq / claim_charge_id per (bank_code, bank_reference) and the row's role.
 
     role: 'claim' (the key's first resolved row), 'duplicate' (later rows) or
@@ -73,10 +75,13 @@ def label_claims(resolved: DataFrame, prior_claims: DataFrame | None = None) ->
     (bank_code, bank_reference, claim_seq, claim_charge_id) are keys claimed
     before these rows arrived: every row of such a key is a duplicate.
     """
-    claims = (resolved.filter(F.col("charge_id").isNotNull())
+    eligible = F.lit(True) if only_when is None else only_when
+    claims = (resolved.filter(F.col("charge_id").isNotNull() & eligible)
               .groupBy("bank_code", "bank_reference")
-              .agg(F.min(F.struct(F.col("seq"), F.col("charge_id"))).alias("_c")))
-    labelled = (resolved.join(claims, ["bank_code", "bank_reference"], "left")
+              .agg(F.min(F.struct(F.col("seq"), F.col("charge_id"))).alias("_c"))
+              .withColumnRenamed("bank_code", "_kb").withColumnRenamed("bank_reference", "_kr"))
+    key_match = ((F.col("bank_code") == F.col("_kb")) & (F.col("bank_reference") == F.col("_kr")) & eligible)
+    labelled = (resolved.join(claims, key_match, "left").drop("_kb", "_kr")
                 .withColumn("claim_seq", F.col("_c.seq"))
                 .withColumn("claim_charge_id", F.col("_c.charge_id"))
                 .drop("_c"))
@@ -84,9 +89,10 @@ def label_claims(resolved: DataFrame, prior_claims: DataFrame | None = None) ->
             .when(F.col("seq") > F.col("claim_seq"), F.lit("duplicate"))
             .otherwise(F.lit("unresolved")))
     if prior_claims is not None:
-        prior = prior_claims.select("bank_code", "bank_reference", F.col("claim_seq").alias("_pseq"),
-                                    F.col("claim_charge_id").alias("_pcharge"))
-        labelled = (labelled.join(prior, ["bank_code", "bank_reference"], "left")
+        prior = prior_claims.select(F.col("bank_code").alias("_pb"), F.col("bank_reference").alias("_pr"),
+                                    F.col("claim_seq").alias("_pseq"), F.col("claim_charge_id").alias("_pcharge"))
+        prior_match = ((F.col("bank_code") == F.col("_pb")) & (F.col("bank_reference") == F.col("_pr")) & eligible)
+        labelled = (labelled.join(prior, prior_match, "left").drop("_pb", "_pr")
                     .withColumn("claim_seq", F.coalesce("_pseq", "claim_seq"))
                     .withColumn("claim_charge_id", F.coalesce("_pcharge", "claim_charge_id")))
         role = F.when(F.col("_pseq").isNotNull(), F.lit("duplicate")).otherwise(role)
@@ -100,46 +106,59 @@ def charge_terms(charges: DataFrame, applied_cancels: DataFrame) -> DataFrame:
             .join(applied_cancels.select("charge_id", "cancelled_seq"), "charge_id", "left"))
 
 
-def decide_claims(claims: DataFrame, terms: DataFrame, origin: int, width: int,
-                  carried: DataFrame | None = None) -> DataFrame:
-    """Outcome, paid_after and settles for claim rows (seq, charge_id, amount, ...).
+def decide(labelled: DataFrame, terms: DataFrame, origin: int, width: int,
+           carried: DataFrame | None = None) -> DataFrame:
+    """Outcome, charge_id, paid_after and settles for every labelled row, in one pass.
 
-    ``carried`` (charge_id, claimed_sum, claims) holds claims decided earlier, as
-    in a stream whose earlier micro-batches already claimed on the charge.
+    Claim rows run the two-level running sum per charge; other rows ride
+    through the same stages without contributing.  Every window partition is one
+    (charge, seq slice), so none outgrows a slice, null keys included.
     """
-    sliced = claims.withColumn("_slice", _slice_of("seq", origin, width))
-    slice_sums = sliced.groupBy("charge_id", "_slice").agg(F.sum("amount").alias("_slice_sum"))
-    by_slice = Window.partitionBy("charge_id").orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
+    is_claim = F.col("role") == "claim"
+    keyed = (labelled.withColumn("_ckey", F.when(is_claim, F.col("charge_id")))
+             .withColumn("_slice", _slice_of("seq", origin, width)))
+    slice_sums = (keyed.filter(is_claim).groupBy("_ckey", "_slice")
+                  .agg(F.sum("amount").alias("_slice_sum")))
+    by_slice = Window.partitionBy("_ckey").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     if carried is not None:
         terms = terms.join(carried.select("charge_id", F.col("claimed_sum").alias("_carried_sum"),
                                           F.col("claims").alias("_carried_n")), "charge_id", "left")
     else:
-        terms = terms.withColumn("_carried_sum", F.lit(None).cast(WIDE_MONEY)) \
-            .withColumn("_carried_n", F.lit(None).cast("long"))
-    prefix = (slice_sums.withColumn("_before", F.sum("_slice_sum").over(by_slice))
-              .join(terms, "charge_id", "inner")
-              .drop("_slice_sum"))
-    in_slice = Window.partitionBy("charge_id", "_slice").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = (sliced.join(prefix, ["charge_id", "_slice"], "inner")
-              .withColumn("_within", F.sum("amount").over(in_slice)))
-    first = (F.coalesce(F.col("_carried_n"), F.lit(0)) == 0) & F.col("_before").isNull() \
-        & F.col("_within").isNull()
+        terms = (terms.withColumn("_carried_sum", F.lit(None).cast(WIDE_MONEY))
+                 .withColumn("_carried_n", F.lit(None).cast("long")))
+    prefix = (slice_sums.withColumn("_before", F.sum("_slice_sum").over(by_slice)).drop("_slice_sum")
+              .join(terms.withColumnRenamed("charge_id", "_ckey"), "_ckey", "inner"))
+    in_slice = Window.partitionBy("_ckey", "_slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (keyed.join(prefix, ["_ckey", "_slice"], "left")
+              .withColumn("_within", F.sum(F.when(is_claim, F.col("amount"))).over(in_slice)))
+    first = ((F.coalesce(F.col("_carried_n"), F.lit(0)) == 0) & F.col("_before").isNull()
+             & F.col("_within").isNull())
     prior = (F.coalesce(F.col("_carried_sum"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
              + F.coalesce(F.col("_within"), F.lit(0))).cast(WIDE_MONEY)
     is_open = F.coalesce(F.col("charge_type") == "OPEN", F.lit(False))
     before_cancel = F.col("cancelled_seq").isNull() | (F.col("seq") < F.col("cancelled_seq"))
-    accepted = before_cancel & (is_open | first | (prior < F.col("total_amount")))
+    accepted = is_claim & before_cancel & (is_open | first | (prior < F.col("total_amount")))
     after = (prior + F.col("amount")).cast(WIDE_MONEY)
-    return (ranked
-            .withColumn("_accepted", accepted)
-            .withColumn("outcome", F.when(F.col("_accepted"), F.lit(ACCEPTED))
-                        .otherwise(F.lit(REJECTED_CHARGE_CLOSED)))
+    role = F.col("role")
+    outcome = (F.when(role == "invalid", F.lit(REJECTED_INVALID_REQUEST))
+               .when(role == "duplicate", F.lit(DUPLICATE))
+               .when(role == "unresolved", F.lit(REJECTED_INVALID_VA))
+               .when(F.col("_accepted"), F.lit(ACCEPTED))
+               .otherwise(F.lit(REJECTED_CHARGE_CLOSED)))
+    charge = (F.when(is_claim, F.col("charge_id"))
+              .when(role == "duplicate", F.col("claim_charge_id")))
+    event_id = F.when(is_claim | (role == "duplicate"),
+                      stable_uuid(F.lit("payment"), F.col("bank_code"), F.col("bank_reference"),
+                                  F.col("claim_seq")))
+    return (ranked.withColumn("_accepted", accepted)
+            .withColumn("outcome", outcome)
             .withColumn("paid_after", F.when(F.col("_accepted"), after.cast(MONEY)))
-            .withColumn("settles", F.col("_accepted") & ~is_open & (after >= F.col("total_amount")))
-            .drop("_accepted", "_slice", "_before", "_within", "charge_type", "total_amount",
-                  "cancelled_seq", "_carried_sum", "_carried_n"))
+            .withColumn("settles", F.coalesce(F.col("_accepted") & ~is_open & (after >= F.col("total_amount")),
+                                              F.lit(False)))
+            .withColumn("charge_id", charge)
+            .withColumn("match", F.when(role.isin("claim", "duplicate", "unresolved"), F.col("match")))
+            .withColumn("claim_seq", F.when(is_claim | (role == "duplicate"), F.col("claim_seq")))
+            .withColumn("event_id", event_id))
 
 
 def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFrame,
@@ -151,38 +170,25 @@ def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFram
     callbacks: seq, received_at, bank_code, va_number, bank_reference, amount,
     payment_timestamp, invalid (extra columns are carried through).
     ``prior_claims`` and ``carried`` continue from earlier decisions (see
-    ``label_claims`` and ``decide_claims``); a stream passes its state here.
+    ``label_claims`` and ``decide``); a stream passes its state here.
     Returns DECISION_COLUMNS plus any extra callback columns.
+
+    Shuffles: the registry joins (broadcast when AQE measures them small), one
+    aggregate and join on (bank_code, bank_reference), one small aggregate per
+    (charge, slice) and one join on (charge, slice) whose partitioning the final
+    window reuses.  The resolved and the labelled rows each feed two branches, so
+    both are checkpointed once instead of being recomputed per branch.
     """
     if slicing is None:
         slicing = seq_slicing(callbacks, rows_per_slice)
     origin, width = slicing
-    invalid = (callbacks.filter(F.col("invalid"))
-               .withColumn("outcome", F.lit(REJECTED_INVALID_REQUEST))
-               .withColumn("charge_id", F.lit(None).cast("string"))
-               .withColumn("paid_after", F.lit(None).cast(MONEY))
-               .withColumn("settles", F.lit(False))
-               .withColumn("match", F.lit(None).cast("string"))
-               .withColumn("claim_seq", F.lit(None).cast("long"))
-               .withColumn("event_id", F.lit(None).cast("string")))
-    labelled = label_claims(resolve_accounts(callbacks.filter(~F.col("invalid")), versions), prior_claims)
-    event_id = stable_uuid(F.lit("payment"), F.col("bank_code"), F.col("bank_reference"),
-                           F.col("claim_seq"))
-    others = (labelled.filter(F.col("role") != "claim")
-              .withColumn("outcome", F.when(F.col("role") == "duplicate", F.lit(DUPLICATE))
-                          .otherwise(F.lit(REJECTED_INVALID_VA)))
-              .withColumn("charge_id", F.when(F.col("role") == "duplicate", F.col("claim_charge_id")))
-              .withColumn("paid_after", F.lit(None).cast(MONEY))
-              .withColumn("settles", F.lit(False))
-              .withColumn("event_id", F.when(F.col("role") == "duplicate", event_id)))
-    claims = decide_claims(labelled.filter(F.col("role") == "claim"),
-                           charge_terms(charges, applied_cancels), origin, width, carried)
-    claims = claims.withColumn("event_id", event_id)
+    resolved = cut_lineage(resolve_accounts(callbacks, versions, only_when=~F.col("invalid")))
+    labelled = label_claims(resolved, prior_claims, only_when=~F.col("invalid"))
+    labelled = cut_lineage(
+        labelled.withColumn("role", F.when(F.col("invalid"), F.lit("invalid")).otherwise(F.col("role"))))
+    decided = decide(labelled, charge_terms(charges, applied_cancels), origin, width, carried)
     extra = [c for c in callbacks.columns if c not in DECISION_COLUMNS and c != "invalid"]
-    cols = DECISION_COLUMNS + extra
-    return (invalid.select(*cols)
-            .unionByName(others.select(*cols))
-            .unionByName(claims.select(*cols)))
+    return decided.select(*DECISION_COLUMNS, *extra)
 
 
 def settlement_view(decisions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from ledgerflow.operators import events as ev
 from ledgerflow.operators import projection, reports
 from ledgerflow.operators.ingest import normalize_callbacks
 from ledgerflow.sinks.read_model import publish_read_model
+from ledgerflow.session import cut_lineage
 from ledgerflow.sinks.tables import write_and_read
 from ledgerflow.sources.event_log import read_event_log
 from ledgerflow.sources.tables import read_table, table_path
@@ -16,16 +17,24 @@ CUT_DEFAULT = "2026-03-16 00:00:00"
 
 
 class EventLog:
-    """Lazy views of the projection side over one folder of tables."""
+    """Views of the projection side over one folder of tables.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark, self.tables_dir = spark, tables_dir
+    The routed log is checkpointed once per job (it feeds every projection and
+    parses JSON); the projections themselves stay lazy.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
+        self.spark, self.tables_dir, self.materialize = spark, tables_dir, materialize
+        self._routed: DataFrame | None = None
 
     def log(self) -> DataFrame:
         return read_event_log(self.spark, table_path(self.tables_dir, "event_log"))
 
     def routed(self) -> DataFrame:
-        return projection.with_log_order(ev.route_events(self.log()))
+        if self._routed is None:
+            routed = projection.with_log_order(ev.route_events(self.log()))
+            self._routed = cut_lineage(routed) if self.materialize else routed
+        return self._routed
 
     def ledger(self) -> DataFrame:
         return projection.rebuild_ledger(self.routed())
@@ -44,7 +53,7 @@ def read_event_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route every record, publish the quarantine and one table per event type, return the routing."""
-    routed = write_and_read(spark, ev.route_events(EventLog(spark, tables_dir).log()), "routed_events")
+    routed = EventLog(spark, tables_dir).routed()
     write_and_read(spark, ev.quarantine(routed).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "quarantine_reason"), "event_quarantine")
     for event_type in (ev.CHARGE_CREATED, ev.CHARGE_CANCELLED, ev.SIBLING_VA_REGISTERED, ev.PAYMENT_RECEIVED,

@@ -14,8 +14,8 @@ AS_OF_DEFAULT = "2026-03-16 00:00:00"
 def ingest_charge_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate charge requests, publish registered charges and rejections, return the per-seq result."""
     g = Gateway(spark, tables_dir)
-    ingested = write_and_read(spark, g.ingested(), "charge_requests_checked")
-    write_and_read(spark, ingest.registered_charges(ingested), "registered_charges")
+    ingested = g.ingested()
+    g.charges()
     write_and_read(spark, ingest.rejected_requests(ingested), "rejected_charge_requests")
     return ingested.select("seq", "charge_id", "valid", "reasons", "registered", "sibling_count")
 
@@ -45,8 +45,8 @@ def cancellation_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settle_callbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide every callback and publish the decisions table; returns the published rows."""
-    decisions = write_and_read(spark, Gateway(spark, tables_dir).decisions(), "decisions")
-    return settlement.settlement_view(decisions)
+    g = Gateway(spark, tables_dir)
+    return settlement.settlement_view(write_and_read(spark, g.decisions(), "decisions"))
 
 
 def idempotency_claims(spark: SparkSession, tables_dir: str) -> DataFrame:

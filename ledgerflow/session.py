@@ -47,3 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared directory for one written table."""
     return f"{shared_dir(spark)}/ledgerflow/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` eagerly into the session's checkpoint directory and return it.
+
+    Used where a plan reads one intermediate result from several branches: it is
+    computed once, executors lost later recover it from the checkpoint files, and
+    the optimizer cannot push branch-specific filters into (and so re-run) it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

@@ -29,4 +29,5 @@ def read_event_log(spark: SparkSession, path: str, streaming: bool = False,
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return keep_gateway_topics(reader.parquet(path))
     log = spark.read.schema(schemas.EVENT_LOG).parquet(path)
-    return keep_gateway_topics(log).dropDuplicates(LOG_KEY)
+    # Re-read copies are identical rows.
+    return keep_gateway_topics(log).distinct()

@@ -51,7 +51,7 @@ class ProjectionStream:
         if committed_counts(self.spark, self.target, batch_id) is not None:
             return
         ledger, charges, accounts = self._current(batch_id)
-        routed = projection.with_log_order(ev.route_events(batch.dropDuplicates(["topic", "partition", "offset"])))
+        routed = projection.with_log_order(ev.route_events(batch.distinct()))
         routed = routed.persist()
         try:
             tables = apply_batch(routed, ledger, charges, accounts)

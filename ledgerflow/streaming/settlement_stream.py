@@ -80,7 +80,7 @@ class SettlementStream:
 
     def _drop_copies(self, rows: DataFrame, hwm: int | None, batch_id: int) -> DataFrame:
         """Drop rows already decided in earlier batches (copies of one delivery share a seq)."""
-        rows = rows.dropDuplicates(["seq"])
+        rows = rows.distinct()
         if hwm is None:
             return rows
         late = rows.filter(F.col("seq") <= hwm)
