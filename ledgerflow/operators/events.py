@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.ids import stable_uuid
 from ledgerflow.functions.money import PARSE_DECIMAL, MONEY
 from ledgerflow.functions.text import is_blank, is_uuid
-from ledgerflow.operators.ingest import parse_iso_instant
+from ledgerflow.operators.ingest import parse_iso_instant, parse_text_object
 
 CHARGE_TOPIC = "charge-events"
 VA_TOPIC = "va-events"
@@ -114,8 +114,9 @@ def route_events(log: DataFrame) -> DataFrame:
               .when(F.col("_keys").isNull(), F.lit("bad_json"))
               .when(F.col("_shape").isNull(), F.lit("unknown_shape"))
               .when(~is_uuid(j["eventId"]) | ~is_uuid(j["chargeId"]), F.lit("bad_uuid")))
-    routed = (log.withColumn("_keys", keys)
-              .withColumn("_j", F.from_json(F.col("value"), EVENT_FIELDS))
+    _, ok = parse_text_object(F.col("value"), T.StructType([T.StructField("eventId", T.StringType())]))
+    routed = (log.withColumn("_j", F.from_json(F.col("value"), EVENT_FIELDS))
+              .withColumn("_keys", F.when(ok, keys))
               .withColumn("_shape", shape)
               .withColumn("quarantine_reason", reason))
     ok_json = F.col("_keys").isNotNull()

@@ -42,8 +42,21 @@ def dedupe_deliveries(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def is_json_object(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull()
+CORRUPT = "_corrupt_record"
+
+
+def parse_text_object(body: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """(parsed struct, whether ``body`` is a well-formed JSON object) for an all-text schema.
+
+    Text fields never fail conversion, so the parser's corrupt-record column
+    flags exactly the malformed documents (truncated, raw control characters
+    inside strings), which a lenient key scan would let through.
+    """
+    assert all(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    parsed = F.from_json(body, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
+    ok = F.json_object_keys(body).isNotNull() & parsed[CORRUPT].isNull()
+    return parsed, ok
 
 
 def _string_struct(names):
@@ -66,8 +79,8 @@ def conform_callback_bodies(raw: DataFrame) -> DataFrame:
     # Amount aliases read as text only to tell a present value from a JSON null.
     presence_schema = _string_struct(amount_aliases)
     j = F.from_json("body", typed_schema)
-    p = F.from_json("body", presence_schema)
-    parsed = raw.withColumn("_j", j).withColumn("_p", p).withColumn("_obj", is_json_object(F.col("body")))
+    p, ok = parse_text_object(F.col("body"), presence_schema)
+    parsed = raw.withColumn("_j", j).withColumn("_p", p).withColumn("_obj", ok)
 
     def first(key):
         return F.coalesce(*[F.col(f"_j.{a}") for a in CALLBACK_ALIASES[key]])
@@ -106,9 +119,8 @@ def normalize_callbacks(raw: DataFrame) -> DataFrame:
 def normalize_inquiries(raw: DataFrame) -> DataFrame:
     """Inquiry feed -> (seq, received_at, bank_code, va_number, invalid), values untrimmed."""
     fields = [a for k in ("bank_code", "va_number") for a in INQUIRY_ALIASES[k]]
-    df = (dedupe_deliveries(raw.select("seq", "received_at", "body"))
-          .withColumn("_j", F.from_json("body", _string_struct(fields)))
-          .withColumn("_obj", is_json_object(F.col("body"))))
+    j, ok = parse_text_object(F.col("body"), _string_struct(fields))
+    df = dedupe_deliveries(raw.select("seq", "received_at", "body")).withColumn("_j", j).withColumn("_obj", ok)
     for key, aliases in INQUIRY_ALIASES.items():
         df = df.withColumn(key, F.when(F.col("_obj"), F.coalesce(*[F.col(f"_j.{a}") for a in aliases])))
     invalid = ~F.col("_obj") | is_blank(F.col("bank_code")) | is_blank(F.col("va_number"))
