@@ -101,14 +101,20 @@ SELECT topic, partition, "offset", event_type, event_id, charge_id, quarantine_r
 """
 
 REBUILD_LEDGER_SQL = _LEDGER + """
-SELECT id, charge_id, bank_code, va_number, bank_reference, amount, payment_timestamp, is_double_settlement
+SELECT id, charge_id, bank_code, va_number, bank_reference, amount, payment_timestamp, is_double_settlement,
+       created_at
 FROM ledger
 """
 
-REBUILD_CHARGES_SQL = _CHARGES + "SELECT * FROM charges"
+REBUILD_CHARGES_SQL = _CHARGES + """
+, last_paid AS (SELECT charge_id, max(created_at) AS last FROM ledger WHERE NOT is_double_settlement GROUP BY 1)
+SELECT c.*, coalesce(l.last, c.created_at) AS updated_at
+FROM charges c LEFT JOIN last_paid l ON l.charge_id = c.id
+"""
 
 REBUILD_ACCOUNTS_SQL = ROUTED + """
-SELECT event_id AS id, charge_id, bank_code, va_number, 'ACTIVE' AS status, event_time AS created_at
+SELECT event_id AS id, charge_id, bank_code, va_number, 'ACTIVE' AS status, event_time AS created_at,
+       event_time AS updated_at
 FROM (SELECT *, row_number() OVER (PARTITION BY bank_code, va_number ORDER BY timestamp, partition, "offset") AS rn
       FROM routed WHERE event_type = 'SiblingVaRegistered')
 WHERE rn = 1
