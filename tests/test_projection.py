@@ -131,3 +131,20 @@ def test_accounts_first_registration_wins(spark):
                        "vaNumber": "7"}, "va-events", minutes=minutes)
     accounts = projection.rebuild_accounts(routed_of(spark, [reg(2, CID2, 5), reg(1, CID, 1)])).collect()
     assert [(a.charge_id, a.status) for a in accounts] == [(CID, "ACTIVE")]
+
+
+def test_read_model_publish_is_all_or_nothing_and_repeat_safe(spark):
+    from ledgerflow.session import new_output_path
+    from ledgerflow.sinks.read_model import latest_batch, publish_read_model, read_model_table
+    records = [rec(0, created(1, 100), "charge-events"), rec(1, paid(2, "A", 60))]
+    routed = routed_of(spark, records)
+    ledger = projection.rebuild_ledger(routed)
+    tables = {"charges": projection.rebuild_charges(routed, ledger), "accounts": projection.rebuild_accounts(routed),
+              "ledger": projection.ledger_view(ledger)}
+    target = new_output_path(spark, "model")
+    assert latest_batch(spark, target) is None
+    first = sorted(publish_read_model(spark, tables, target, 1).collect())
+    again = sorted(publish_read_model(spark, {k: v.limit(0) for k, v in tables.items()}, target, 1).collect())
+    assert first == again and dict((r.table_name, r.row_count) for r in first) == {"charges": 1, "accounts": 0,
+                                                                                   "ledger": 1}
+    assert latest_batch(spark, target) == 1 and read_model_table(spark, target, "ledger").count() == 1
