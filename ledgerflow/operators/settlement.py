@@ -47,19 +47,28 @@ DECISION_COLUMNS = [
 ]
 
 
+def seq_bounds(callbacks: DataFrame) -> tuple[int | None, int | None, int]:
+    """(min seq, max seq, count) in one small aggregate over the seq column."""
+    row = callbacks.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n")).first()
+    return row["lo"], row["hi"], int(row["n"] or 0)
+
+
+def slicing_from_bounds(lo: int | None, hi: int | None, n: int,
+                        rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> tuple[int, int]:
+    if not n or lo is None:
+        return 0, 1
+    slices = max(1, math.ceil(n / rows_per_slice))
+    width = max(1, math.ceil((hi - lo + 1) / slices))
+    return int(lo), int(width)
+
+
 def seq_slicing(callbacks: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> tuple[int, int]:
     """(origin, width) of seq slices holding about ``rows_per_slice`` callbacks each.
 
     One small aggregate over the seq column; the width scales with the data so a
     slice stays bounded whatever the input size.
     """
-    row = callbacks.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                        F.count("seq").alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 0, 1
-    slices = max(1, math.ceil(row["n"] / rows_per_slice))
-    width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / slices))
-    return int(row["lo"]), int(width)
+    return slicing_from_bounds(*seq_bounds(callbacks), rows_per_slice=rows_per_slice)
 
 
 def _slice_of(seq_col: str, origin: int, width: int):
@@ -164,7 +173,8 @@ def decide(labelled: DataFrame, terms: DataFrame, origin: int, width: int,
 def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFrame,
                     applied_cancels: DataFrame, slicing: tuple[int, int] | None = None,
                     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-                    prior_claims: DataFrame | None = None, carried: DataFrame | None = None) -> DataFrame:
+                    prior_claims: DataFrame | None = None, carried: DataFrame | None = None,
+                    checkpoint: bool = True) -> DataFrame:
     """Decide every normalized callback.
 
     callbacks: seq, received_at, bank_code, va_number, bank_reference, amount,
@@ -177,15 +187,16 @@ def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFram
     aggregate and join on (bank_code, bank_reference), one small aggregate per
     (charge, slice) and one join on (charge, slice) whose partitioning the final
     window reuses.  The resolved and the labelled rows each feed two branches, so
-    both are checkpointed once instead of being recomputed per branch.
+    both are checkpointed once instead of being recomputed per branch (callers
+    whose input is already small and persisted, like a micro-batch, may skip it).
     """
     if slicing is None:
         slicing = seq_slicing(callbacks, rows_per_slice)
     origin, width = slicing
-    resolved = cut_lineage(resolve_accounts(callbacks, versions, only_when=~F.col("invalid")))
+    keep = cut_lineage if checkpoint else (lambda df: df)
+    resolved = keep(resolve_accounts(callbacks, versions, only_when=~F.col("invalid")))
     labelled = label_claims(resolved, prior_claims, only_when=~F.col("invalid"))
-    labelled = cut_lineage(
-        labelled.withColumn("role", F.when(F.col("invalid"), F.lit("invalid")).otherwise(F.col("role"))))
+    labelled = keep(labelled.withColumn("role", F.when(F.col("invalid"), F.lit("invalid")).otherwise(F.col("role"))))
     decided = decide(labelled, charge_terms(charges, applied_cancels), origin, width, carried)
     extra = [c for c in callbacks.columns if c not in DECISION_COLUMNS and c != "invalid"]
     return decided.select(*DECISION_COLUMNS, *extra)

@@ -17,8 +17,8 @@ from ledgerflow.sources.tables import read_table
 
 # Read by several stages of a job: the registry (small next to the callbacks)
 # and the normalized callbacks (parsed once, not once per consumer).
-REGISTRY_TABLES = frozenset({"charge_requests_checked", "registered_charges", "account_versions",
-                             "cancellation_effects", "callbacks_normalized"})
+REGISTRY_TABLES = frozenset({"registered_charges", "account_versions", "cancellation_effects",
+                             "callbacks_normalized"})
 
 
 class Gateway:

@@ -90,23 +90,29 @@ class SettlementStream:
         return rows.filter(F.col("seq") > hwm).unionByName(late.join(seen, "seq", "left_anti"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.is_committed(batch_id):
+        committed = self.state.committed()
+        if batch_id in committed:
             return
-        prev_id, hwm = self.state.last_committed(before=batch_id)
+        earlier = [b for b in committed if b < batch_id]
+        prev_id = max(earlier) if earlier else None
+        hwm = committed[prev_id] if prev_id is not None else None
         batch = batch.persist()
         try:
             commands = self._drop_copies(batch, hwm, batch_id).persist()
             callbacks_raw = commands.filter(F.col("kind") == "callback")
             inquiries_raw = commands.filter(F.col("kind") == "inquiry")
+            # Parsed once per batch: later branches read these rows, never the JSON.
             callbacks = ingest.conform_callback_bodies(callbacks_raw).select(
                 "seq", "received_at", "bank_code", "va_number", "bank_reference", "amount",
-                "payment_timestamp", "invalid")
+                "payment_timestamp", "invalid").persist()
+            callbacks.count()
             prior_claims = self.state.read_all("claims", CLAIMS_SCHEMA, before=batch_id)
             balances = self.state.read_batch("balances", BALANCES_SCHEMA, prev_id)
+            lo, top, n = settlement.seq_bounds(commands)
             decisions = settlement.settle_payments(
                 callbacks, self.charges, self.versions, self.applied,
-                slicing=settlement.seq_slicing(callbacks), prior_claims=prior_claims,
-                carried=balances.select("charge_id", "claimed_sum", "claims")).persist()
+                slicing=settlement.slicing_from_bounds(lo, top, n), prior_claims=prior_claims,
+                carried=balances.select("charge_id", "claimed_sum", "claims"), checkpoint=False).persist()
             decisions.write.mode("overwrite").parquet(f"{self.decisions_path}/batch={batch_id}")
             new_claims = decisions.filter(F.col("outcome").isin(settlement.ACCEPTED,
                                                                 settlement.REJECTED_CHARGE_CLOSED)).select(
@@ -130,10 +136,10 @@ class SettlementStream:
             inquiries = ingest.normalize_inquiries(inquiries_raw.select("seq", "received_at", "body"))
             answers = inquiry.answer_inquiries(inquiries, self.versions, self.charges, settled_now, self.applied)
             answers.write.mode("overwrite").parquet(f"{self.answers_path}/batch={batch_id}")
-            top = commands.agg(F.max("seq")).first()[0]
             new_hwm = max(v for v in (hwm, top) if v is not None) if (hwm is not None or top is not None) else None
             self.state.commit(batch_id, new_hwm)
             decisions.unpersist()
+            callbacks.unpersist()
             commands.unpersist()
         finally:
             batch.unpersist()
