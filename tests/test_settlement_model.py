@@ -83,3 +83,30 @@ def test_random_histories_match_the_sequential_model(spark):
     assert len(got) == len(want)
     diffs = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diffs
+
+
+def test_hot_charge_split_into_many_seq_slices(spark):
+    """One charge takes a third of the callbacks; tiny slices force the two-level running sum."""
+    rng = random.Random(7)
+    charges = [charge(1, "hot", 5000, [("A", "1"), ("B", "2")], "INSTALLMENT"),
+               charge(2, "open", 10 ** 6, [("A", "3")], "OPEN"), charge(3, "cold", 300, [("C", "4")])]
+    commands = [("charge", 1, "hot", Decimal(5000), [("A", "1"), ("B", "2")], "INSTALLMENT"),
+                ("charge", 2, "open", Decimal(10 ** 6), [("A", "3")], "OPEN"),
+                ("charge", 3, "cold", Decimal(300), [("C", "4")], "CLOSED")]
+    calls = []
+    for seq in range(10, 610):
+        bank, va = rng.choice([("A", "1"), ("B", "2"), ("A", "1"), ("A", "3"), ("C", "4"), ("X", "1"), ("A", "9")])
+        amount = Decimal(rng.choice([0, 7, 15, 40, 90]))
+        ref = f"r{rng.randint(0, 400)}"
+        calls.append(callback(seq, bank, va, ref, int(amount)))
+        commands.append(("callback", seq, bank, va, ref, amount))
+    s = Scenario(spark, charges, calls)
+    from ledgerflow.operators import settlement
+    cols = ["seq", "outcome", "charge_id", "paid_after", "settles"]
+    one = sorted(s.decisions.select(*cols).collect())
+    many = settlement.settle_payments(s.callbacks, s.charges, s.versions, s.applied, slicing=(10, 9))
+    assert sorted(many.select(*cols).collect()) == one
+    want = sequential_model(commands)
+    assert {r.seq: (r.outcome, r.charge_id) for r in one} == want
+    hot = [r for r in one if r.charge_id == "hot" and r.outcome == "ACCEPTED"]
+    assert len(hot) > 20 and sum(1 for r in one if r.settles and r.charge_id == "hot") == 1
