@@ -144,13 +144,32 @@ def validate_charge_requests(requests: DataFrame) -> DataFrame:
                 F.size(F.filter("sibling_vas", _usable_sibling)), F.lit(0)).cast("int")))
 
 
-def ingest_charge_requests(requests: DataFrame) -> DataFrame:
+DEFAULT_CLIENT = "DEFAULT_CLIENT"
+
+
+def effective_client(client_id: Column, header_client_id: Column) -> Column:
+    """The body's client if non-blank, else the header's, else DEFAULT_CLIENT.
+
+    Only reachable when requests bypass validation (a blank body client fails it).
+    """
+    return (F.when(~is_blank(client_id), client_id)
+            .when(~is_blank(header_client_id), header_client_id)
+            .otherwise(F.lit(DEFAULT_CLIENT)))
+
+
+def ingest_charge_requests(requests: DataFrame, validate: bool = True) -> DataFrame:
     """Validated requests with ``registered`` marking the first valid request per charge_id.
 
     Later valid requests with the same id are resubmissions and change nothing.
     The first-per-charge pick is an aggregate joined back (skew-safe), not a window.
+    With ``validate=False`` (trusted bulk loads) every request is valid and the
+    client falls back to the header value, then DEFAULT_CLIENT.
     """
     checked = validate_charge_requests(requests)
+    if not validate:
+        checked = (checked.withColumn("client_id", effective_client(F.col("client_id"), F.col("header_client_id")))
+                   .withColumn("reasons", F.array().cast("array<string>"))
+                   .withColumn("valid", F.lit(True)))
     first_valid = (checked.filter("valid").groupBy("charge_id")
                    .agg(F.min("seq").alias("_first_seq")))
     return (checked.join(first_valid, "charge_id", "left")

@@ -115,3 +115,11 @@ def test_signed_screening(spark):
     assert signed.screen_signed_messages(bad_time, SECRET).first().response_code == "30"
     with pytest.raises(ValueError):
         signed.screen_signed_messages(df, "")
+
+
+def test_unvalidated_load_falls_back_to_header_then_default_client(spark):
+    reqs = [(1, at(1), "c1", " ", "hdr", "CLOSED", Decimal(5), None, None),
+            (2, at(2), "c2", None, None, "CLOSED", Decimal(5), None, None)]
+    df = spark.createDataFrame(reqs, schemas.CHARGE_REQUESTS)
+    rows = {r.charge_id: r for r in ingest.registered_charges(ingest.ingest_charge_requests(df, validate=False)).collect()}
+    assert rows["c1"].client_id == "hdr" and rows["c2"].client_id == ingest.DEFAULT_CLIENT
