@@ -91,10 +91,12 @@ def balance_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("remaining_amount", remaining).withColumn("status", status)
 
 
-def rebuild_charges(routed: DataFrame, ledger: DataFrame) -> DataFrame:
+def rebuild_charges(routed: DataFrame, ledger: DataFrame, apply_cancellations: bool = False) -> DataFrame:
     """One row per charge with a ChargeCreated event, balances net of double settlements.
 
     updated_at is the projection time of the last unflagged payment, else created_at.
+    Cancellations are not projected by default (the reporting table has no
+    cancelled state); ``apply_cancellations=True`` marks cancelled charges CANCELLED.
     """
     created = (ev.typed_events(routed, ev.CHARGE_CREATED).groupBy("charge_id")
                .agg(F.min(F.struct("order_key", "client_id", "charge_type", "total_amount",
@@ -107,7 +109,13 @@ def rebuild_charges(routed: DataFrame, ledger: DataFrame) -> DataFrame:
         F.coalesce(F.col("_paid"), F.lit(0)).cast(MONEY).alias("paid_amount"),
         F.col("_c.description").alias("description"), F.col("_c.event_time").alias("created_at"),
         F.coalesce(F.col("_last"), F.col("_c.event_time")).alias("updated_at"))
-    return balance_columns(joined).select(
+    out = balance_columns(joined)
+    if apply_cancellations:
+        cancelled = (ev.typed_events(routed, ev.CHARGE_CANCELLED).select(F.col("charge_id").alias("id"))
+                     .distinct().withColumn("_cancelled", F.lit(True)))
+        out = (out.join(cancelled, "id", "left")
+               .withColumn("status", F.when(F.col("_cancelled"), F.lit("CANCELLED")).otherwise(F.col("status"))))
+    return out.select(
         "id", "client_id", "charge_type", "total_amount", "paid_amount", "remaining_amount", "status",
         "description", "created_at", "updated_at")
 

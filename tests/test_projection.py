@@ -148,3 +148,13 @@ def test_read_model_publish_is_all_or_nothing_and_repeat_safe(spark):
     assert first == again and dict((r.table_name, r.row_count) for r in first) == {"charges": 1, "accounts": 0,
                                                                                    "ledger": 1}
     assert latest_batch(spark, target) == 1 and read_model_table(spark, target, "ledger").count() == 1
+
+
+def test_cancellations_project_only_when_asked(spark):
+    records = [rec(0, created(1, 100), "charge-events"),
+               rec(1, {"eventId": uid(2), "chargeId": CID, "timestamp": "2026-03-02T03:00:00Z", "reason": "x"},
+                   "charge-events")]
+    routed = routed_of(spark, records)
+    ledger = projection.rebuild_ledger(routed)
+    assert projection.rebuild_charges(routed, ledger).first().status == "ACTIVE"
+    assert projection.rebuild_charges(routed, ledger, apply_cancellations=True).first().status == "CANCELLED"
