@@ -128,3 +128,121 @@ SELECT seq, received_at, bank_code, va_number, bank_reference,
          OR NOT coalesce(narrow = wide AND wide > 0, false) OR payment_timestamp IS NULL AS invalid
 FROM g
 """
+
+
+def _callbacks_cte() -> str:
+    body = NORMALIZE_CALLBACKS_SQL.strip()
+    assert body.startswith("WITH ")
+    # Rename the normalization's CTEs so they can sit beside the registry's.
+    body = body[len("WITH "):].replace("c AS (", "cb_raw AS (", 1).replace("FROM c)", "FROM cb_raw)", 1)
+    body = body.replace("f AS (", "cb_fields AS (", 1).replace("FROM f)", "FROM cb_fields)", 1)
+    body = body.replace("g AS (", "cb_typed AS (", 1)
+    head, select = body.rsplit("\nSELECT ", 1)
+    assert select.endswith("FROM g")
+    return head + ",\ncallbacks_n AS (SELECT " + select[: -len("FROM g")] + "FROM cb_typed)"
+
+
+_DECISIONS = _VERSIONS + ",\n" + _callbacks_cte() + """
+, cancels AS (SELECT DISTINCT seq, charge_id FROM cancellations),
+applied AS (
+  SELECT c.charge_id, min(c.seq) AS cancelled_seq
+  FROM cancels c JOIN registered g ON g.charge_id = c.charge_id AND g.seq < c.seq GROUP BY 1),
+resolved AS (
+  SELECT cb.*, coalesce(e.charge_id, n.charge_id) AS resolved_charge,
+         CASE WHEN e.charge_id IS NOT NULL THEN 'exact' WHEN n.charge_id IS NOT NULL THEN 'number' END AS match
+  FROM callbacks_n cb
+  LEFT JOIN versions e ON NOT cb.invalid AND e.kind = 'exact' AND e.bank_code = cb.bank_code
+       AND e.va_number = cb.va_number AND e.valid_from_seq < cb.seq AND (e.valid_to_seq IS NULL OR e.valid_to_seq > cb.seq)
+  LEFT JOIN versions n ON NOT cb.invalid AND n.kind = 'number' AND n.va_number = cb.va_number
+       AND n.valid_from_seq < cb.seq AND (n.valid_to_seq IS NULL OR n.valid_to_seq > cb.seq)),
+claims AS (
+  SELECT bank_code, bank_reference, min(seq) AS claim_seq, arg_min(resolved_charge, seq) AS claim_charge
+  FROM resolved WHERE NOT invalid AND resolved_charge IS NOT NULL GROUP BY 1, 2),
+labelled AS (
+  SELECT r.*, k.claim_seq, k.claim_charge,
+         CASE WHEN r.invalid THEN 'invalid' WHEN r.seq = k.claim_seq THEN 'claim'
+              WHEN r.seq > k.claim_seq THEN 'duplicate' ELSE 'unresolved' END AS role
+  FROM resolved r LEFT JOIN claims k ON NOT r.invalid AND k.bank_code = r.bank_code
+                                      AND k.bank_reference = r.bank_reference),
+priors AS (
+  SELECT l.*, sum(l.amount) OVER (PARTITION BY l.claim_charge ORDER BY l.seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM labelled l WHERE role = 'claim'),
+judged AS (
+  SELECT p.*, g.charge_type, g.total_amount,
+         (a.cancelled_seq IS NULL OR p.seq < a.cancelled_seq)
+           AND (g.charge_type = 'OPEN' OR p.prior IS NULL OR p.prior < g.total_amount) AS accepted
+  FROM priors p JOIN registered g ON g.charge_id = p.claim_charge LEFT JOIN applied a ON a.charge_id = p.claim_charge),
+decisions AS (
+  SELECT seq, received_at, bank_code, va_number, bank_reference, amount,
+         CASE WHEN accepted THEN 'ACCEPTED' ELSE 'REJECTED_CHARGE_CLOSED' END AS outcome, claim_charge AS charge_id,
+         CASE WHEN accepted THEN CAST(coalesce(prior, 0) + amount AS DECIMAL(19,2)) END AS paid_after,
+         accepted AND charge_type <> 'OPEN' AND coalesce(prior, 0) + amount >= total_amount AS settles, match
+  FROM judged
+  UNION ALL
+  SELECT seq, received_at, bank_code, va_number, bank_reference, amount,
+         CASE role WHEN 'invalid' THEN 'REJECTED_INVALID_REQUEST' WHEN 'duplicate' THEN 'DUPLICATE'
+                   ELSE 'REJECTED_INVALID_VA' END,
+         CASE WHEN role = 'duplicate' THEN claim_charge END, NULL, false, match
+  FROM labelled WHERE role <> 'claim'),
+state AS (
+  SELECT g.charge_id, g.client_id, g.charge_type, g.total_amount, g.description,
+         CAST(coalesce(sum(d.amount) FILTER (WHERE d.outcome = 'ACCEPTED'), 0) AS DECIMAL(19,2)) AS paid_amount,
+         min(d.seq) FILTER (WHERE d.settles) AS settled_seq, a.cancelled_seq
+  FROM registered g LEFT JOIN decisions d ON d.charge_id = g.charge_id
+  LEFT JOIN applied a ON a.charge_id = g.charge_id
+  GROUP BY g.charge_id, g.client_id, g.charge_type, g.total_amount, g.description, a.cancelled_seq)
+"""
+
+SETTLE_CALLBACKS_SQL = _DECISIONS + """
+SELECT seq, bank_code, va_number, bank_reference, amount, outcome, charge_id, paid_after, settles FROM decisions
+"""
+
+CHARGE_STATE_SQL = _DECISIONS + """
+SELECT *, CASE WHEN cancelled_seq IS NOT NULL THEN 'CANCELLED' WHEN settled_seq IS NOT NULL THEN 'PAID'
+               ELSE 'ACTIVE' END AS status
+FROM state
+"""
+
+DOUBLE_SETTLEMENTS_SQL = _DECISIONS + """
+SELECT d.seq, d.charge_id, g.client_id, d.bank_code, d.va_number, d.bank_reference, d.amount,
+       d.bank_code AS existing_bank_code,
+       CASE WHEN a.cancelled_seq < d.seq THEN 'CANCELLED' ELSE 'PAID' END AS closed_as
+FROM decisions d JOIN registered g USING (charge_id) LEFT JOIN applied a USING (charge_id)
+WHERE d.outcome = 'REJECTED_CHARGE_CLOSED'
+"""
+
+IDEMPOTENCY_CLAIMS_SQL = _DECISIONS + """
+SELECT bank_code, bank_reference,
+       min(seq) FILTER (WHERE outcome IN ('ACCEPTED', 'REJECTED_CHARGE_CLOSED')) AS claim_seq,
+       arg_min(charge_id, seq) FILTER (WHERE outcome IN ('ACCEPTED', 'REJECTED_CHARGE_CLOSED')) AS charge_id,
+       arg_min(outcome, seq) FILTER (WHERE outcome IN ('ACCEPTED', 'REJECTED_CHARGE_CLOSED')) AS claim_outcome,
+       count(*) FILTER (WHERE outcome = 'DUPLICATE') AS duplicates,
+       count(*) FILTER (WHERE outcome = 'REJECTED_INVALID_VA') AS earlier_rejections
+FROM decisions WHERE outcome <> 'REJECTED_INVALID_REQUEST'
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE outcome IN ('ACCEPTED', 'REJECTED_CHARGE_CLOSED')) > 0
+"""
+
+COLLECTION_BY_CLIENT_TYPE_SQL = _DECISIONS + """
+, per_charge AS (
+  SELECT charge_id, count(*) FILTER (WHERE outcome = 'ACCEPTED') AS accepted_count,
+         sum(amount) FILTER (WHERE outcome = 'ACCEPTED') AS collected,
+         count(*) FILTER (WHERE outcome = 'REJECTED_CHARGE_CLOSED') AS refund_count,
+         sum(amount) FILTER (WHERE outcome = 'REJECTED_CHARGE_CLOSED') AS refund_amount
+  FROM decisions WHERE charge_id IS NOT NULL GROUP BY 1)
+SELECT s.client_id, s.charge_type, count(*) AS charges,
+       count(*) FILTER (WHERE s.cancelled_seq IS NULL AND s.settled_seq IS NOT NULL) AS paid_charges,
+       coalesce(sum(p.accepted_count), 0) AS accepted_count,
+       CAST(coalesce(sum(p.collected), 0) AS DECIMAL(19,2)) AS collected,
+       coalesce(sum(p.refund_count), 0) AS refund_count,
+       CAST(coalesce(sum(p.refund_amount), 0) AS DECIMAL(19,2)) AS refund_amount
+FROM state s LEFT JOIN per_charge p USING (charge_id)
+GROUP BY 1, 2
+"""
+
+DAILY_OUTCOME_COUNTS_SQL = _DECISIONS + """
+SELECT bank_code, CAST(timezone('UTC', received_at) + INTERVAL 7 HOUR AS DATE) AS local_date, outcome,
+       count(*) AS callbacks, CAST(coalesce(sum(amount), 0) AS DECIMAL(29,2)) AS amount
+FROM decisions GROUP BY 1, 2, 3
+"""
