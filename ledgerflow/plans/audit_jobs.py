@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import audit, latency
+from ledgerflow.operators import audit, latency, projection
 from ledgerflow.plans.gateway import Gateway
 from ledgerflow.plans.projection_jobs import EventLog
 from ledgerflow.sinks.tables import write_and_read
@@ -33,7 +33,6 @@ def audit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = EventLog(spark, tables_dir)
     routed = e.routed()
-    from ledgerflow.operators import projection
     ledger = projection.rebuild_ledger(routed)
     return audit.audit_state(audit.ground_truth(_points(spark, tables_dir)), ledger,
                              projection.rebuild_charges(routed, ledger), Gateway(spark, tables_dir).state())
@@ -41,7 +40,6 @@ def audit_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate every run; publishes a sample of at most 50 mismatches per check and file."""
-    from ledgerflow.operators import projection
     points = _points(spark, tables_dir)
     routed = EventLog(spark, tables_dir).routed()
     ledger = projection.rebuild_ledger(routed)
@@ -59,7 +57,6 @@ def payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = EventLog(spark, tables_dir)
-    from ledgerflow.operators import projection
     routed = e.routed()
     ledger = projection.rebuild_ledger(routed)
     charges = audit.projection_for_audit(projection.rebuild_charges(routed, ledger))

@@ -6,7 +6,7 @@ notification per PaymentReceived record, producer retries included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from ledgerflow.operators import events as ev
 from ledgerflow.operators import projection
@@ -42,6 +42,3 @@ def log_copy_query(log_stream: DataFrame, path: str, checkpoint: str, available_
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
-
-def topics_only(log: DataFrame) -> DataFrame:
-    return log.filter(F.col("topic").isin(*ev.TOPICS))

@@ -7,7 +7,8 @@ applied cancellations are read whole before it starts.  Per micro-batch:
    batch's high-water seq) are dropped;
 2. callbacks are decided by the batch settlement operator, continuing from the
    claim state per (bank_code, bank_reference), which never expires, and the
-   balance state per charge;
+   balance state per charge; claim deltas are partitioned by key hash and a batch
+   reads only the buckets its keys fall in;
 3. inquiries are answered against the state after the batch's callbacks;
 4. decisions, answers and state deltas are written under the batch id, then the
    batch's commit marker.
@@ -15,7 +16,7 @@ applied cancellations are read whole before it starts.  Per micro-batch:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.money import MONEY, WIDE_MONEY
@@ -43,6 +44,14 @@ ANSWERS_SCHEMA = T.StructType([
     T.StructField("charge_id", T.StringType()), T.StructField("description", T.StringType()),
     T.StructField("amount", MONEY)])
 
+# Claim deltas are partitioned by a hash of (bank_code, bank_reference) into this many buckets.
+CLAIM_BUCKETS = 64
+
+
+def claim_bucket() -> Column:
+    return F.pmod(F.xxhash64("bank_code", "bank_reference"), F.lit(CLAIM_BUCKETS))
+
+
 # Raw command rows of a mixed stream: kind is 'callback' or 'inquiry'.
 COMMAND_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -106,7 +115,9 @@ class SettlementStream:
                 "seq", "received_at", "bank_code", "va_number", "bank_reference", "amount",
                 "payment_timestamp", "invalid").persist()
             callbacks.count()
-            prior_claims = self.state.read_all("claims", CLAIMS_SCHEMA, before=batch_id)
+            # Only the claim buckets this batch's keys hash to are read.
+            buckets = [r[0] for r in callbacks.filter(~F.col("invalid")).select(claim_bucket()).distinct().collect()]
+            prior_claims = self.state.read_all("claims", CLAIMS_SCHEMA, before=batch_id, buckets=buckets)
             balances = self.state.read_batch("balances", BALANCES_SCHEMA, prev_id)
             lo, top, n = settlement.seq_bounds(commands)
             decisions = settlement.settle_payments(
@@ -118,7 +129,7 @@ class SettlementStream:
                                                                 settlement.REJECTED_CHARGE_CLOSED)).select(
                 "bank_code", "bank_reference", F.col("seq").alias("claim_seq"),
                 F.col("charge_id").alias("claim_charge_id"))
-            self.state.write(new_claims, "claims", batch_id)
+            self.state.write_bucketed(new_claims, "claims", batch_id, claim_bucket())
             delta = (decisions.filter(F.col("outcome").isin(settlement.ACCEPTED,
                                                             settlement.REJECTED_CHARGE_CLOSED))
                      .groupBy("charge_id")

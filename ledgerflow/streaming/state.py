@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 MARKER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("hwm", T.LongType())])
@@ -55,14 +55,28 @@ class BatchState:
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
-    def read_all(self, name: str, schema: T.StructType, before: int) -> DataFrame:
-        """Union of the named table's per-batch deltas below ``before`` (empty when none)."""
+    def read_all(self, name: str, schema: T.StructType, before: int,
+                 buckets: list[int] | None = None) -> DataFrame:
+        """Union of the named table's per-batch deltas below ``before`` (empty when none).
+
+        With ``buckets``, only those ``bucket=`` partitions are read (partition pruning).
+        """
+        fields = schema.fields + [T.StructField("batch", T.LongType())]
+        if buckets is not None:
+            fields.append(T.StructField("bucket", T.IntegerType()))
         try:
-            df = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])) \
-                .parquet(self.path(name))
-            return df.filter(F.col("batch") < before).drop("batch")
+            df = self.spark.read.schema(T.StructType(fields)).parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
+        df = df.filter(F.col("batch") < before)
+        if buckets is not None:
+            df = df.filter(F.col("bucket").isin(buckets)).drop("bucket")
+        return df.drop("batch")
+
+    def write_bucketed(self, df: DataFrame, name: str, batch_id: int, bucket: Column) -> None:
+        """Write a delta partitioned by ``bucket`` so later lookups read only the buckets they need."""
+        df.withColumn("bucket", bucket.cast("int")).write.partitionBy("bucket").mode("overwrite") \
+            .parquet(self.path(name, batch_id))
 
     def read_batch(self, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
         if batch_id is None:
