@@ -4,7 +4,8 @@
     python -m ledgerflow audit-gate <tables_dir> <output_dir>   # exit status 1 when a run fails
 
 The session's ``spark.checkpoint.dir`` names the shared folder for checkpoints
-and materialised tables; pass it with ``--conf spark.checkpoint.dir=...``.
+and materialised tables; pass it with ``--conf spark.checkpoint.dir=...``.  The
+output folder must not exist yet.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master, conf=conf)
     job = audit_jobs.audit_summary if args.job == "audit-gate" else JOBS[args.job]
     result = job(spark, args.tables_dir)
-    result.write.mode("overwrite").parquet(args.output_dir)
+    result.write.mode("errorifexists").parquet(args.output_dir)
     if args.job == "audit-gate":
         failed = spark.read.parquet(args.output_dir).filter("NOT passed").count()
         return 1 if failed else 0

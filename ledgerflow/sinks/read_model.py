@@ -2,31 +2,38 @@
 
 Layout below a target folder::
 
-    v<batch_id>/<table>/          Parquet data of one version
-    _commits/batch=<batch_id>/    commit marker (JSON row counts), written last
+    v<batch_id>-<attempt>/<table>/   Parquet data of one publish attempt
+    _commits/batch=<batch_id>/       commit marker (JSON: row counts and the attempt), written last
 
 A version exists for readers only once its marker is complete, so a reader sees
-all three tables of a version or none of them.  Publishing a batch whose marker
-already exists does nothing and returns the recorded counts.
+all three tables of a version or none of them.  Every attempt writes a fresh
+folder, so a retry after a failure never overwrites anything; the marker names
+the attempt that counts.  Publishing a batch whose marker already exists does
+nothing and returns the recorded counts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("batch_id", T.LongType()),
-                              T.StructField("row_count", T.LongType())])
+                              T.StructField("row_count", T.LongType()),
+                              T.StructField("attempt", T.StringType())])
 
 
 def _marker(target: str, batch_id: int) -> str:
     return f"{target.rstrip('/')}/_commits/batch={batch_id}"
 
 
-def version_path(target: str, batch_id: int, table: str) -> str:
-    return f"{target.rstrip('/')}/v{batch_id}/{table}"
+def version_path(target: str, batch_id: int, table: str, attempt: str | None = None) -> str:
+    """Folder of one table of a version; without ``attempt``, the committed one (looked up by the caller)."""
+    suffix = f"-{attempt}" if attempt else ""
+    return f"{target.rstrip('/')}/v{batch_id}{suffix}/{table}"
 
 
 def committed_counts(spark: SparkSession, target: str, batch_id: int | None = None) -> DataFrame | None:
@@ -46,16 +53,28 @@ def publish_read_model(spark: SparkSession, tables: dict[str, DataFrame], target
     done = committed_counts(spark, target, batch_id)
     if done is not None:
         return done.select("table_name", "batch_id", "row_count")
+    attempt = uuid.uuid4().hex
     counts = []
     for name, df in tables.items():
-        path = version_path(target, batch_id, name)
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, int(batch_id), spark.read.parquet(path).count()))
+        path = version_path(target, batch_id, name, attempt)
+        df.write.parquet(path)
+        counts.append((name, int(batch_id), spark.read.parquet(path).count(), attempt))
     marker = spark.createDataFrame(counts, COUNTS_SCHEMA)
+    # Only an incomplete marker of an earlier failed attempt can be in the way here
+    # (a complete one returned above); it is replaced.
     marker.coalesce(1).write.mode("overwrite").json(_marker(target, batch_id))
     return committed_counts(spark, target, batch_id).select("table_name", "batch_id", "row_count")
 
 
+def committed_path(spark: SparkSession, target: str, batch_id: int, table: str) -> str:
+    """Folder of ``table`` in the committed attempt of ``batch_id``."""
+    counts = committed_counts(spark, target, batch_id)
+    if counts is None:
+        raise FileNotFoundError(f"batch {batch_id} is not committed under {target}")
+    attempt = counts.select("attempt").first()["attempt"]
+    return version_path(target, batch_id, table, attempt)
+
+
 def latest_batch(spark: SparkSession, target: str) -> int | None:
     counts = committed_counts(spark, target)
     if counts is None:
@@ -68,4 +87,4 @@ def read_model_table(spark: SparkSession, target: str, table: str, batch_id: int
     batch = latest_batch(spark, target) if batch_id is None else batch_id
     if batch is None:
         raise FileNotFoundError(f"no committed read model under {target}")
-    return spark.read.parquet(version_path(target, batch, table))
+    return spark.read.parquet(committed_path(spark, target, batch, table))

@@ -18,7 +18,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.money import MONEY
 from ledgerflow.operators import events as ev
 from ledgerflow.operators import projection
-from ledgerflow.sinks.read_model import committed_counts, latest_batch, publish_read_model, version_path
+from ledgerflow.sinks.read_model import committed_counts, committed_path, latest_batch, publish_read_model
 
 LEDGER_STATE = ["id", "charge_id", "bank_code", "va_number", "bank_reference", "amount", "payment_timestamp",
                 "is_double_settlement", "created_at", "event_time"]
@@ -37,9 +37,9 @@ class ProjectionStream:
             empty = self.spark.createDataFrame
             return (empty([], _schema(LEDGER_STATE, LEDGER_TYPES)), empty([], schemas.CHARGES),
                     empty([], schemas.ACCOUNTS))
-        read = self.spark.read.parquet
-        return (read(version_path(self.target, prev, "ledger")), read(version_path(self.target, prev, "charges")),
-                read(version_path(self.target, prev, "accounts")))
+        def read(name):
+            return self.spark.read.parquet(committed_path(self.spark, self.target, prev, name))
+        return read("ledger"), read("charges"), read("accounts")
 
     def _latest_below(self, batch_id: int):
         counts = committed_counts(self.spark, self.target)
@@ -61,7 +61,7 @@ class ProjectionStream:
 
     def table(self, name: str) -> DataFrame:
         batch = latest_batch(self.spark, self.target)
-        return self.spark.read.parquet(version_path(self.target, batch, name))
+        return self.spark.read.parquet(committed_path(self.spark, self.target, batch, name))
 
 
 LEDGER_TYPES = {f.name: f.dataType for f in schemas.LEDGER.fields}
