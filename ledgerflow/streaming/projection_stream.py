@@ -18,6 +18,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.money import MONEY
 from ledgerflow.operators import events as ev
 from ledgerflow.operators import projection
+from ledgerflow.session import cut_lineage
 from ledgerflow.sinks.read_model import committed_counts, committed_path, latest_batch, publish_read_model
 
 LEDGER_STATE = ["id", "charge_id", "bank_code", "va_number", "bank_reference", "amount", "payment_timestamp",
@@ -97,7 +98,8 @@ def apply_batch(routed: DataFrame, ledger: DataFrame, charges: DataFrame, accoun
     updated = (ledger.join(flips, keys, "left")
                .withColumn("is_double_settlement", F.col("is_double_settlement") | F.coalesce("_flip", F.lit(False)))
                .drop("_flip"))
-    new_ledger = updated.select(*LEDGER_STATE).unionByName(new_rows.select(*LEDGER_STATE))
+    # The new ledger feeds the ledger table, the touched charges and the paid sums: compute it once.
+    new_ledger = cut_lineage(updated.select(*LEDGER_STATE).unionByName(new_rows.select(*LEDGER_STATE)))
     touched = (new_rows.select("charge_id")
                .unionByName(ledger.join(flips, keys, "left_semi").select("charge_id")))
 
