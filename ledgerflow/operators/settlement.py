@@ -307,3 +307,22 @@ def daily_outcome_counts(decisions: DataFrame, zone: str = "+07:00") -> DataFram
     return (decisions.groupBy("bank_code", local_date.alias("local_date"), "outcome")
             .agg(F.count(F.lit(1)).alias("callbacks"),
                  F.coalesce(F.sum("amount"), F.lit(0)).cast(WIDE_MONEY).alias("amount")))
+
+
+def callback_delays(callbacks: DataFrame, zone: str = "+07:00", late_after_seconds: int = 86400) -> DataFrame:
+    """How late valid callbacks arrive after the payment, per bank and local payment date.
+
+    delay = received_at - payment_timestamp in seconds (microsecond precision); exact
+    p50 and p95, the maximum, and how many arrive more than ``late_after_seconds`` late.
+    """
+    valid = callbacks.filter(~F.col("invalid"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("payment_timestamp")) / F.lit(1_000_000.0)
+    local_date = F.to_date(F.from_utc_timestamp(F.col("payment_timestamp"), zone))
+    return (valid.withColumn("_delay", delay)
+            .groupBy("bank_code", local_date.alias("local_date"))
+            .agg(F.count(F.lit(1)).alias("callbacks"),
+                 F.percentile("_delay", [0.5, 0.95]).alias("_q"),
+                 F.max("_delay").alias("max_delay_s"),
+                 F.count_if(F.col("_delay") > late_after_seconds).alias("late_callbacks"))
+            .select("bank_code", "local_date", "callbacks", F.col("_q")[0].alias("p50_delay_s"),
+                    F.col("_q")[1].alias("p95_delay_s"), "max_delay_s", "late_callbacks"))

@@ -98,3 +98,8 @@ def daily_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def va_reuse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.operators.reports import va_reuse_report as report
     return report(Gateway(spark, tables_dir).versions())
+
+
+def callback_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bank and local payment date: delay from payment to callback (p50, p95, max, late count)."""
+    return settlement.callback_delays(Gateway(spark, tables_dir).callbacks())

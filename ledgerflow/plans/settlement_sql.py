@@ -246,3 +246,15 @@ SELECT bank_code, CAST(timezone('UTC', received_at) + INTERVAL 7 HOUR AS DATE) A
        count(*) AS callbacks, CAST(coalesce(sum(amount), 0) AS DECIMAL(29,2)) AS amount
 FROM decisions GROUP BY 1, 2, 3
 """
+
+CALLBACK_DELAYS_SQL = """
+WITH n AS (""" + NORMALIZE_CALLBACKS_SQL + """),
+d AS (
+  SELECT bank_code, CAST(timezone('UTC', payment_timestamp) + INTERVAL 7 HOUR AS DATE) AS local_date,
+         (epoch_us(received_at) - epoch_us(payment_timestamp)) / 1000000.0 AS delay
+  FROM n WHERE NOT invalid)
+SELECT bank_code, local_date, count(*) AS callbacks, quantile_cont(delay, 0.5) AS p50_delay_s,
+       quantile_cont(delay, 0.95) AS p95_delay_s, max(delay) AS max_delay_s,
+       count(*) FILTER (WHERE delay > 86400) AS late_callbacks
+FROM d GROUP BY 1, 2
+"""
