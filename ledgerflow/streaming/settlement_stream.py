@@ -7,8 +7,8 @@ applied cancellations are read whole before it starts.  Per micro-batch:
    batch's high-water seq) are dropped;
 2. callbacks are decided by the batch settlement operator, continuing from the
    claim state per (bank_code, bank_reference), which never expires, and the
-   balance state per charge; claim deltas are partitioned by key hash and a batch
-   reads only the buckets its keys fall in;
+   balance state per charge; claim deltas are sorted by a key-hash bucket and a
+   batch reads only the buckets its keys fall in (Parquet row-group skipping);
 3. inquiries are answered against the state after the batch's callbacks;
 4. decisions, answers and state deltas are written under the batch id, then the
    batch's commit marker.
@@ -44,8 +44,8 @@ ANSWERS_SCHEMA = T.StructType([
     T.StructField("charge_id", T.StringType()), T.StructField("description", T.StringType()),
     T.StructField("amount", MONEY)])
 
-# Claim deltas are partitioned by a hash of (bank_code, bank_reference) into this many buckets.
-CLAIM_BUCKETS = 64
+# Claim deltas carry a hash bucket of (bank_code, bank_reference), one of this many.
+CLAIM_BUCKETS = 1024
 
 
 def claim_bucket() -> Column:
@@ -115,8 +115,14 @@ class SettlementStream:
                 "seq", "received_at", "bank_code", "va_number", "bank_reference", "amount",
                 "payment_timestamp", "invalid").persist()
             callbacks.count()
-            # Only the claim buckets this batch's keys hash to are read.
-            buckets = [r[0] for r in callbacks.filter(~F.col("invalid")).select(claim_bucket()).distinct().collect()]
+            # A small batch reads only the claim buckets its keys hash to; a batch touching
+            # most buckets reads them all without a filter.
+            buckets = None
+            if prev_id is not None:
+                touched = (callbacks.filter(~F.col("invalid")).select(claim_bucket().alias("b")).distinct()
+                           .limit(CLAIM_BUCKETS // 8 + 1).collect())
+                if len(touched) <= CLAIM_BUCKETS // 8:
+                    buckets = [r["b"] for r in touched]
             prior_claims = self.state.read_all("claims", CLAIMS_SCHEMA, before=batch_id, buckets=buckets)
             balances = self.state.read_batch("balances", BALANCES_SCHEMA, prev_id)
             lo, top, n = settlement.seq_bounds(commands)

@@ -59,7 +59,8 @@ class BatchState:
                  buckets: list[int] | None = None) -> DataFrame:
         """Union of the named table's per-batch deltas below ``before`` (empty when none).
 
-        With ``buckets``, only those ``bucket=`` partitions are read (partition pruning).
+        With ``buckets``, only rows of those buckets are read: the filter reaches the
+        Parquet scan, whose row-group statistics skip the other buckets.
         """
         fields = schema.fields + [T.StructField("batch", T.LongType())]
         if buckets is not None:
@@ -74,9 +75,9 @@ class BatchState:
         return df.drop("batch")
 
     def write_bucketed(self, df: DataFrame, name: str, batch_id: int, bucket: Column) -> None:
-        """Write a delta partitioned by ``bucket`` so later lookups read only the buckets they need."""
-        df.withColumn("bucket", bucket.cast("int")).write.partitionBy("bucket").mode("overwrite") \
-            .parquet(self.path(name, batch_id))
+        """Write a delta sorted by ``bucket`` (a data column) so later lookups skip row groups."""
+        df.withColumn("bucket", bucket.cast("int")).sortWithinPartitions("bucket") \
+            .write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def read_batch(self, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
         if batch_id is None:
