@@ -258,3 +258,24 @@ SELECT bank_code, local_date, count(*) AS callbacks, quantile_cont(delay, 0.5) A
        count(*) FILTER (WHERE delay > 86400) AS late_callbacks
 FROM d GROUP BY 1, 2
 """
+
+CHARGE_STATE_AS_OF_SQL = _DECISIONS + """
+, cut AS (SELECT TIMESTAMPTZ '2026-03-16 00:00:00+00' AS t),
+first_cancel AS (
+  SELECT c.charge_id, min(c.seq) AS cancelled_seq, arg_min(c.received_at, c.seq) AS cancelled_at
+  FROM (SELECT DISTINCT seq, received_at, charge_id FROM cancellations) c
+  JOIN registered g ON g.charge_id = c.charge_id AND g.seq < c.seq GROUP BY 1),
+then_state AS (
+  SELECT g.charge_id, g.client_id, g.charge_type, g.total_amount,
+         CAST(coalesce(sum(d.amount) FILTER (WHERE d.outcome = 'ACCEPTED'), 0) AS DECIMAL(19,2)) AS paid_amount,
+         min(d.seq) FILTER (WHERE d.settles) AS settled_seq,
+         min(f.cancelled_seq) FILTER (WHERE f.cancelled_at < (SELECT t FROM cut)) AS cancelled_seq
+  FROM registered g
+  LEFT JOIN decisions d ON d.charge_id = g.charge_id AND d.received_at < (SELECT t FROM cut)
+  LEFT JOIN first_cancel f ON f.charge_id = g.charge_id
+  WHERE g.received_at < (SELECT t FROM cut)
+  GROUP BY 1, 2, 3, 4)
+SELECT *, CASE WHEN cancelled_seq IS NOT NULL THEN 'CANCELLED' WHEN settled_seq IS NOT NULL THEN 'PAID'
+               ELSE 'ACTIVE' END AS status
+FROM then_state
+"""
