@@ -279,3 +279,38 @@ SELECT *, CASE WHEN cancelled_seq IS NOT NULL THEN 'CANCELLED' WHEN settled_seq
                ELSE 'ACTIVE' END AS status
 FROM then_state
 """
+
+
+def _inquiries_cte() -> str:
+    body = NORMALIZE_INQUIRIES_SQL.strip()
+    assert body.startswith("WITH ")
+    body = body[len("WITH "):].replace("q AS (", "inq_raw AS (", 1).replace("FROM q)", "FROM inq_raw)", 1)
+    body = body.replace("f AS (", "inq_fields AS (", 1)
+    head, select = body.rsplit("\nSELECT ", 1)
+    assert select.endswith("FROM f")
+    return head + ",\ninquiries_n AS (SELECT " + select[: -len("FROM f")] + "FROM inq_fields)"
+
+
+ANSWER_INQUIRIES_SQL = _DECISIONS + ",\n" + _inquiries_cte() + """
+, settled AS (SELECT charge_id, min(seq) AS settled_seq FROM decisions WHERE settles GROUP BY 1),
+asked AS (
+  SELECT i.*, coalesce(e.charge_id, n.charge_id) AS owner
+  FROM inquiries_n i
+  LEFT JOIN versions e ON NOT i.invalid AND e.kind = 'exact' AND e.bank_code = i.bank_code
+       AND e.va_number = i.va_number AND e.valid_from_seq < i.seq AND (e.valid_to_seq IS NULL OR e.valid_to_seq > i.seq)
+  LEFT JOIN versions n ON NOT i.invalid AND n.kind = 'number' AND n.va_number = i.va_number
+       AND n.valid_from_seq < i.seq AND (n.valid_to_seq IS NULL OR n.valid_to_seq > i.seq)),
+answered AS (
+  SELECT a.seq, a.bank_code, a.va_number, a.owner, g.description, g.total_amount,
+         CASE WHEN a.invalid THEN 'INVALID_REQUEST' WHEN a.owner IS NULL THEN 'INVALID_VA'
+              WHEN g.charge_id IS NULL THEN 'INVALID_CHARGE'
+              WHEN coalesce(s.settled_seq < a.seq, false) OR coalesce(c.cancelled_seq < a.seq, false) THEN 'INVALID_VA'
+              ELSE 'SUCCESS' END AS status
+  FROM asked a LEFT JOIN registered g ON g.charge_id = a.owner
+  LEFT JOIN settled s ON s.charge_id = a.owner LEFT JOIN applied c ON c.charge_id = a.owner)
+SELECT seq, bank_code, va_number, status,
+       CASE WHEN status = 'SUCCESS' THEN owner END AS charge_id,
+       CASE WHEN status = 'SUCCESS' THEN coalesce(description, 'Customer') END AS description,
+       CASE WHEN status = 'SUCCESS' THEN total_amount END AS amount
+FROM answered
+"""
