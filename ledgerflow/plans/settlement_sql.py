@@ -314,3 +314,13 @@ SELECT seq, bank_code, va_number, status,
        CASE WHEN status = 'SUCCESS' THEN total_amount END AS amount
 FROM answered
 """
+
+ACCOUNT_STATE_SQL = _DECISIONS + """
+, settling AS (SELECT charge_id, seq, match, bank_code AS sb, va_number AS sv FROM decisions WHERE settles)
+SELECT v.bank_code, v.va_number, v.charge_id,
+       CASE WHEN s.seq IS NULL THEN 'ACTIVE'
+            WHEN s.match = 'exact' AND s.sb = v.bank_code AND s.sv = v.va_number THEN 'PAID'
+            ELSE 'CANCELLED' END AS status
+FROM versions v LEFT JOIN settling s ON s.charge_id = v.charge_id
+WHERE v.kind = 'exact' AND v.valid_to_seq IS NULL
+"""
