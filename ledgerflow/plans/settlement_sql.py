@@ -324,3 +324,29 @@ SELECT v.bank_code, v.va_number, v.charge_id,
 FROM versions v LEFT JOIN settling s ON s.charge_id = v.charge_id
 WHERE v.kind = 'exact' AND v.valid_to_seq IS NULL
 """
+
+# The signed dialect's shared secret used by the registered screening job.
+_SIGNED_SECRET = "sandbox-7c1e-shared-key"
+
+SCREEN_SIGNED_MESSAGES_SQL = """
+WITH m AS (
+  SELECT *, lower(coalesce(action, '')) AS act,
+         CASE WHEN regexp_full_match(tanggal_transaksi, '[0-9]{14}')
+              THEN try_strptime(tanggal_transaksi, '%Y%m%d%H%M%S') - INTERVAL 7 HOUR END AS ts
+  FROM (SELECT DISTINCT * FROM signed_messages)),
+c AS (
+  SELECT *,
+    CASE WHEN checksum IS NULL
+              OR lower(checksum) <> sha1(coalesce(nomor_pembayaran, '') || '""" + _SIGNED_SECRET + """'
+                                         || coalesce(tanggal_transaksi, '')) THEN '25'
+         WHEN act NOT IN ('inquiry', 'payment') THEN '12'
+         WHEN act = 'payment' AND ts IS NULL THEN '30' END AS response_code
+  FROM m)
+SELECT seq, lower(action) AS action, response_code,
+       CASE WHEN response_code IS NULL THEN 'BSI' END AS bank_code,
+       CASE WHEN response_code IS NULL THEN nomor_pembayaran END AS va_number,
+       CASE WHEN response_code IS NULL AND act = 'payment' THEN id_transaksi END AS bank_reference,
+       CASE WHEN response_code IS NULL AND act = 'payment' THEN nilai END AS amount,
+       CASE WHEN response_code IS NULL AND act = 'payment' THEN ts END AS payment_timestamp
+FROM c
+"""
