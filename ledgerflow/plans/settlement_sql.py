@@ -142,7 +142,7 @@ def _callbacks_cte() -> str:
     return head + ",\ncallbacks_n AS (SELECT " + select[: -len("FROM g")] + "FROM cb_typed)"
 
 
-_DECISIONS = _VERSIONS + ",\n" + _callbacks_cte() + """
+_DECISION_STEPS = """
 , cancels AS (SELECT DISTINCT seq, charge_id FROM cancellations),
 applied AS (
   SELECT c.charge_id, min(c.seq) AS cancelled_seq
@@ -150,7 +150,7 @@ applied AS (
 resolved AS (
   SELECT cb.*, coalesce(e.charge_id, n.charge_id) AS resolved_charge,
          CASE WHEN e.charge_id IS NOT NULL THEN 'exact' WHEN n.charge_id IS NOT NULL THEN 'number' END AS match
-  FROM callbacks_n cb
+  FROM {src} cb
   LEFT JOIN versions e ON NOT cb.invalid AND e.kind = 'exact' AND e.bank_code = cb.bank_code
        AND e.va_number = cb.va_number AND e.valid_from_seq < cb.seq AND (e.valid_to_seq IS NULL OR e.valid_to_seq > cb.seq)
   LEFT JOIN versions n ON NOT cb.invalid AND n.kind = 'number' AND n.va_number = cb.va_number
@@ -174,13 +174,13 @@ judged AS (
            AND (g.charge_type = 'OPEN' OR p.prior IS NULL OR p.prior < g.total_amount) AS accepted
   FROM priors p JOIN registered g ON g.charge_id = p.claim_charge LEFT JOIN applied a ON a.charge_id = p.claim_charge),
 decisions AS (
-  SELECT seq, received_at, bank_code, va_number, bank_reference, amount,
+  SELECT seq, {extra}received_at, bank_code, va_number, bank_reference, amount,
          CASE WHEN accepted THEN 'ACCEPTED' ELSE 'REJECTED_CHARGE_CLOSED' END AS outcome, claim_charge AS charge_id,
          CASE WHEN accepted THEN CAST(coalesce(prior, 0) + amount AS DECIMAL(19,2)) END AS paid_after,
          accepted AND charge_type <> 'OPEN' AND coalesce(prior, 0) + amount >= total_amount AS settles, match
   FROM judged
   UNION ALL
-  SELECT seq, received_at, bank_code, va_number, bank_reference, amount,
+  SELECT seq, {extra}received_at, bank_code, va_number, bank_reference, amount,
          CASE role WHEN 'invalid' THEN 'REJECTED_INVALID_REQUEST' WHEN 'duplicate' THEN 'DUPLICATE'
                    ELSE 'REJECTED_INVALID_VA' END,
          CASE WHEN role = 'duplicate' THEN claim_charge END, NULL, false, match
@@ -194,6 +194,8 @@ state AS (
   GROUP BY g.charge_id, g.client_id, g.charge_type, g.total_amount, g.description, a.cancelled_seq)
 """
 
+_DECISIONS = _VERSIONS + ",\n" + _callbacks_cte() + _DECISION_STEPS.format(src="callbacks_n", extra="")
+
 SETTLE_CALLBACKS_SQL = _DECISIONS + """
 SELECT seq, bank_code, va_number, bank_reference, amount, outcome, charge_id, paid_after, settles FROM decisions
 """
@@ -350,3 +352,30 @@ SELECT seq, lower(action) AS action, response_code,
        CASE WHEN response_code IS NULL AND act = 'payment' THEN ts END AS payment_timestamp
 FROM c
 """
+
+_ALL_CHANNELS = (_VERSIONS + ",\n" + _callbacks_cte() + """
+, sm AS (
+  SELECT *, lower(coalesce(action, '')) AS act,
+         CASE WHEN regexp_full_match(tanggal_transaksi, '[0-9]{14}')
+              THEN try_strptime(tanggal_transaksi, '%Y%m%d%H%M%S') - INTERVAL 7 HOUR END AS ts
+  FROM (SELECT DISTINCT * FROM signed_messages)),
+signed_ok AS (
+  SELECT seq, received_at, 'BSI' AS bank_code, nomor_pembayaran AS va_number, id_transaksi AS bank_reference,
+         nilai AS amount, CAST(ts AS TIMESTAMPTZ) AS payment_timestamp,
+         """ + _blank("nomor_pembayaran") + " OR " + _blank("id_transaksi") + """
+           OR nilai IS NULL OR NOT coalesce(nilai > 0, false) OR ts IS NULL AS invalid
+  FROM sm
+  WHERE checksum IS NOT NULL
+    AND lower(checksum) = sha1(coalesce(nomor_pembayaran, '') || '""" + _SIGNED_SECRET + """'
+                               || coalesce(tanggal_transaksi, ''))
+    AND act = 'payment' AND ts IS NOT NULL),
+payments_n AS (
+  SELECT 'callback' AS source, * FROM callbacks_n
+  UNION ALL BY NAME
+  SELECT 'signed' AS source, * FROM signed_ok)
+""" + _DECISION_STEPS.format(src="payments_n", extra="source, "))
+
+SETTLE_ALL_CHANNELS_SQL = _ALL_CHANNELS + """
+SELECT seq, source, bank_code, va_number, bank_reference, amount, outcome, charge_id, paid_after, settles
+FROM decisions
+"""
