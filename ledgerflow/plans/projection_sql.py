@@ -199,3 +199,52 @@ SELECT id, client_id, charge_type, status,
              || format('{:,.2f}', abs(CAST(remaining_amount AS DOUBLE))) AS remaining_display
 FROM charges
 """
+
+_STATEMENTS = _LEDGER + """
+, sl AS (SELECT DISTINCT * FROM statement_lines),
+heads AS (SELECT file_name, min(line_no) AS head FROM sl GROUP BY 1),
+parts AS (
+  SELECT sl.file_name, sl.bank_code, sl.settlement_date, sl.line_no, sl.line,
+         string_split(regexp_replace(sl.line, ',+$', ''), ',') AS f
+  FROM sl JOIN heads h ON h.file_name = sl.file_name AND sl.line_no <> h.head),
+counted AS (
+  SELECT file_name, bank_code, settlement_date, line_no, line,
+         regexp_replace(f[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS bank_reference,
+         regexp_replace(f[3], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS amount_text
+  FROM parts WHERE len(f) >= 3),
+typed AS (
+  SELECT *, regexp_full_match(amount_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') AS literal,
+         TRY_CAST(amount_text AS DECIMAL(38,18)) AS amount
+  FROM counted),
+failed AS (SELECT DISTINCT file_name FROM typed WHERE NOT literal),
+files AS (SELECT file_name, min(bank_code) AS bank_code, min(settlement_date) AS settlement_date FROM sl GROUP BY 1),
+labelled AS (
+  SELECT t.file_name, t.bank_code, t.settlement_date, t.line_no, t.bank_reference, t.amount,
+         CASE WHEN l.bank_reference IS NULL THEN 'MISSING' WHEN t.amount = l.amount THEN 'MATCHED'
+              ELSE 'AMOUNT_DIFFERS' END AS result, l.amount AS ledger_amount
+  FROM typed t LEFT JOIN ledger l ON l.bank_code = t.bank_code AND l.bank_reference = t.bank_reference
+  WHERE t.file_name NOT IN (SELECT file_name FROM failed)),
+results AS (
+  SELECT f.file_name, f.bank_code, f.settlement_date, count(l.line_no) AS total_records,
+         count(l.line_no) FILTER (WHERE l.result = 'MATCHED') AS matched_records,
+         count(l.line_no) - count(l.line_no) FILTER (WHERE l.result = 'MATCHED') AS discrepancy_records
+  FROM files f LEFT JOIN labelled l ON l.file_name = f.file_name
+  WHERE f.file_name NOT IN (SELECT file_name FROM failed)
+  GROUP BY 1, 2, 3)
+"""
+
+RECONCILE_STATEMENTS_SQL = _STATEMENTS + "SELECT * FROM results"
+
+RECONCILE_LINES_SQL = _STATEMENTS + """
+SELECT file_name, line_no, bank_reference, amount, result, ledger_amount FROM labelled
+"""
+
+RECONCILIATION_BY_BANK_DATE_SQL = _STATEMENTS + """
+SELECT f.bank_code, f.settlement_date,
+       count(*) FILTER (WHERE f.file_name NOT IN (SELECT file_name FROM failed)) AS files,
+       count(*) FILTER (WHERE f.file_name IN (SELECT file_name FROM failed)) AS failed_files,
+       coalesce(sum(r.total_records), 0) AS total_records, coalesce(sum(r.matched_records), 0) AS matched_records,
+       coalesce(sum(r.discrepancy_records), 0) AS discrepancy_records
+FROM files f LEFT JOIN results r ON r.file_name = f.file_name
+GROUP BY 1, 2
+"""
