@@ -248,3 +248,59 @@ SELECT f.bank_code, f.settlement_date,
 FROM files f LEFT JOIN results r ON r.file_name = f.file_name
 GROUP BY 1, 2
 """
+
+
+def _ledger_over(name: str, where: str) -> str:
+    """CTEs building a ledger ``name`` from the routed records matching ``where``."""
+    return f"""
+, {name}_pays AS (
+  SELECT *, row_number() OVER (PARTITION BY bank_code, bank_reference, event_type
+                               ORDER BY timestamp, partition, "offset") AS rn
+  FROM routed WHERE event_type IN ('PaymentReceived', 'DoubleSettlementDetected') AND ({where})),
+{name}_keys AS (SELECT DISTINCT bank_code, bank_reference FROM {name}_pays),
+{name}_p AS (SELECT * FROM {name}_pays WHERE rn = 1 AND event_type = 'PaymentReceived'),
+{name}_f AS (SELECT * FROM {name}_pays WHERE rn = 1 AND event_type = 'DoubleSettlementDetected'),
+{name} AS (
+  SELECT k.bank_code, k.bank_reference,
+         CASE WHEN p.timestamp IS NOT NULL THEN p.event_id ELSE f.event_id END AS id,
+         CASE WHEN p.timestamp IS NOT NULL THEN p.charge_id ELSE f.charge_id END AS charge_id,
+         CASE WHEN p.timestamp IS NOT NULL THEN p.va_number ELSE f.va_number END AS va_number,
+         CASE WHEN p.timestamp IS NOT NULL THEN p.amount ELSE f.amount END AS amount,
+         CASE WHEN p.timestamp IS NOT NULL THEN p.payment_timestamp ELSE f.event_time END AS payment_timestamp,
+         f.timestamp IS NOT NULL AS is_double_settlement
+  FROM {name}_keys k
+  LEFT JOIN {name}_p p ON p.bank_code IS NOT DISTINCT FROM k.bank_code
+       AND p.bank_reference IS NOT DISTINCT FROM k.bank_reference
+  LEFT JOIN {name}_f f ON f.bank_code IS NOT DISTINCT FROM k.bank_code
+       AND f.bank_reference IS NOT DISTINCT FROM k.bank_reference)
+"""
+
+
+_CUT = "TIMESTAMPTZ '2026-03-16 00:00:00+00'"
+
+_TWO_BATCHES = ROUTED + _ledger_over("first_batch", f"timestamp < {_CUT}") \
+    + _ledger_over("second_batch", f"NOT (timestamp < {_CUT})") + """
+, merged AS (
+  SELECT coalesce(a.bank_code, b.bank_code) AS bank_code, coalesce(a.bank_reference, b.bank_reference) AS bank_reference,
+         CASE WHEN a.is_double_settlement IS NOT NULL THEN a.id ELSE b.id END AS id,
+         CASE WHEN a.is_double_settlement IS NOT NULL THEN a.charge_id ELSE b.charge_id END AS charge_id,
+         CASE WHEN a.is_double_settlement IS NOT NULL THEN a.va_number ELSE b.va_number END AS va_number,
+         CASE WHEN a.is_double_settlement IS NOT NULL THEN a.amount ELSE b.amount END AS amount,
+         CASE WHEN a.is_double_settlement IS NOT NULL THEN a.payment_timestamp ELSE b.payment_timestamp END
+           AS payment_timestamp,
+         coalesce(a.is_double_settlement, false) OR coalesce(b.is_double_settlement, false) AS is_double_settlement,
+         a.is_double_settlement IS NOT NULL AND NOT a.is_double_settlement
+           AND coalesce(b.is_double_settlement, false) AS flipped
+  FROM first_batch a FULL OUTER JOIN second_batch b
+    ON a.bank_code IS NOT DISTINCT FROM b.bank_code AND a.bank_reference IS NOT DISTINCT FROM b.bank_reference)
+"""
+
+MERGE_FLAGS_INCREMENTAL_SQL = _TWO_BATCHES + """
+SELECT id, charge_id, bank_code, va_number, bank_reference, amount, payment_timestamp, is_double_settlement
+FROM merged
+"""
+
+RETRACT_LATE_FLAGS_SQL = _TWO_BATCHES + """
+SELECT charge_id, count(*) AS rows_flipped, CAST(sum(amount) AS DECIMAL(19,2)) AS retracted_amount
+FROM merged WHERE flipped GROUP BY 1
+"""
