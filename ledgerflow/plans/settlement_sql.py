@@ -379,3 +379,23 @@ SETTLE_ALL_CHANNELS_SQL = _ALL_CHANNELS + """
 SELECT seq, source, bank_code, va_number, bank_reference, amount, outcome, charge_id, paid_after, settles
 FROM decisions
 """
+
+
+def _account_owner_lookup_sql() -> str:
+    from ledgerflow.plans.projection_sql import ROUTED
+    return ROUTED + ",\n" + _callbacks_cte() + """
+, accounts AS (
+  SELECT charge_id, bank_code, va_number
+  FROM (SELECT *, row_number() OVER (PARTITION BY bank_code, va_number ORDER BY timestamp, partition, "offset") AS rn
+        FROM routed WHERE event_type = 'SiblingVaRegistered')
+  WHERE rn = 1),
+siblings AS (SELECT charge_id, count(*) AS n FROM accounts GROUP BY 1),
+asked AS (SELECT DISTINCT bank_code, va_number FROM callbacks_n WHERE NOT invalid)
+SELECT a.bank_code, a.va_number, o.charge_id, coalesce(s.n, 0) AS siblings
+FROM asked a
+LEFT JOIN accounts o ON o.bank_code = a.bank_code AND o.va_number = a.va_number
+LEFT JOIN siblings s ON s.charge_id = o.charge_id
+"""
+
+
+ACCOUNT_OWNER_LOOKUP_SQL = _account_owner_lookup_sql()
