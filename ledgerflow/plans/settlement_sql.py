@@ -177,13 +177,15 @@ decisions AS (
   SELECT seq, {extra}received_at, bank_code, va_number, bank_reference, amount,
          CASE WHEN accepted THEN 'ACCEPTED' ELSE 'REJECTED_CHARGE_CLOSED' END AS outcome, claim_charge AS charge_id,
          CASE WHEN accepted THEN CAST(coalesce(prior, 0) + amount AS DECIMAL(19,2)) END AS paid_after,
-         accepted AND charge_type <> 'OPEN' AND coalesce(prior, 0) + amount >= total_amount AS settles, match
+         accepted AND charge_type <> 'OPEN' AND coalesce(prior, 0) + amount >= total_amount AS settles, match,
+         claim_seq
   FROM judged
   UNION ALL
   SELECT seq, {extra}received_at, bank_code, va_number, bank_reference, amount,
          CASE role WHEN 'invalid' THEN 'REJECTED_INVALID_REQUEST' WHEN 'duplicate' THEN 'DUPLICATE'
                    ELSE 'REJECTED_INVALID_VA' END,
-         CASE WHEN role = 'duplicate' THEN claim_charge END, NULL, false, match
+         CASE WHEN role = 'duplicate' THEN claim_charge END, NULL, false, match,
+         CASE WHEN role = 'duplicate' THEN claim_seq END
   FROM labelled WHERE role <> 'claim'),
 state AS (
   SELECT g.charge_id, g.client_id, g.charge_type, g.total_amount, g.description,
@@ -399,3 +401,18 @@ LEFT JOIN siblings s ON s.charge_id = o.charge_id
 
 
 ACCOUNT_OWNER_LOOKUP_SQL = _account_owner_lookup_sql()
+
+BUILD_REPLIES_SQL = _DECISIONS + """
+, ids AS (
+  SELECT *, md5(coalesce('payment', '') || '|' || coalesce(bank_code, '') || '|' || coalesce(bank_reference, '')
+               || '|' || coalesce(CAST(claim_seq AS VARCHAR), '')) AS h
+  FROM decisions)
+SELECT seq, outcome,
+       CASE outcome WHEN 'ACCEPTED' THEN 200 WHEN 'DUPLICATE' THEN 200 WHEN 'REJECTED_INVALID_VA' THEN 404
+                    ELSE 400 END AS http_status,
+       CASE outcome WHEN 'ACCEPTED' THEN '00' WHEN 'DUPLICATE' THEN '00' WHEN 'REJECTED_INVALID_VA' THEN '03'
+                    WHEN 'REJECTED_CHARGE_CLOSED' THEN '13' ELSE '30' END AS response_code,
+       CASE WHEN claim_seq IS NOT NULL THEN substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4)
+                 || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12) END AS event_id
+FROM ids
+"""
