@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,15 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for materialised tables: the session's checkpoint directory.
 
     Jobs write intermediate and published tables below it so that lost executors
-    can be recovered from files every node reaches.  It must be configured
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    can be recovered from files every node reaches.  A cluster must configure it
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); a session that
+    runs on this machine alone gets a fresh temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a directory every executor can reach")
+        if not re.fullmatch(r"local(\[[^-]*\])?", context.master):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir to a directory every executor can reach")
+        folder = tempfile.mkdtemp(prefix="run-")
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -12,7 +12,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table; gateway tables use their declared schema, others the file's."""
+    """Read one input table; gateway tables use their declared schema, others the file's.
+
+    Times in the tables are UTC, so the session computes in UTC from here on.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = schemas.TABLES.get(name)
     if schema is not None:
