@@ -26,9 +26,9 @@ from ledgerflow.llm.hashing import window_hashes, word_hashes
 from ledgerflow.llm.storage import text_bytes
 
 #: Windows hashed before a task sorts and sends them: bounds the memory of a task.
-BLOCK = 1_500_000
-#: Text bytes behind one bucket: about four million windows.
-BUCKET_BYTES = 24_000_000
+BLOCK = 1_000_000
+#: Text bytes behind one bucket: about three million windows.
+BUCKET_BYTES = 16_000_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
