@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.llm.lexicon import Lexicon
+from ledgerflow.llm.storage import saved
 
-#: Words in the lexicon: bounds what each executor receives.
-LEXICON_WORDS = 65_536
+#: A word enters the lexicon if it is at least one in so many words of all texts, which also bounds their number.
+RAREST = 500_000
 #: Distinct words that a task remembers or counts before it starts afresh.
 CACHE_WORDS = 500_000
 
 
-def encode(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS,
+def encode(docs: DataFrame, tokenizer: str, rarest: int = RAREST,
            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every whole text: ``doc_id``, ``n_tokens`` and ``ids`` (packed, 4 bytes each).
 
@@ -45,7 +46,9 @@ def encode(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS,
         model = spark.sparkContext.broadcast(_model_parts(json.load(file)))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     counts = texts.select("text").mapInArrow(_word_counter(model), "word string, n long")
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(lexicon_words)
+    counts = saved(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") >= total / rarest)
     pairs = BytePairs(model.value)
     lexicon = spark.sparkContext.broadcast(Lexicon.compile({row.word.encode(): pairs.merged(row.word) for row in frequent.collect()}))
     return texts.mapInArrow(_encoder(model, lexicon, uuid.uuid4().hex), "doc_id long, n_tokens long, ids binary")
