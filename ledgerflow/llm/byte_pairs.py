@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.llm.lexicon import Lexicon
-from ledgerflow.llm.storage import saved
+from ledgerflow.llm.storage import saved, small_batches
 
 #: A word enters the lexicon if it is at least one in so many words of all texts, which also bounds their number.
 RAREST = 500_000
 #: Distinct words that a task remembers or counts before it starts afresh.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 150_000
 
 
 def encode(docs: DataFrame, tokenizer: str, rarest: int = RAREST,
@@ -63,7 +63,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids_column: str = "ids") -> DataF
         names = encoded.sparkSession.sparkContext.broadcast(_spellings(json.load(file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [b" ".join(map(names.value.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(ids_column)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], names=[*batch.schema.names, "decoded"])
 
@@ -173,7 +173,7 @@ def _joined_long(symbols: list[str], ranks: dict) -> list[str]:
 def _word_counter(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = BytePairs(model.value), Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column("text"):
                 counts.update(pairs.words(text.as_py() or ""))
                 if len(counts) >= CACHE_WORDS:
@@ -197,7 +197,7 @@ def _encoder(model, lexicon, name: str):
         if pairs is None:
             _encoders.clear()
             pairs = _encoders[name] = BytePairs(model.value, Lexicon(lexicon.value))
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [pairs.encode(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array([len(part) // 4 for part in ids], pa.int64()), pa.array(ids, pa.binary())],

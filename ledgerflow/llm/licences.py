@@ -50,8 +50,9 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licences that whole documents name: ``doc_id``, ``n_notices`` and ``notices``.
 
-    A notice has the template's ``licence``, its ``score`` (the Dice coefficient) and the ``passage``. Notices
-    come from the widest passage to the narrowest, each with its best template (the first in the list among equals). Null and
+    A notice has the template's ``licence``, its ``score`` (the Dice coefficient) and the ``passage``. A passage
+    counts for its best template (the first in the list among equals), and a licence is listed once, with the
+    passage that is closest to a template. Null and
     empty texts have none; one row comes back per input row, and other columns are ignored.
     """
     matcher = docs.sparkSession.sparkContext.broadcast(TemplateMatcher(TEMPLATES if templates is None else templates, threshold))
@@ -102,9 +103,10 @@ class TemplateMatcher:
         if self.known.isdisjoint(zip(words, [*words[1:], ""])) and self.known.isdisjoint((word, "") for word in words):
             return []
         for passage in passages(text):
-            if match := self.best(passage):
-                found[passage] = match
-        return [(licence, score, passage) for passage, (licence, score) in found.items()]
+            match = self.best(passage)
+            if match and match[1] > found.get(match[0], ("", 0.0))[1]:
+                found[match[0]] = (passage, match[1])
+        return [(licence, score, passage) for licence, (passage, score) in found.items()]
 
 
 def passages(text: str) -> dict[str, None]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerflow.llm.hashing import window_hashes, word_hashes
-from ledgerflow.llm.storage import text_bytes
+from ledgerflow.llm.storage import small_batches, text_bytes
 
 #: Windows hashed before a task sorts and sends them: bounds the memory of a task.
 BLOCK = 1_000_000
@@ -86,7 +86,7 @@ def _window_entries(window: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 hashes = np.unique(window_hashes(word_hashes((text.as_py() or b"").split()), window))
                 if len(hashes):
@@ -165,7 +165,7 @@ def _cutter(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [(0, [], None) if text.as_py() is None else cut(text.as_py(), repeated.as_py())
                     for text, repeated in zip(batch.column("text"), batch.column("hashes"))]
             counts, spans, texts = zip(*rows) if rows else ((), (), ())

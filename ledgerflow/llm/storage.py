@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +25,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def text_bytes(df: DataFrame, column: str = "text") -> int:
     """Bytes of all texts of a column, from one scan."""
     return df.agg(F.sum(F.octet_length(F.col(column)))).first()[0] or 0
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices, so that a task holds the results of few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
