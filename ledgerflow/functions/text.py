@@ -26,6 +26,13 @@ def is_uuid(col: Column) -> Column:
     return F.coalesce(col.rlike(UUID_PATTERN), F.lit(False))
 
 
-def first_present(*cols: Column) -> Column:
-    """The first non-null of several alias fields."""
-    return F.coalesce(*cols)
+def is_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value: nothing after it, and no second one."""
+    inside_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    inside_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce((inside_array == 1) & inside_object.isNotNull(), F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object."""
+    return is_json(text) & F.json_object_keys(text).isNotNull()

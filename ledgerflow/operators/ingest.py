@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.money import MONEY, PARSE_DECIMAL
-from ledgerflow.functions.text import is_blank
+from ledgerflow.functions.text import is_blank, is_json_object
 
 # Field aliases of the callback dialects, in precedence order.
 CALLBACK_ALIASES = {
@@ -29,6 +29,11 @@ INQUIRY_ALIASES = {
     "va_number": ["vaNumber", "va_number", "virtualAccountNo", "nomorPembayaran"],
 }
 
+# A JSON number, bare or quoted.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# More than two decimals that are not zeros: no amount of money, even where a decimal type rounds them off.
+FRACTIONS_OF_A_CENT = r"\.\d\d\d*[1-9]\d*\s*$"
+
 # ISO-8601 date-time that carries 'Z' or a numeric offset.
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
@@ -55,7 +60,7 @@ def parse_text_object(body: Column, schema: T.StructType) -> tuple[Column, Colum
     assert all(isinstance(f.dataType, T.StringType) for f in schema.fields)
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     parsed = F.from_json(body, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
-    ok = F.json_object_keys(body).isNotNull() & parsed[CORRUPT].isNull()
+    ok = is_json_object(body) & parsed[CORRUPT].isNull()
     return parsed, ok
 
 
@@ -65,7 +70,8 @@ def _string_struct(names):
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text with 'Z' or an offset, as a UTC timestamp; anything else is null."""
-    return F.when(text.rlike(ISO_WITH_OFFSET), text.try_cast(T.TimestampType()))
+    with_seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    return F.when(text.rlike(ISO_WITH_OFFSET), with_seconds.try_cast(T.TimestampType()))
 
 
 def conform_callback_bodies(raw: DataFrame) -> DataFrame:
@@ -86,10 +92,12 @@ def conform_callback_bodies(raw: DataFrame) -> DataFrame:
         return F.coalesce(*[F.col(f"_j.{a}") for a in CALLBACK_ALIASES[key]])
 
     amount_wide = F.lit(None).cast(PARSE_DECIMAL)
+    amount_text = F.coalesce(*[F.col(f"_p.{alias}") for alias in amount_aliases])
     for alias in reversed(amount_aliases):
         amount_wide = F.when(F.col(f"_p.{alias}").isNotNull(), F.col(f"_j.{alias}")).otherwise(amount_wide)
     as_money = amount_wide.try_cast(MONEY)
-    exact = as_money.isNotNull() & (as_money == amount_wide)
+    exact = (as_money.isNotNull() & (as_money == amount_wide) & amount_text.rlike(NUMBER)
+             & ~amount_text.rlike(FRACTIONS_OF_A_CENT))
     ts_text = first("payment_timestamp")
     out = (parsed
            .withColumn("bank_code", F.when(F.col("_obj"), first("bank_code")))

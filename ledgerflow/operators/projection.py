@@ -136,8 +136,11 @@ def merge_flags_incremental(routed: DataFrame, cut: Column) -> tuple[DataFrame,
     b = second.select(*keys, *[F.col(c).alias(f"b_{c}") for c in cols],
                       F.col("is_double_settlement").alias("b_flag"))
     known = F.col("a_flag").isNotNull()
-    merged = a.join(b, keys, "full_outer").select(
-        *[F.when(known, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(c) for c in cols[:2]], *keys,
+    b = b.select(*[F.col(k).alias(f"b_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+    same_key = [F.col(k).eqNullSafe(F.col(f"b_{k}")) for k in keys]
+    merged = a.join(b, same_key, "full_outer").select(
+        *[F.when(known, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(c) for c in cols[:2]],
+        *[F.when(known, F.col(k)).otherwise(F.col(f"b_{k}")).alias(k) for k in keys],
         *[F.when(known, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(c) for c in cols[2:]],
         (F.coalesce(F.col("a_flag"), F.lit(False)) | F.coalesce(F.col("b_flag"), F.lit(False)))
         .alias("is_double_settlement"),

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerflow.functions.money import PARSE_DECIMAL
 
 DECIMAL_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# Decimals that the parsed type would round off; such an amount equals no ledger amount.
+BELOW_PRECISION = r"\.\d{18}\d*[1-9]"
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
@@ -29,7 +31,7 @@ def statement_lines(raw: DataFrame) -> DataFrame:
     """
     lines = raw.distinct()
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
-    fields = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",", -1)
     body = (lines.join(headers, "file_name")
             .filter(F.col("line_no") != F.col("_header_no"))
             .withColumn("_f", fields)
@@ -38,7 +40,8 @@ def statement_lines(raw: DataFrame) -> DataFrame:
     return body.select(
         "file_name", "bank_code", "settlement_date", "line_no", "line",
         _trim_control(F.col("_f")[1]).alias("bank_reference"),
-        F.when(amount_text.rlike(DECIMAL_LITERAL), amount_text.try_cast(PARSE_DECIMAL)).alias("amount"),
+        F.when(amount_text.rlike(DECIMAL_LITERAL) & ~amount_text.rlike(BELOW_PRECISION), amount_text.try_cast(PARSE_DECIMAL))
+        .alias("amount"),
         (~amount_text.rlike(DECIMAL_LITERAL)).alias("bad_amount"))
 
 

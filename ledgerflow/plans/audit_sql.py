@@ -16,21 +16,21 @@ WITH c AS (
 p AS (SELECT id_charge AS charge_id, sum(amount) AS s, count(*) AS n FROM legacy_payments GROUP BY 1),
 j AS (
   SELECT c.*, CAST(coalesce(p.s, 0) AS DECIMAL(29,2)) AS payment_sum, coalesce(p.n, 0) AS payment_count,
-         greatest(total - paid, 0) AS expected_remaining
+         CASE WHEN total - paid IS NOT NULL THEN greatest(total - paid, 0) END AS expected_remaining
   FROM c LEFT JOIN p USING (charge_id)),
 k AS (
-  SELECT *, CASE WHEN expected_remaining = 0 THEN 'FULLY_PAID' WHEN paid > 0 THEN 'PARTIALLY_PAID'
+  SELECT *, CASE WHEN expected_remaining IS NULL THEN NULL WHEN expected_remaining = 0 THEN 'FULLY_PAID' WHEN paid > 0 THEN 'PARTIALLY_PAID'
                  ELSE 'ACTIVE' END AS expected_status
   FROM j)
 SELECT charge_id, payment_sum, payment_count,
        coalesce(abs(paid - payment_sum) < 0.01, false) AS paid_ok,
-       coalesce(charge_type = 'OPEN' OR abs(remaining - expected_remaining) < 0.01, false) AS remaining_ok,
+       coalesce((charge_type = 'OPEN' AND remaining - expected_remaining IS NOT NULL) OR abs(remaining - expected_remaining) < 0.01, false) AS remaining_ok,
        coalesce(status = expected_status OR (expected_status = 'FULLY_PAID' AND status = 'PAID')
-                OR (charge_type = 'OPEN' AND status = 'ACTIVE'), false) AS status_ok,
+                OR (charge_type = 'OPEN' AND status = 'ACTIVE' AND expected_status IS NOT NULL), false) AS status_ok,
        coalesce(abs(paid - payment_sum) < 0.01, false)
-         AND coalesce(charge_type = 'OPEN' OR abs(remaining - expected_remaining) < 0.01, false)
+         AND coalesce((charge_type = 'OPEN' AND remaining - expected_remaining IS NOT NULL) OR abs(remaining - expected_remaining) < 0.01, false)
          AND coalesce(status = expected_status OR (expected_status = 'FULLY_PAID' AND status = 'PAID')
-                      OR (charge_type = 'OPEN' AND status = 'ACTIVE'), false) AS passed
+                      OR (charge_type = 'OPEN' AND status = 'ACTIVE' AND expected_status IS NOT NULL), false) AS passed
 FROM k
 """
 

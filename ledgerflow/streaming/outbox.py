@@ -12,11 +12,13 @@ from ledgerflow.operators import events as ev
 from ledgerflow.operators import projection
 
 
-def collapse_rereads(log_stream: DataFrame, horizon: str = "30 days") -> DataFrame:
-    """Drop re-read copies of a record (same topic, partition, offset) seen within ``horizon``
-    of the stream's event-time watermark; producer retries at other offsets stay."""
-    return (log_stream.withWatermark("timestamp", horizon)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+def collapse_rereads(log_stream: DataFrame) -> DataFrame:
+    """Drop re-read copies of a record (same topic, partition, offset); producer retries at other offsets stay.
+
+    A record counts however late it comes, since a lost payment is lost money. The positions seen are kept
+    in the stream's state store for good.
+    """
+    return log_stream.dropDuplicates(["topic", "partition", "offset"])
 
 
 def outbox_query(log_stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
@@ -32,8 +34,7 @@ def outbox_query(log_stream: DataFrame, path: str, checkpoint: str, available_no
 def log_copy_query(log_stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     """Land the raw log with re-read copies collapsed, resuming from checkpointed offsets.
 
-    Copies of a record share (topic, partition, offset); a watermark on the
-    record timestamp bounds the de-duplication state.
+    Copies of a record share (topic, partition, offset).
     """
     deduped = collapse_rereads(log_stream)
     writer = (deduped.writeStream.format("parquet").option("path", path)
