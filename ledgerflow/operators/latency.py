@@ -1,9 +1,8 @@
 """Request-latency analytics of load-test exports: per-run summaries and per-stage profiles.
 
 Quantiles use the linear interpolation between closest ranks: for sorted values
-v[0..n-1] the p-quantile sits at rank (n-1)p.  Spark's ``percentile`` computes
-exactly that; ``percentile_approx`` answers very large groups within a stated
-rank error.
+v[0..n-1] the p-quantile sits at rank (n-1)p.  The approximate profile looks the
+neighbouring ranks up on a fixed grid of approximate quantiles.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerflow.operators.quantiles import exact_quantiles
+
 SETUP_GROUP = "::setup"
 
 
@@ -32,8 +33,8 @@ DEFAULT_STAGES = (
     Stage(4, "Ramp-down 2000->0 TPS", 75.0, None, 15.0),
 )
 QUANTILES = (0.5, 0.95, 0.99)
-# Groups up to this size get exact quantiles in the approximate profile.
-EXACT_UP_TO = 1000
+# Steps of the approximate profile's quantile grid, and the accuracy of each of its values.
+GRID_STEPS = 1000
 APPROX_ACCURACY = 10000
 
 
@@ -91,49 +92,60 @@ def _stage_grid(files: DataFrame, stages) -> DataFrame:
         "export_file", "_s.stage", "_s.label", "_s.nominal")
 
 
-def _profile(lat: DataFrame, stages, quantile_aggs) -> DataFrame:
-    staged = lat.withColumn("stage", stage_of(F.col("elapsed_s"), stages)).filter(F.col("stage").isNotNull())
-    agg = staged.groupBy("export_file", "stage").agg(F.count(F.lit(1)).alias("requests"), *quantile_aggs)
+def _staged(lat: DataFrame, stages) -> DataFrame:
+    return lat.withColumn("stage", stage_of(F.col("elapsed_s"), stages)).filter(F.col("stage").isNotNull())
+
+
+def _profile(lat: DataFrame, stages, measured: DataFrame) -> DataFrame:
+    """Every run with every stage; ``measured`` has requests and quantiles of the stages with points."""
     grid = _stage_grid(lat.select("export_file").distinct(), stages)
-    out = grid.join(agg, ["export_file", "stage"], "left")
+    out = grid.join(measured, ["export_file", "stage"], "left")
     requests = F.coalesce(F.col("requests"), F.lit(0)).cast("long")
     return out.select("export_file", "stage", "label", requests.alias("requests"),
                       (requests / F.col("nominal")).alias("rate"),
-                      F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
+                      *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))])
 
 
 def stage_latency_profile(lat: DataFrame, stages=DEFAULT_STAGES) -> DataFrame:
     """Per run and stage: requests, rate over the nominal length, exact p50/p95/p99."""
-    return _profile(lat, stages, [F.percentile("duration_ms", list(QUANTILES)).alias("_q")])
+    staged, keys = _staged(lat, stages), ["export_file", "stage"]
+    requests = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
+    return _profile(lat, stages, requests.join(exact_quantiles(staged, keys, "duration_ms", list(QUANTILES)), keys))
 
 
-def stage_latency_profile_approx(lat: DataFrame, stages=DEFAULT_STAGES, exact_up_to: int = EXACT_UP_TO,
-                                 accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """As ``stage_latency_profile`` with bounded memory: groups above ``exact_up_to`` points use
-    ``percentile_approx`` (rank error 1/accuracy of the group), smaller ones exact quantiles.
+def stage_latency_profile_approx(lat: DataFrame, stages=DEFAULT_STAGES, steps: int = GRID_STEPS) -> DataFrame:
+    """As ``stage_latency_profile`` in one pass with bounded memory, from a grid of quantiles per run and stage.
 
-    Group sizes come from a first counting pass joined back to the points.
+    The rank error is at most half a step of the grid and 1/APPROX_ACCURACY of the stage's points. In a
+    stage with fewer points than steps every point is on the grid, so the quantiles are exact.
     """
-    staged = lat.withColumn("stage", stage_of(F.col("elapsed_s"), stages))
-    sizes = staged.groupBy("export_file", "stage").agg(F.count(F.lit(1)).alias("_n"))
-    sized = staged.join(sizes, ["export_file", "stage"])
-    small = F.col("_n") <= exact_up_to
-    q = list(QUANTILES)
-    exact = F.percentile(F.when(small, F.col("duration_ms")), q)
-    approx = F.percentile_approx(F.when(~small, F.col("duration_ms")), q, accuracy)
-    return _profile(sized.drop("stage"), stages, [F.coalesce(exact, approx).alias("_q")])
+    last = F.col("requests") - 1
+
+    def value_at(rank: Column) -> Column:
+        return F.get("_grid", F.round((rank + 0.5) / F.col("requests") * steps).cast("int"))
+
+    def interpolated(q: float) -> Column:
+        rank = last * F.lit(q)
+        part = rank - F.floor(rank)
+        return (1 - part) * value_at(F.floor(rank)) + part * value_at(F.ceil(rank))
+
+    measured = _staged(lat, stages).groupBy("export_file", "stage").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx("duration_ms", [i / steps for i in range(steps + 1)], APPROX_ACCURACY).alias("_grid"))
+    return _profile(lat, stages, measured.select("export_file", "stage", "requests",
+                                                 F.array(*[interpolated(q) for q in QUANTILES]).alias("quantiles")))
 
 
 def run_summary(lat: DataFrame, p99_limit_ms: float = 500.0, failure_limit: float = 0.01) -> DataFrame:
     """Per run: count, rate, latency distribution, failure rate and the pass thresholds."""
-    q = F.percentile("duration_ms", [0.5, 0.9, 0.95, 0.99])
     agg = lat.groupBy("export_file").agg(
         F.count(F.lit(1)).alias("requests"), F.min("time").alias("_t0"), F.max("time").alias("_t1"),
-        F.min("duration_ms").alias("min"), q.alias("_q"), F.avg("duration_ms").alias("avg"),
+        F.min("duration_ms").alias("min"), F.avg("duration_ms").alias("avg"),
         F.max("duration_ms").alias("max"),
         F.avg(F.when(F.coalesce(F.col("status") == "200", F.lit(False)), 0.0).otherwise(1.0)).alias("failure_rate"))
     duration = _seconds_between(F.col("_t1"), F.col("_t0"))
-    return (agg.withColumn("duration_s", duration)
+    quantiles = exact_quantiles(lat, ["export_file"], "duration_ms", [0.5, 0.9, 0.95, 0.99])
+    return (agg.join(quantiles.withColumnRenamed("quantiles", "_q"), "export_file").withColumn("duration_s", duration)
             .select("export_file", "requests", "duration_s",
                     F.when(F.col("duration_s") > 0, F.col("requests") / F.col("duration_s")).alias("rate"),
                     "min", F.col("_q")[0].alias("med"), "avg", F.col("_q")[1].alias("p90"),

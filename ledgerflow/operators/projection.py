@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.functions.money import MONEY
 from ledgerflow.operators import events as ev
+from ledgerflow.operators.quantiles import exact_quantiles
 
 
 def with_log_order(log: DataFrame) -> DataFrame:
@@ -54,12 +55,13 @@ def _ledger_row(cand: DataFrame) -> DataFrame:
         src["va_number"].alias("va_number"), "bank_reference", src["amount"].alias("amount"),
         pay_time.alias("payment_timestamp"), F.col("_any_flag").alias("is_double_settlement"),
         src["timestamp"].alias("created_at"), src["event_time"].alias("event_time"),
-        src["o"].alias("order_key"))
+        src["o"].alias("order_key"), F.col("_pay").isNotNull().alias("has_payment"))
 
 
 def rebuild_ledger(routed: DataFrame) -> DataFrame:
     """One row per (bank_code, bank_reference): the first payment's fields, else the first flag's;
-    flagged when any flag exists.  Extra columns: event_time, order_key (of the source event)."""
+    flagged when any flag exists.  Extra columns: event_time and order_key of the source event, and
+    has_payment (false for a flag whose payment never came)."""
     return _ledger_row(ledger_candidates(routed))
 
 
@@ -173,11 +175,29 @@ def projection_lag(ledger: DataFrame) -> DataFrame:
     lag = F.expr("unix_millis(created_at) - unix_millis(event_time)")
     last = F.max_by(F.struct(F.col("id"), F.col("created_at"), lag.alias("lag_ms")),
                     F.struct("created_at", "order_key"))
-    return ledger.agg(last.alias("_l")).select(
+    return ledger.where("has_payment").agg(last.alias("_l")).select(
         F.col("_l.id").alias("payment_id"), F.col("_l.created_at").alias("projected_at"),
         F.col("_l.lag_ms").alias("lag_ms"))
 
 
+def projection_lag_profile(ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per hour of the payments' event times: payments, those never stored, and the lag in ms.
+
+    ``stored`` has one row (event_id, projected_at) per write to the reporting tables; the first one of
+    an event counts. Payments without a readable event time are counted under a null hour.
+    """
+    first = stored.groupBy(F.col("event_id").alias("id")).agg(F.min("projected_at").alias("_stored_at"))
+    lags = ledger.where("has_payment").join(first, "id", "left").select(
+        F.date_trunc("hour", "event_time").alias("hour"), "_stored_at",
+        F.expr("(unix_micros(_stored_at) - unix_micros(event_time)) div 1000").alias("_lag"))
+    quantiles = exact_quantiles(lags, ["hour"], "_lag", [0.5, 0.95])
+    return (lags.groupBy("hour").agg(F.count("*").alias("payments"), F.count_if(F.col("_stored_at").isNull()).alias("not_stored"),
+                                     F.max("_lag").alias("max_ms"))
+            .join(quantiles, "hour", "left")
+            .select("hour", "payments", "not_stored", F.col("quantiles")[0].alias("p50_ms"),
+                    F.col("quantiles")[1].alias("p95_ms"), "max_ms"))
+
+
 def notification_outbox(routed: DataFrame) -> DataFrame:
     """One notification per PaymentReceived record (producer retries included)."""
     return ev.typed_events(routed, ev.PAYMENT_RECEIVED).select(

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerflow.functions.ids import stable_uuid
 from ledgerflow.functions.money import MONEY, WIDE_MONEY
+from ledgerflow.operators.quantiles import exact_quantiles
 from ledgerflow.operators.registry import resolve_accounts
 from ledgerflow.session import cut_lineage
 
@@ -318,11 +319,13 @@ def callback_delays(callbacks: DataFrame, zone: str = "+07:00", late_after_secon
     valid = callbacks.filter(~F.col("invalid"))
     delay = (F.unix_micros("received_at") - F.unix_micros("payment_timestamp")) / F.lit(1_000_000.0)
     local_date = F.to_date(F.from_utc_timestamp(F.col("payment_timestamp"), zone))
-    return (valid.withColumn("_delay", delay)
-            .groupBy("bank_code", local_date.alias("local_date"))
+    delayed = valid.select("bank_code", local_date.alias("local_date"), delay.alias("_delay"))
+    keys = ["bank_code", "local_date"]
+    quantiles = exact_quantiles(delayed, keys, "_delay", [0.5, 0.95]).withColumnRenamed("quantiles", "_q")
+    return (delayed.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("callbacks"),
-                 F.percentile("_delay", [0.5, 0.95]).alias("_q"),
                  F.max("_delay").alias("max_delay_s"),
                  F.count_if(F.col("_delay") > late_after_seconds).alias("late_callbacks"))
+            .join(quantiles, keys, "left")
             .select("bank_code", "local_date", "callbacks", F.col("_q")[0].alias("p50_delay_s"),
                     F.col("_q")[1].alias("p95_delay_s"), "max_delay_s", "late_callbacks"))

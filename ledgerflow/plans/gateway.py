@@ -25,11 +25,12 @@ class Gateway:
     """Views of the gateway's command-side state over one folder of tables.
 
     ``materialize`` names the tables written once per job and read back
-    (default: the registry); the rest stay lazy.
+    (default: the registry); the rest stay lazy.  ``callbacks_table`` names the callbacks to decide.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, materialize=REGISTRY_TABLES):
-        self.spark, self.tables_dir = spark, tables_dir
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize=REGISTRY_TABLES,
+                 callbacks_table: str = "callbacks"):
+        self.spark, self.tables_dir, self.callbacks_table = spark, tables_dir, callbacks_table
         self.materialize = frozenset(materialize or ())
         self._memo: dict[str, DataFrame] = {}
 
@@ -60,13 +61,13 @@ class Gateway:
         return registry.applied_cancellations(self.cancellation_effects())
 
     def callbacks(self) -> DataFrame:
-        return self._keep("callbacks_normalized", lambda: ingest.normalize_callbacks(self.table("callbacks")))
+        return self._keep("callbacks_normalized", lambda: ingest.normalize_callbacks(self.table(self.callbacks_table)))
 
     def decisions(self) -> DataFrame:
         def build():
             return settlement.settle_payments(self.callbacks(), self.charges(), self.versions(),
                                               self.applied_cancels(),
-                                              slicing=settlement.seq_slicing(self.table("callbacks")))
+                                              slicing=settlement.seq_slicing(self.table(self.callbacks_table)))
         return self._keep("decisions", build)
 
     def state(self, decisions: DataFrame | None = None) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.operators import events as ev
-from ledgerflow.operators import projection, reports
+from ledgerflow.operators import audit, projection, reports
 from ledgerflow.operators.ingest import normalize_callbacks
-from ledgerflow.sinks.read_model import publish_read_model
-from ledgerflow.session import cut_lineage
+from ledgerflow.sinks.read_model import publish_read_model, read_model_table
+from ledgerflow.session import cut_lineage, shared_dir
 from ledgerflow.sinks.tables import write_and_read
 from ledgerflow.sources.event_log import read_event_log
 from ledgerflow.sources.tables import read_table, table_path
@@ -77,17 +79,32 @@ def rebuild_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(spark, EventLog(spark, tables_dir).accounts(), "accounts")
 
 
+def published_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the reporting tables of one tables folder are published: the same place in every run."""
+    return f"{shared_dir(spark)}/ledgerflow/read_model-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+
+
 def write_read_model(spark: SparkSession, tables_dir: str, batch_id: int = 1,
                      target: str | None = None) -> DataFrame:
-    """Publish charges, accounts and ledger as one version; returns row counts per table."""
-    from ledgerflow.session import new_output_path
+    """Publish charges, accounts and ledger as one version; returns row counts per table.
+
+    Without a ``target`` they go to ``published_folder``. A batch that is already there stays as it is.
+    """
     e = EventLog(spark, tables_dir)
     routed = e.routed()
     ledger = projection.rebuild_ledger(routed)
     tables = {"charges": projection.rebuild_charges(routed, ledger),
               "accounts": projection.rebuild_accounts(routed),
               "ledger": projection.ledger_view(ledger)}
-    return publish_read_model(spark, tables, target or new_output_path(spark, "read_model"), batch_id)
+    return publish_read_model(spark, tables, target or published_folder(spark, tables_dir), batch_id)
+
+
+def audit_published_balances(spark: SparkSession, tables_dir: str, batch_id: int = 1) -> DataFrame:
+    """Check the balances of the published tables, as their readers see them."""
+    write_read_model(spark, tables_dir, batch_id)
+    folder = published_folder(spark, tables_dir)
+    return audit.audit_published_balances(read_model_table(spark, folder, "charges", batch_id),
+                                          read_model_table(spark, folder, "ledger", batch_id))
 
 
 def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +132,11 @@ def projection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projection.projection_lag(EventLog(spark, tables_dir).ledger())
 
 
+def projection_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return projection.projection_lag_profile(EventLog(spark, tables_dir).ledger(),
+                                             read_table(spark, tables_dir, "projection_log"))
+
+
 def charge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.charge_report(EventLog(spark, tables_dir).charges())
 

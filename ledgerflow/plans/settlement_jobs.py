@@ -15,7 +15,7 @@ def ingest_charge_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate charge requests, publish registered charges and rejections, return the per-seq result."""
     g = Gateway(spark, tables_dir)
     ingested = g.ingested()
-    g.charges()
+    write_and_read(spark, g.charges(), "registered_charges")
     write_and_read(spark, ingest.rejected_requests(ingested), "rejected_charge_requests")
     return ingested.select("seq", "charge_id", "valid", "reasons", "registered", "sibling_count")
 
@@ -49,6 +49,12 @@ def settle_callbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlement.settlement_view(write_and_read(spark, g.decisions(), "decisions"))
 
 
+def settle_collection_rush(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide the callbacks of a rush, in which one charge may receive a large share of all payments."""
+    g = Gateway(spark, tables_dir, callbacks_table="rush_callbacks")
+    return settlement.settlement_view(write_and_read(spark, g.decisions(), "rush_decisions"))
+
+
 def idempotency_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlement.idempotency_claims(Gateway(spark, tables_dir).decisions())
 

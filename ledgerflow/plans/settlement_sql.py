@@ -202,6 +202,8 @@ SETTLE_CALLBACKS_SQL = _DECISIONS + """
 SELECT seq, bank_code, va_number, bank_reference, amount, outcome, charge_id, paid_after, settles FROM decisions
 """
 
+SETTLE_COLLECTION_RUSH_SQL = SETTLE_CALLBACKS_SQL.replace("FROM callbacks)", "FROM rush_callbacks)")
+
 CHARGE_STATE_SQL = _DECISIONS + """
 SELECT *, CASE WHEN cancelled_seq IS NOT NULL THEN 'CANCELLED' WHEN settled_seq IS NOT NULL THEN 'PAID'
                ELSE 'ACTIVE' END AS status

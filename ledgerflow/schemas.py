@@ -36,6 +36,7 @@ METRIC_POINTS = _struct(("export_file", S), ("type", S), ("metric", S), ("data",
 # One JSON line of a load-test export, as written by the load tool.
 METRIC_LINE = _struct(("type", S), ("metric", S), ("data", METRIC_DATA))
 RESPONSES = _struct(("bank_reference", S), ("sent_at", TS), ("http_status", I), ("body", S))
+PROJECTION_LOG = _struct(("event_id", S), ("projected_at", TS))
 LEGACY_CHARGES = _struct(("id", S), ("id_consumer", S), ("charge_type", S), ("amount", MONEY),
                          ("cumulative_paid", MONEY), ("status", S), ("created_at", TS))
 LEGACY_ACCOUNTS = _struct(("id", S), ("id_charge", S), ("bank_code", S), ("va_number", S),
@@ -56,6 +57,9 @@ TABLES = {
     "legacy_charges": LEGACY_CHARGES,
     "legacy_accounts": LEGACY_ACCOUNTS,
     "legacy_payments": LEGACY_PAYMENTS,
+    "migrated_callbacks": CALLBACKS,
+    "rush_callbacks": CALLBACKS,
+    "projection_log": PROJECTION_LOG,
 }
 
 # Reporting tables (the read model).

@@ -60,9 +60,8 @@ def publish_read_model(spark: SparkSession, tables: dict[str, DataFrame], target
         df.write.parquet(path)
         counts.append((name, int(batch_id), spark.read.parquet(path).count(), attempt))
     marker = spark.createDataFrame(counts, COUNTS_SCHEMA)
-    # Only an incomplete marker of an earlier failed attempt can be in the way here
-    # (a complete one returned above); it is replaced.
-    marker.coalesce(1).write.mode("overwrite").json(_marker(target, batch_id))
+    # An earlier failed attempt may have left an empty marker folder (a complete marker returned above).
+    marker.coalesce(1).write.mode("append").json(_marker(target, batch_id))
     return committed_counts(spark, target, batch_id).select("table_name", "batch_id", "row_count")
 
 

@@ -74,13 +74,20 @@ def _schema(cols, types):
     return T.StructType([T.StructField(c, types[c], True) for c in cols])
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` with null equal to null; the right side's keys are dropped."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
+    return left.join(renamed, same, how).drop(*[f"_right_{key}" for key in keys])
+
+
 def apply_batch(routed: DataFrame, ledger: DataFrame, charges: DataFrame, accounts: DataFrame) -> dict:
     """The three tables after applying one batch of routed events to the current ones."""
     keys = ["bank_code", "bank_reference"]
     # Payments first: the first payment of a key the ledger lacks inserts a row.
     cand = projection.ledger_candidates(routed)
     known = ledger.select(*keys, F.col("is_double_settlement").alias("_was_flagged"), F.lit(True).alias("_known"))
-    c = cand.join(known, keys, "left")
+    c = _join_keys(cand, known, keys, "left")
     pay, flag = F.col("_pay"), F.col("_flag")
     inserted = c.filter(F.col("_known").isNull())
     new_rows = inserted.select(
@@ -95,13 +102,13 @@ def apply_batch(routed: DataFrame, ledger: DataFrame, charges: DataFrame, accoun
     # Then flags: flip known unflagged rows, keeping their fields.
     flips = c.filter(F.col("_known") & F.col("_any_flag") & ~F.col("_was_flagged")).select(
         *keys, F.lit(True).alias("_flip"))
-    updated = (ledger.join(flips, keys, "left")
+    updated = (_join_keys(ledger, flips, keys, "left")
                .withColumn("is_double_settlement", F.col("is_double_settlement") | F.coalesce("_flip", F.lit(False)))
                .drop("_flip"))
     # The new ledger feeds the ledger table, the touched charges and the paid sums: compute it once.
     new_ledger = cut_lineage(updated.select(*LEDGER_STATE).unionByName(new_rows.select(*LEDGER_STATE)))
     touched = (new_rows.select("charge_id")
-               .unionByName(ledger.join(flips, keys, "left_semi").select("charge_id")))
+               .unionByName(_join_keys(ledger, flips, keys, "left_semi").select("charge_id")))
 
     created = ev.typed_events(routed, ev.CHARGE_CREATED)
     first_created = (created.groupBy("charge_id")
@@ -128,9 +135,10 @@ def apply_batch(routed: DataFrame, ledger: DataFrame, charges: DataFrame, accoun
     new_charges_table = untouched.unionByName(recomputed)
 
     regs = ev.typed_events(routed, ev.SIBLING_VA_REGISTERED)
-    first_regs = (regs.groupBy("bank_code", "va_number")
-                  .agg(F.min(F.struct("order_key", "event_id", "charge_id", "event_time")).alias("_r"))
-                  .join(accounts.select("bank_code", "va_number"), ["bank_code", "va_number"], "left_anti"))
+    first_regs = _join_keys(
+        regs.groupBy("bank_code", "va_number")
+        .agg(F.min(F.struct("order_key", "event_id", "charge_id", "event_time")).alias("_r")),
+        accounts.select("bank_code", "va_number"), ["bank_code", "va_number"], "left_anti")
     new_accounts = first_regs.select(
         F.col("_r.event_id").alias("id"), F.col("_r.charge_id").alias("charge_id"), "bank_code", "va_number",
         F.lit("ACTIVE").alias("status"), F.col("_r.event_time").alias("created_at"),
