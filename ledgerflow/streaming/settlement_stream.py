@@ -99,12 +99,9 @@ class SettlementStream:
         return rows.filter(F.col("seq") > hwm).unionByName(late.join(seen, "seq", "left_anti"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        committed = self.state.committed()
-        if batch_id in committed:
+        if self.state.is_committed(batch_id):
             return
-        earlier = [b for b in committed if b < batch_id]
-        prev_id = max(earlier) if earlier else None
-        hwm = committed[prev_id] if prev_id is not None else None
+        prev_id, hwm = self.state.last_committed(before=batch_id)
         batch = batch.persist()
         try:
             commands = self._drop_copies(batch, hwm, batch_id).persist()
@@ -115,14 +112,9 @@ class SettlementStream:
                 "seq", "received_at", "bank_code", "va_number", "bank_reference", "amount",
                 "payment_timestamp", "invalid").persist()
             callbacks.count()
-            # A small batch reads only the claim buckets its keys hash to; a batch touching
-            # most buckets reads them all without a filter.
-            buckets = None
-            if prev_id is not None:
-                touched = (callbacks.filter(~F.col("invalid")).select(claim_bucket().alias("b")).distinct()
-                           .limit(CLAIM_BUCKETS // 8 + 1).collect())
-                if len(touched) <= CLAIM_BUCKETS // 8:
-                    buckets = [r["b"] for r in touched]
+            # Only the claim buckets that the batch's keys hash to are read (CLAIM_BUCKETS numbers at most).
+            touched = callbacks.filter(~F.col("invalid")).select(claim_bucket().alias("b")).distinct()
+            buckets = [r["b"] for r in touched.collect()]
             prior_claims = self.state.read_all("claims", CLAIMS_SCHEMA, before=batch_id, buckets=buckets)
             balances = self.state.read_batch("balances", BALANCES_SCHEMA, prev_id)
             lo, top, n = settlement.seq_bounds(commands)

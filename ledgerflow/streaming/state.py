@@ -27,11 +27,6 @@ class BatchState:
         except AnalysisException:
             return None
 
-    def committed(self) -> dict[int, int | None]:
-        """batch_id -> high-water seq of every committed batch (one small read)."""
-        m = self.markers()
-        return {} if m is None else {r["batch_id"]: r["hwm"] for r in m.collect()}
-
     def last_committed(self, before: int | None = None) -> tuple[int | None, int | None]:
         """(batch_id, hwm) of the latest committed batch below ``before``."""
         m = self.markers()
