@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import audit, latency, projection
 from ledgerflow.plans.gateway import Gateway
 from ledgerflow.plans.projection_jobs import EventLog
+from ledgerflow.session import cut_lineage
 from ledgerflow.sinks.tables import write_and_read
 from ledgerflow.sources.tables import read_table
 
@@ -44,9 +45,10 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = EventLog(spark, tables_dir).routed()
     ledger = projection.rebuild_ledger(routed)
     truth = write_and_read(spark, audit.ground_truth(points), "ground_truth")
-    outcomes = audit.audit_outcomes(truth, ledger)
-    state = audit.audit_state(truth, ledger, projection.rebuild_charges(routed, ledger),
-                              Gateway(spark, tables_dir).state())
+    # Both findings feed the sample and the summary.
+    outcomes = cut_lineage(audit.audit_outcomes(truth, ledger))
+    state = cut_lineage(audit.audit_state(truth, ledger, projection.rebuild_charges(routed, ledger),
+                                          Gateway(spark, tables_dir).state()))
     write_and_read(spark, audit.mismatch_sample(outcomes, state), "audit_mismatch_sample")
     return audit.audit_summary(audit.run_files(points), outcomes, state)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.operators import ingest, registry, settlement
 from ledgerflow.plans.gateway import Gateway
+from ledgerflow.session import cut_lineage
 from ledgerflow.sinks.tables import write_and_read
 
 AS_OF_DEFAULT = "2026-03-16 00:00:00"
@@ -91,7 +92,7 @@ def double_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_by_client_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = Gateway(spark, tables_dir)
-    decisions = g.decisions()
+    decisions = cut_lineage(g.decisions())
     return (settlement.collection_by_client_type(g.charges(), decisions, g.state(decisions))
             .select("client_id", "charge_type", "charges", "paid_charges", "accepted_count",
                     "collected", "refund_count", "refund_amount"))
