@@ -67,7 +67,10 @@ def latency_points(points: DataFrame) -> DataFrame:
     The per-run start is an aggregate joined back (not a window per run), so a
     huge run is not gathered into one task.
     """
-    base = latency_base(points)
+    return with_elapsed(latency_base(points))
+
+
+def with_elapsed(base: DataFrame) -> DataFrame:
     starts = base.groupBy("export_file").agg(F.min("time").alias("_start"))
     return (base.join(starts, "export_file")
             .withColumn("elapsed_s", _seconds_between(F.col("time"), F.col("_start")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerflow.functions.money import PARSE_DECIMAL
+from ledgerflow.operators.signed import BANK_ZONE
 
 DECIMAL_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # Decimals that the parsed type would round off; such an amount equals no ledger amount.
@@ -42,6 +43,7 @@ def statement_lines(raw: DataFrame) -> DataFrame:
         _trim_control(F.col("_f")[1]).alias("bank_reference"),
         F.when(amount_text.rlike(DECIMAL_LITERAL) & ~amount_text.rlike(BELOW_PRECISION), amount_text.try_cast(PARSE_DECIMAL))
         .alias("amount"),
+        amount_text.try_cast(PARSE_DECIMAL).alias("listed_amount"),
         (~amount_text.rlike(DECIMAL_LITERAL)).alias("bad_amount"))
 
 
@@ -87,6 +89,40 @@ def reconcile_statements(raw: DataFrame, ledger: DataFrame) -> DataFrame:
             .withColumn("discrepancy_records", F.col("total_records") - F.col("matched_records")))
 
 
+def day_discrepancies(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Worklist per (bank_code, settlement_date, bank_reference), with the first reason that applies.
+
+    UNMATCHED_CREDIT: the ledger lacks a listed payment. AMOUNT_MISMATCH: a line's amount differs from the
+    ledger's. DUPLICATE_PAYMENT: listed more than once that day. UNREPORTED: a ledger row that its bank lists on
+    no day, though a file for its payment day (bank local time) reconciled. Files that fail are left out.
+    Lines are summed up per reference first, so one join with the ledger finds all four.
+    """
+    lines = statement_lines(raw)
+    failed = failed_files(lines).select("file_name")
+    reported = (statement_files(raw).join(failed, "file_name", "left_anti")
+                .select(F.col("bank_code").alias("_fb"), F.col("settlement_date").alias("_fd")).distinct())
+    listed = (lines.join(failed, "file_name", "left_anti").groupBy("bank_code", "settlement_date", "bank_reference")
+              .agg(F.count("*").alias("lines"), F.try_sum("listed_amount").cast(PARSE_DECIMAL).alias("listed_amount"),
+                   F.min("amount").alias("_low"), F.max("amount").alias("_high"), F.count("amount").alias("_exact")))
+    paid_on = F.to_date(F.from_utc_timestamp("payment_timestamp", BANK_ZONE))
+    led = ledger.select(F.col("bank_code").alias("_lb"), F.col("bank_reference").alias("_lr"), F.col("amount").alias("ledger_amount"),
+                        paid_on.alias("_ld"), F.lit(True).alias("_known"))
+    both = listed.join(led, (F.col("bank_code") == F.col("_lb")) & (F.col("bank_reference") == F.col("_lr")), "full_outer")
+    both = both.join(reported, F.col("lines").isNull() & (F.col("_lb") == F.col("_fb")) & (F.col("_ld") == F.col("_fd")), "left")
+    amounts_agree = F.coalesce((F.col("_exact") == F.col("lines")) & (F.col("_low") == F.col("ledger_amount"))
+                               & (F.col("_high") == F.col("ledger_amount")), F.lit(False))
+    reason = (F.when(F.col("lines").isNull(), F.when(F.col("_fb").isNotNull(), F.lit("UNREPORTED")))
+              .when(F.col("_known").isNull(), F.lit("UNMATCHED_CREDIT"))
+              .when(~amounts_agree, F.lit("AMOUNT_MISMATCH"))
+              .when(F.col("lines") > 1, F.lit("DUPLICATE_PAYMENT")))
+    unlisted = F.col("lines").isNull()
+    return both.withColumn("reason", reason).where("reason is not null").select(
+        F.coalesce("bank_code", "_lb").alias("bank_code"), F.coalesce("settlement_date", "_ld").alias("settlement_date"),
+        F.when(unlisted, F.col("_lr")).otherwise(F.col("bank_reference")).alias("bank_reference"), "reason",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.when(unlisted, F.lit(0).cast(PARSE_DECIMAL)).otherwise(F.col("listed_amount")).alias("listed_amount"), "ledger_amount")
+
+
 def reconciliation_by_bank_date(raw: DataFrame, results: DataFrame) -> DataFrame:
     """Roll file results up to (bank_code, settlement_date), counting failed files too."""
     files = statement_files(raw).join(results.select("file_name", F.lit(True).alias("_ok")),

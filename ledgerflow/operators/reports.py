@@ -98,3 +98,22 @@ def va_reuse_report(versions: DataFrame) -> DataFrame:
 
 def filter_references(df: DataFrame, references: Iterable[str]) -> DataFrame:
     return df.filter(F.col("bank_reference").isin(list(references)))
+
+
+def gateway_overview(charges: DataFrame, decisions: DataFrame, published: DataFrame) -> DataFrame:
+    """Per registered charge: its published balance, its accepted payments, and what has to be refunded.
+
+    The balance is null for a charge that the reporting tables do not hold.
+    """
+    refund = F.col("outcome") == "REJECTED_CHARGE_CLOSED"
+    counts = (decisions.where(refund | (F.col("outcome") == "ACCEPTED")).groupBy("charge_id")
+              .agg(F.count_if(~refund).alias("payments"), F.count_if(refund).alias("refund_count"),
+                   F.sum(F.when(refund, F.col("amount"))).alias("refund_amount")))
+    balances = published.select(F.col("id").alias("charge_id"), "paid_amount", "remaining_amount", "status")
+    zero = F.lit(0)
+    return (charges.select("charge_id", "client_id", "charge_type", "total_amount")
+            .join(balances, "charge_id", "left").join(counts, "charge_id", "left")
+            .select("charge_id", "client_id", "charge_type", "total_amount", "paid_amount", "remaining_amount", "status",
+                    F.coalesce("payments", zero).cast("long").alias("payments"),
+                    F.coalesce("refund_count", zero).cast("long").alias("refund_count"),
+                    F.coalesce("refund_amount", zero).cast("decimal(19,2)").alias("refund_amount")))

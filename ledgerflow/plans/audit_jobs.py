@@ -9,6 +9,7 @@ from ledgerflow.plans.gateway import Gateway
 from ledgerflow.plans.projection_jobs import EventLog
 from ledgerflow.session import cut_lineage
 from ledgerflow.sinks.tables import write_and_read
+from ledgerflow.sources.metrics import read_metric_exports
 from ledgerflow.sources.tables import read_table
 
 
@@ -86,6 +87,13 @@ def stage_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency.stage_latency_profile(latency.latency_points(_points(spark, tables_dir)))
 
 
+def profile_export_files(spark: SparkSession, exports_path: str) -> DataFrame:
+    """Latency per ramp stage of the load tool's export files; malformed and empty lines are skipped."""
+    # Every branch of the profile reads the points, so the files are parsed once.
+    points = cut_lineage(latency.latency_base(read_metric_exports(spark, exports_path)))
+    return latency.stage_latency_profile(latency.with_elapsed(points))
+
+
 def stage_latency_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency.stage_latency_profile_approx(latency.latency_points(_points(spark, tables_dir)))
 

@@ -30,3 +30,10 @@ def reconcile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconciliation_by_bank_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, ledger = _inputs(spark, tables_dir)
     return reconcile.reconciliation_by_bank_date(raw, reconcile.reconcile_statements(raw, ledger))
+
+
+def settlement_day_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the bank and the ledger disagree on, per settlement day; publishes the failed files."""
+    raw, ledger = _inputs(spark, tables_dir)
+    write_and_read(spark, reconcile.failed_files(reconcile.statement_lines(raw)), "failed_statements")
+    return write_and_read(spark, reconcile.day_discrepancies(raw, ledger), "settlement_day_discrepancies")

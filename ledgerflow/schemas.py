@@ -35,6 +35,8 @@ METRIC_DATA = _struct(("time", TS), ("value", DBL), ("tags", T.MapType(S, S)))
 METRIC_POINTS = _struct(("export_file", S), ("type", S), ("metric", S), ("data", METRIC_DATA))
 # One JSON line of a load-test export, as written by the load tool.
 METRIC_LINE = _struct(("type", S), ("metric", S), ("data", METRIC_DATA))
+# The same with the name of the folder that holds an export.
+METRIC_EXPORT = _struct(*[(f.name, f.dataType) for f in METRIC_LINE], ("export_file", S))
 RESPONSES = _struct(("bank_reference", S), ("sent_at", TS), ("http_status", I), ("body", S))
 PROJECTION_LOG = _struct(("event_id", S), ("projected_at", TS))
 LEGACY_CHARGES = _struct(("id", S), ("id_consumer", S), ("charge_type", S), ("amount", MONEY),

@@ -19,8 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from ledgerflow import schemas
 from ledgerflow.functions.money import MONEY, WIDE_MONEY
-from ledgerflow.operators import ingest, inquiry, settlement
+from ledgerflow.operators import ingest, inquiry, registry, settlement
+from ledgerflow.session import cut_lineage
 from ledgerflow.sinks.tables import write_and_read
 from ledgerflow.streaming.state import BatchState, read_output
 
@@ -67,10 +69,9 @@ class SettlementStream:
         self.state = BatchState(spark, f"{self.root}/state")
         # The registry is fixed for the stream's life: materialise it once.
         self.charges = write_and_read(spark, charges, "charges", f"{self.root}/static/charges")
-        from ledgerflow.operators.registry import account_versions, applied_cancellations
-        self.versions = write_and_read(spark, account_versions(self.charges), "versions",
+        self.versions = write_and_read(spark, registry.account_versions(self.charges), "versions",
                                        f"{self.root}/static/versions")
-        self.applied = write_and_read(spark, applied_cancellations(cancellation_effects), "applied",
+        self.applied = write_and_read(spark, registry.applied_cancellations(cancellation_effects), "applied",
                                       f"{self.root}/static/applied_cancels")
 
     @property
@@ -98,12 +99,16 @@ class SettlementStream:
         seen = self.decisions(batch_id).select("seq").unionByName(self.answers(batch_id).select("seq"))
         return rows.filter(F.col("seq") > hwm).unionByName(late.join(seen, "seq", "left_anti"))
 
+    def learn(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in what a batch says about charges; here they are all known before the stream starts."""
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.is_committed(batch_id):
             return
         prev_id, hwm = self.state.last_committed(before=batch_id)
         batch = batch.persist()
         try:
+            self.learn(batch, batch_id)
             commands = self._drop_copies(batch, hwm, batch_id).persist()
             callbacks_raw = commands.filter(F.col("kind") == "callback")
             inquiries_raw = commands.filter(F.col("kind") == "inquiry")
@@ -154,6 +159,44 @@ class SettlementStream:
             batch.unpersist()
 
 
+# Every command of a live gateway in one row layout: kind is 'callback', 'charge' or 'cancellation'.
+LIVE_COMMAND_SCHEMA = T.StructType(
+    COMMAND_SCHEMA.fields + [f for f in schemas.CHARGE_REQUESTS if f.name not in ("seq", "received_at")]
+    + [schemas.CANCELLATIONS["reason"]])
+
+
+class LiveSettlementStream(SettlementStream):
+    """Settlement that takes in charges, accounts and cancellations while it runs.
+
+    Every batch keeps its charge requests and cancellations under its id. The registry is derived from all
+    that were kept so far, so a retried batch or a restart sees what the first attempt saw. Commands arrive
+    in seq order, and a decision looks only at lower seqs: later commands never change it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.state = BatchState(spark, f"{self.root}/state")
+
+    def _kept(self, batch: DataFrame, kind: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        self.state.write(batch.where(F.col("kind") == kind).select(*schema.names), kind, batch_id)
+        return self.state.read_all(kind, schema, before=batch_id + 1)
+
+    def learn(self, batch: DataFrame, batch_id: int) -> None:
+        requests = self._kept(batch, "charge", schemas.CHARGE_REQUESTS, batch_id)
+        cancellations = self._kept(batch, "cancellation", schemas.CANCELLATIONS, batch_id)
+        self.charges = cut_lineage(ingest.registered_charges(ingest.ingest_charge_requests(requests)))
+        self.versions = cut_lineage(registry.account_versions(self.charges))
+        self.applied = cut_lineage(registry.applied_cancellations(registry.cancellation_effects(cancellations, self.charges)))
+
+
+def live_commands(charge_requests: DataFrame, cancellations: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """The three command tables as rows of one log."""
+    log = callbacks_as_commands(callbacks)
+    for table, kind in ((charge_requests, "charge"), (cancellations, "cancellation")):
+        log = log.unionByName(table.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return log.select(*LIVE_COMMAND_SCHEMA.names)
+
+
 def callbacks_as_commands(raw_callbacks: DataFrame) -> DataFrame:
     return raw_callbacks.select("seq", "received_at", F.lit("callback").alias("kind"), "body")
 

@@ -10,6 +10,10 @@ import pytest
 from ledgerflow.session import build_session
 
 
+# Shared secret of the generated signed messages; made up with them.
+os.environ.setdefault("SIGNED_MESSAGE_SECRET", "sandbox-7c1e-shared-key")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="ledgerflow-tests", conf={
