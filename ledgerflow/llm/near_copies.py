@@ -12,6 +12,9 @@ How a table of texts becomes groups:
    which in a group of edited copies is the text that was copied.
 4. Every candidate link is confirmed on the full shingle sets, and confirmed links are joined to groups.
    Members that a bucket's centre did not confirm try the next centre, among themselves.
+5. A text just too far from a centre can still be a copy of another copy. Then both differ from the centre
+   in some same shingle, since texts that share no difference are further apart than each is from the
+   centre. So texts left outside their centre's group are compared with those that share a difference.
 """
 
 from __future__ import annotations
@@ -49,8 +52,11 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = (profiles.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")))
     members = _shared_buckets(classes.where("class_id is not null"))
-    links = _confirmed_links(members, texts, shingle_words, percent, rounds)
-    groups = connected_components(links)
+    sets = _shingle_sets(members, texts, shingle_words)
+    stars = _compared_stars(members, sets, percent, rounds)
+    links = stars.where("linked").select("a", "b")
+    groups = saved(connected_components(links), "star-groups")
+    groups = connected_components(links.unionByName(_links_past_centres(stars, groups, sets, percent)))
     by_digest = classes.select("digest", "class_id").join(
         groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "digest", F.coalesce("component", "class_id").alias("component"))
@@ -123,12 +129,21 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
     return members.drop("size").join(company, "class_id")
 
 
-def _confirmed_links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, rounds: int) -> DataFrame:
-    """Links ``(a, b)`` between classes whose full shingle sets are similar enough."""
-    members = saved(members, "bucket-members")
+def _shingle_sets(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The full shingle set of every class that shares a bucket."""
     wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
-    sets = saved(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_writer(shingle_words), "doc_id long, shingles binary")
+    return saved(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_writer(shingle_words), "doc_id long, shingles binary")
                  .dropDuplicates(["doc_id"]), "shingle-sets")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"))
+
+
+def _compared_stars(members: DataFrame, sets: DataFrame, percent: int, rounds: int) -> DataFrame:
+    """Centres ``a`` and members ``b`` that are ``linked``, or not but near enough to share a neighbour."""
+    members = saved(members, "bucket-members")
     found = None
     for _ in range(rounds):
         centre = members.groupBy("bucket").agg(
@@ -136,16 +151,42 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, shingle_words: int, p
             "bucket", (-F.col("top.order")).alias("a"))
         starred = saved(members.join(centre, "bucket").where("class_id <> a"), "stars")
         pairs = starred.select("a", F.col("class_id").alias("b")).distinct()
-        links = saved(
-            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .mapInArrow(_confirmer(percent), "a long, b long"), "links")
-        found = links if found is None else found.unionByName(links)
-        members = starred.withColumnRenamed("class_id", "b").join(links, ["a", "b"], "left_anti").select(
+        compared = saved(_with_sets(pairs, sets).mapInArrow(_comparer(percent), "a long, b long, linked boolean"), "compared")
+        found = compared if found is None else found.unionByName(compared)
+        members = starred.withColumnRenamed("class_id", "b").join(compared.where("linked"), ["a", "b"], "left_anti").select(
             "bucket", F.col("b").alias("class_id"), "company")
     return found
 
 
+def _links_past_centres(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of texts outside their centre's group with texts that differ from the centre in a same shingle."""
+    def group(node: str, name: str) -> DataFrame:
+        return groups.select(F.col("node").alias(node), F.col("component").alias(name))
+
+    placed = stars.join(group("a", "_centre"), "a", "left").join(group("b", "_group"), "b", "left").select(
+        "a", "b", "linked", F.coalesce("_group", "b").alias("group"), F.coalesce("_centre", "a").alias("centre"))
+    outside = saved(placed.where("group <> centre").drop("centre", "linked").distinct(), "outside-stars")
+    inside = placed.where("linked").join(outside.select("a").distinct(), "a", "left_semi").select("a", "b", "group")
+    around = outside.withColumn("outside", F.lit(True)).unionByName(inside.distinct().withColumn("outside", F.lit(False)))
+    differences = saved(_with_sets(around, sets).mapInArrow(
+        _differences, "a long, b long, group long, outside boolean, shingles array<long>"), "differences")
+    entries = differences.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    strays = entries.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"))
+    pairs = (strays.join(entries, ["a", "shingle"]).where("group <> _own and (not outside or stray < b)")
+             .select(F.col("stray").alias("a"), "b").distinct())
+    return saved(_with_sets(pairs, sets).mapInArrow(_comparer(percent), "a long, b long, linked boolean")
+                 .where("linked").select("a", "b"), "links-past-centres")
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of two sets has."""
+    for batch in batches:
+        found = [np.setxor1d(np.frombuffer(x.as_py(), np.int64), np.frombuffer(y.as_py(), np.int64), assume_unique=True)
+                 for x, y in zip(batch.column("left"), batch.column("right"))]
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("a", "b", "group", "outside")), pa.array(found, pa.list_(pa.int64()))],
+                                         names=["a", "b", "group", "outside", "shingles"])
+
+
 def _set_writer(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,16 +195,19 @@ def _set_writer(shingle_words: int):
     return run
 
 
-def _confirmer(percent: int):
-    def similar(left: bytes, right: bytes) -> bool:
+def _comparer(percent: int):
+    """Keeps linked pairs, and pairs no further apart than two links in a row can reach."""
+    def similarity(left: bytes, right: bytes) -> tuple[int, int]:
         a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-            return False
+        if 100 * min(len(a), len(b)) < (2 * percent - 100) * max(len(a), len(b)):
+            return -1, 1
         common = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * common >= percent * (len(a) + len(b) - common)
+        return 100 * common, len(a) + len(b) - common
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [similar(x.as_py(), y.as_py()) for x, y in zip(batch.column("left"), batch.column("right"))]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = [similarity(x.as_py(), y.as_py()) for x, y in zip(batch.column("left"), batch.column("right"))]
+            linked = pa.array([common >= percent * union for common, union in found], pa.bool_())
+            near = pa.array([common >= (2 * percent - 100) * union for common, union in found], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), linked], names=["a", "b", "linked"]).filter(near)
     return run

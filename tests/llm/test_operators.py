@@ -140,3 +140,20 @@ def test_empty_tables_give_empty_results(spark):
     assert near_copies.near_copy_groups(docs).isEmpty() and repeated_spans.without_repeated_spans(docs).isEmpty()
     assert ranked_search.top_documents(docs, docs).isEmpty() and licences.licence_notices(docs).isEmpty()
     assert chats.maximal_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
+
+
+def test_copies_of_copies_are_found_past_the_centre(spark):
+    """A text too far from the centre of its bucket, but close to another text of that bucket."""
+    original = [f"w{i}" for i in range(200)]
+
+    def edited(*places: int) -> str:
+        return " ".join("new" + word if i in places else word for i, word in enumerate(original))
+
+    texts = spark.createDataFrame([(1, edited()), (2, edited(20, 50, 80)), (3, edited(20, 50, 80, 110, 140, 170)), (4, edited(5, 35, 65, 95, 125, 155))],
+                                  "doc_id long, text string")
+    members = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "class_id long")
+    sets = near_copies._shingle_sets(members, texts, 3)
+    stars = spark.createDataFrame([(1, 2, True), (1, 3, False), (1, 4, False)], "a long, b long, linked boolean")
+    groups = spark.createDataFrame([(2, 1)], "node long, component long")
+    found = near_copies._links_past_centres(stars, groups, sets, percent=85).collect()
+    assert [sorted(link) for link in found] == [[2, 3]]
