@@ -170,14 +170,29 @@ def _links_past_centres(stars: DataFrame, groups: DataFrame, sets: DataFrame, pe
     around = outside.withColumn("outside", F.lit(True)).unionByName(inside.distinct().withColumn("outside", F.lit(False)))
     differences = saved(_with_sets(around, sets).mapInArrow(
         _differences, "a long, b long, group long, outside boolean, shingles array<long>"), "differences")
-    entries = differences.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    strays = entries.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"))
-    pairs = (strays.join(entries, ["a", "shingle"]).where("group <> _own and (not outside or stray < b)")
-             .select(F.col("stray").alias("a"), "b").distinct())
+    pairs = _sharing_differences(differences, percent).distinct()
     return saved(_with_sets(pairs, sets).mapInArrow(_comparer(percent), "a long, b long, linked boolean")
                  .where("linked").select("a", "b"), "links-past-centres")
 
 
+def _sharing_differences(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a text outside its centre's group with texts that can be near enough.
+
+    To be linked, a text has to share at least ``percent / (100 + percent)`` of its differences with the one
+    outside. So it is enough to look at its rarest ones, one more than may be missing, and common
+    differences, which very many texts share, hardly ever count.
+    """
+    entries = differences.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    common = entries.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
+    rarest = entries.join(common, ["a", "shingle"]).groupBy("a", "b", "group", "outside").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("_all"))
+    enough = F.expr(f"size(_all) - size(_all) * {percent} div {100 + percent} + 1")
+    rare = rarest.withColumn("shingle", F.explode(F.slice("_all", 1, enough.cast("int")))).select("a", "b", "group", "outside", "shingle.shingle")
+    strays = entries.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"))
+    return (strays.join(rare, ["a", "shingle"]).where("group <> _own and (not outside or stray < b)")
+            .select(F.col("stray").alias("a"), "b"))
+
+
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles that only one of two sets has."""
     for batch in batches:
