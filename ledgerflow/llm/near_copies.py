@@ -187,9 +187,11 @@ def _sharing_differences(differences: DataFrame, percent: int) -> DataFrame:
     rarest = entries.join(common, ["a", "shingle"]).groupBy("a", "b", "group", "outside").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("_all"))
     enough = F.expr(f"size(_all) - size(_all) * {percent} div {100 + percent} + 1")
-    rare = rarest.withColumn("shingle", F.explode(F.slice("_all", 1, enough.cast("int")))).select("a", "b", "group", "outside", "shingle.shingle")
-    strays = entries.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"))
-    return (strays.join(rare, ["a", "shingle"]).where("group <> _own and (not outside or stray < b)")
+    ranked = rarest.select("a", "b", "group", "outside", enough.alias("enough"), F.posexplode("_all").alias("place", "_one")).select(
+        "a", "b", "group", "outside", "_one.shingle", (F.col("place") < F.col("enough")).alias("rare"))
+    strays = ranked.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"), F.col("rare").alias("_rare"))
+    # Of two texts outside, each has to share that many of its differences.
+    return (strays.join(ranked.where("rare"), ["a", "shingle"]).where("group <> _own and (not outside or (_rare and stray < b))")
             .select(F.col("stray").alias("a"), "b"))
 
 
