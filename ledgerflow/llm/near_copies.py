@@ -169,7 +169,7 @@ def _links_past_centres(stars: DataFrame, groups: DataFrame, sets: DataFrame, pe
     inside = placed.where("linked").join(outside.select("a").distinct(), "a", "left_semi").select("a", "b", "group")
     around = outside.withColumn("outside", F.lit(True)).unionByName(inside.distinct().withColumn("outside", F.lit(False)))
     differences = saved(_with_sets(around, sets).mapInArrow(
-        _differences, "a long, b long, group long, outside boolean, shingles array<long>"), "differences")
+        _differences, "a long, b long, group long, outside boolean, total long, shingles array<long>"), "differences")
     pairs = _sharing_differences(differences, percent).distinct()
     return saved(_with_sets(pairs, sets).mapInArrow(_comparer(percent), "a long, b long, linked boolean")
                  .where("linked").select("a", "b"), "links-past-centres")
@@ -184,24 +184,28 @@ def _sharing_differences(differences: DataFrame, percent: int) -> DataFrame:
     """
     entries = differences.withColumn("shingle", F.explode("shingles")).drop("shingles")
     common = entries.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
-    rarest = entries.join(common, ["a", "shingle"]).groupBy("a", "b", "group", "outside").agg(
+    rarest = entries.join(common, ["a", "shingle"]).groupBy("a", "b", "group", "outside", "total").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("_all"))
     enough = F.expr(f"size(_all) - size(_all) * {percent} div {100 + percent} + 1")
-    ranked = rarest.select("a", "b", "group", "outside", enough.alias("enough"), F.posexplode("_all").alias("place", "_one")).select(
-        "a", "b", "group", "outside", "_one.shingle", (F.col("place") < F.col("enough")).alias("rare"))
-    strays = ranked.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"), F.col("rare").alias("_rare"))
+    ranked = rarest.select("a", "b", "group", "outside", "total", F.size("_all").alias("apart"), enough.alias("enough"), F.posexplode("_all").alias("place", "_one")).select(
+        "a", "b", "group", "outside", "total", "apart", "_one.shingle", (F.col("place") < F.col("enough")).alias("rare"))
+    strays = ranked.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"), F.col("rare").alias("_rare"),
+                                            F.col("total").alias("_total"), F.col("apart").alias("_apart"))
+    # Two texts differ at least by as much as their distances from the centre do.
+    reachable = F.expr(f"{100 + percent} * abs(apart - _apart) <= {100 - percent} * (total + _total)")
     # Of two texts outside, each has to share that many of its differences.
-    return (strays.join(ranked.where("rare"), ["a", "shingle"]).where("group <> _own and (not outside or (_rare and stray < b))")
+    return (strays.join(ranked.where("rare"), ["a", "shingle"]).where("group <> _own and (not outside or (_rare and stray < b))").where(reachable)
             .select(F.col("stray").alias("a"), "b"))
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles that only one of two sets has."""
+    """The shingles that only one of two sets has, and the size of the second set."""
     for batch in batches:
         found = [np.setxor1d(np.frombuffer(x.as_py(), np.int64), np.frombuffer(y.as_py(), np.int64), assume_unique=True)
                  for x, y in zip(batch.column("left"), batch.column("right"))]
-        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("a", "b", "group", "outside")), pa.array(found, pa.list_(pa.int64()))],
-                                         names=["a", "b", "group", "outside", "shingles"])
+        totals = pa.array([len(y.as_py()) // 8 for y in batch.column("right")], pa.int64())
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("a", "b", "group", "outside")), totals, pa.array(found, pa.list_(pa.int64()))],
+                                         names=["a", "b", "group", "outside", "total", "shingles"])
 
 
 def _set_writer(shingle_words: int):
