@@ -15,6 +15,8 @@ How a table of texts becomes groups:
 5. A text just too far from a centre can still be a copy of another copy. Then both differ from the centre
    in some same shingle, since texts that share no difference are further apart than each is from the
    centre. So texts left outside their centre's group are compared with those that share a difference.
+6. Texts that no centre of a shared bucket confirmed are joined on their rarest shingles, which any two
+   linked sets have in common. So the number of centres decides the cost, and never the groups.
 """
 
 from __future__ import annotations
@@ -53,10 +55,11 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")))
     members = _shared_buckets(classes.where("class_id is not null"))
     sets = _shingle_sets(members, texts, shingle_words)
-    stars = _compared_stars(members, sets, percent, rounds)
+    stars, waiting = _compared_stars(members, sets, percent, rounds)
     links = stars.where("linked").select("a", "b")
     groups = saved(connected_components(links), "star-groups")
-    groups = connected_components(links.unionByName(_links_past_centres(stars, groups, sets, percent)))
+    groups = connected_components(links.unionByName(_links_past_centres(stars, groups, sets, percent))
+                                  .unionByName(_links_without_centre(waiting, groups, sets, percent)))
     by_digest = classes.select("digest", "class_id").join(
         groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "digest", F.coalesce("component", "class_id").alias("component"))
@@ -141,8 +144,11 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"))
 
 
-def _compared_stars(members: DataFrame, sets: DataFrame, percent: int, rounds: int) -> DataFrame:
-    """Centres ``a`` and members ``b`` that are ``linked``, or not but near enough to share a neighbour."""
+def _compared_stars(members: DataFrame, sets: DataFrame, percent: int, rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Centres ``a`` and members ``b`` that are ``linked``, or not but near enough to share a neighbour.
+
+    The second table has the members that none of their bucket's centres confirmed.
+    """
     members = saved(members, "bucket-members")
     found = None
     for _ in range(rounds):
@@ -155,7 +161,7 @@ def _compared_stars(members: DataFrame, sets: DataFrame, percent: int, rounds: i
         found = compared if found is None else found.unionByName(compared)
         members = starred.withColumnRenamed("class_id", "b").join(compared.where("linked"), ["a", "b"], "left_anti").select(
             "bucket", F.col("b").alias("class_id"), "company")
-    return found
+    return found, saved(members.select("bucket", "class_id"), "waiting-members")
 
 
 def _links_past_centres(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,6 +204,39 @@ def _sharing_differences(differences: DataFrame, percent: int) -> DataFrame:
             .select(F.col("stray").alias("a"), "b"))
 
 
+def _links_without_centre(waiting: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts that no centre of a shared bucket confirmed.
+
+    Linked sets have at least ``percent`` percent of either one in common. So if all sets are sorted in one
+    order, rarest shingles first, two linked ones meet among the first of both, one more than may be missing.
+    Where they first meet, enough shingles have to follow in both.
+    """
+    placed = waiting.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "bucket", "class_id", F.coalesce("component", "class_id").alias("group"))
+    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    apart = placed.join(mixed, "bucket", "left_semi").select("class_id", "group").distinct()
+    entries = saved(apart.join(sets.withColumnRenamed("doc_id", "class_id"), "class_id").mapInArrow(
+        _unpacked, "class_id long, group long, shingles array<long>"), "waiting-sets").withColumn("shingle", F.explode("shingles")).drop("shingles")
+    common = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    sorted_sets = entries.join(common, "shingle", "left").groupBy("class_id", "group").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "shingle"))).alias("_all"))
+    first = F.expr(f"slice(_all, 1, cast(size(_all) * {100 - percent} div 100 + 1 as int))")
+    rarest = saved(sorted_sets.select("class_id", "group", F.size("_all").alias("total"), F.posexplode(first).alias("place", "_one")).where("_one.holders > 1").select(
+        "class_id", "group", F.col("_one.shingle").alias("shingle"), "total", (F.col("total") - F.col("place")).alias("rest")), "rarest-shingles")
+    others = rarest.select("shingle", F.col("class_id").alias("b"), F.col("group").alias("_group"), F.col("total").alias("_total"), F.col("rest").alias("_rest"))
+    enough = F.expr(f"{100 + percent} * least(rest, _rest) >= {percent} * (total + _total)")
+    pairs = rarest.join(others, "shingle").where("class_id < b and group <> _group").where(enough).select(F.col("class_id").alias("a"), "b").distinct()
+    return saved(_with_sets(pairs, sets).mapInArrow(_comparer(percent), "a long, b long, linked boolean")
+                 .where("linked").select("a", "b"), "links-without-centre")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.frombuffer(x.as_py(), np.int64) for x in batch.column("shingles")]
+        yield pa.RecordBatch.from_arrays([batch.column("class_id"), batch.column("group"), pa.array(found, pa.list_(pa.int64()))],
+                                         names=["class_id", "group", "shingles"])
+
+
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles that only one of two sets has, and the size of the second set."""
     for batch in batches:

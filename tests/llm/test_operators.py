@@ -157,3 +157,14 @@ def test_copies_of_copies_are_found_past_the_centre(spark):
     groups = spark.createDataFrame([(2, 1)], "node long, component long")
     found = near_copies._links_past_centres(stars, groups, sets, percent=85).collect()
     assert [sorted(link) for link in found] == [[2, 3]]
+
+
+def test_links_in_a_crowded_bucket_do_not_depend_on_its_centres(spark, monkeypatch):
+    """Excerpts of one text in one bucket: each of the first six is too far from all others, the last two are near copies."""
+    rng = random.Random(7)
+    texts = [(i, " ".join(f"p{p}w{k}" for p in range(40) if rng.random() < 0.65 for k in range(12))) for i in range(1, 8)]
+    texts.append((8, texts[-1][1] + " edited"))
+    members = spark.createDataFrame([(1, i, 10 - i) for i, _ in texts], "bucket long, class_id long, company long")
+    monkeypatch.setattr(near_copies, "_shared_buckets", lambda classes: members)
+    found = near_copies.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 7) for i, _ in texts}
