@@ -182,26 +182,24 @@ def _links_past_centres(stars: DataFrame, groups: DataFrame, sets: DataFrame, pe
 
 
 def _sharing_differences(differences: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a text outside its centre's group with texts that can be near enough.
+    """Pairs of a text outside its centre's group with texts linked to the centre that can be near enough.
 
-    To be linked, a text has to share at least ``percent / (100 + percent)`` of its differences with the one
-    outside. So it is enough to look at its rarest ones, one more than may be missing, and common
-    differences, which very many texts share, hardly ever count.
+    To be linked with a text outside, a text has to share at least ``percent / (100 + percent)`` of its own
+    differences. So it is enough to look at those that the fewest texts outside have, one more than may be missing.
+    Two texts outside are not paired here, since both stay in their bucket for its next centre.
     """
-    entries = differences.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    common = entries.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
-    rarest = entries.join(common, ["a", "shingle"]).groupBy("a", "b", "group", "outside", "total").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("_all"))
-    enough = F.expr(f"size(_all) - size(_all) * {percent} div {100 + percent} + 1")
-    ranked = rarest.select("a", "b", "group", "outside", "total", F.size("_all").alias("apart"), enough.alias("enough"), F.posexplode("_all").alias("place", "_one")).select(
-        "a", "b", "group", "outside", "total", "apart", "_one.shingle", (F.col("place") < F.col("enough")).alias("rare"))
-    strays = ranked.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"), F.col("rare").alias("_rare"),
-                                            F.col("total").alias("_total"), F.col("apart").alias("_apart"))
+    entries = differences.withColumn("apart", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    strays = entries.where("outside").select("a", "shingle", F.col("b").alias("stray"), F.col("group").alias("_own"),
+                                             F.col("total").alias("_total"), F.col("apart").alias("_apart"))
+    common = strays.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
+    known = entries.where("not outside").join(common, ["a", "shingle"], "left").groupBy("a", "b", "group", "total", "apart").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(0)).alias("holders"), "shingle"))).alias("_all"))
+    rarest = F.expr(f"slice(_all, 1, cast(apart - apart * {percent} div {100 + percent} + 1 as int))")
+    ranked = known.select("a", "b", "group", "total", "apart", F.explode(rarest).alias("_one")).where("_one.holders > 0").select(
+        "a", "b", "group", "total", "apart", "_one.shingle")
     # Two texts differ at least by as much as their distances from the centre do.
     reachable = F.expr(f"{100 + percent} * abs(apart - _apart) <= {100 - percent} * (total + _total)")
-    # Of two texts outside, each has to share that many of its differences.
-    return (strays.join(ranked.where("rare"), ["a", "shingle"]).where("group <> _own and (not outside or (_rare and stray < b))").where(reachable)
-            .select(F.col("stray").alias("a"), "b"))
+    return strays.join(ranked, ["a", "shingle"]).where("group <> _own").where(reachable).select(F.col("stray").alias("a"), "b")
 
 
 def _links_without_centre(waiting: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -168,3 +168,13 @@ def test_links_in_a_crowded_bucket_do_not_depend_on_its_centres(spark, monkeypat
     monkeypatch.setattr(near_copies, "_shared_buckets", lambda classes: members)
     found = near_copies.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: min(i, 7) for i, _ in texts}
+
+
+def test_copies_of_copies_are_found_in_a_crowded_bucket(spark, monkeypatch):
+    """Text 4 is close to text 3 only, which is in the centre's group through text 2 and not by itself."""
+    edits = {1: range(0), 2: range(0, 5), 3: range(0, 8), 4: range(2, 10)}
+    texts = [(i, " ".join(f"new{k}" if k % 20 == 10 and k // 20 in places else f"w{k}" for k in range(200))) for i, places in edits.items()]
+    members = spark.createDataFrame([(1, 1, 9), (1, 2, 1), (1, 3, 1), (1, 4, 1), (2, 2, 1), (2, 3, 1)], "bucket long, class_id long, company long")
+    monkeypatch.setattr(near_copies, "_shared_buckets", lambda classes: members)
+    found = near_copies.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85, rounds=1).collect()
+    assert {r.component_id for r in found} == {1}
