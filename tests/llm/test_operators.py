@@ -178,3 +178,16 @@ def test_copies_of_copies_are_found_in_a_crowded_bucket(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "_shared_buckets", lambda classes: members)
     found = near_copies.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85, rounds=1).collect()
     assert {r.component_id for r in found} == {1}
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<p class="notice">Text<p>Article', "Article"),
+    ('<div><p class="notice">Text</div>Article', "Article"),
+    ('<ul><li class="ad">buy<ul><li>this</ul><li>Article</ul>more', "Article more"),
+    ('<div class="content no-sidebar"><p>Article</div>', "Article"),
+    ('<main class="sidebar-left"><p>Article</main>', "Article"),
+    ('<div class="menu-open"><article>Article</article></div><div class="comments"><article>reply</article></div>', "Article"),
+    ('<div class="ad"><div>buy</div>now</div>Article', "Article"),
+])
+def test_boilerplate_ends_before_the_article(page, text):
+    assert " ".join(article_text.page_blocks(page)[1]) == text
