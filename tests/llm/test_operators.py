@@ -191,3 +191,10 @@ def test_copies_of_copies_are_found_in_a_crowded_bucket(spark, monkeypatch):
 ])
 def test_boilerplate_ends_before_the_article(page, text):
     assert " ".join(article_text.page_blocks(page)[1]) == text
+
+
+def test_repeated_rows_take_no_place_among_the_best_documents(spark):
+    rows = [(1, "red fox")] * 10 + [(i, f"red fox and {i} more") for i in range(2, 6)]
+    found, once = (ranked_search.top_documents(spark.createDataFrame(table, "doc_id long, text string"), spark.createDataFrame([(1, "red fox")], "doc_id long, text string"), k=3)
+                   .orderBy("rank").collect() for table in (rows, sorted(set(rows))))
+    assert [r.doc_id for r in found] == [1, 2, 3] and found == once
