@@ -41,9 +41,28 @@ TEMPLATES = [
     ("CC0-1.0", "This work has been dedicated to the public domain."),
     ("LicenseRef-reserved", "All rights reserved."),
 ]
+TEMPLATES += [
+    (f"{licence}-{version}.0", f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} "
+                               f"as published by the Free Software Foundation{comma} either version {version} of the License, or (at your option) any later version.")
+    for licence, version, work, name, mark, comma in [
+        ("GPL", 2, "program", "General Public License", ";", ";"), ("AGPL", 3, "program", "Affero General Public License", ":", ","),
+        ("LGPL", 3, "program", "Lesser General Public License", ":", ","), ("LGPL", 3, "library", "Lesser General Public License", ":", ",")]]
+TEMPLATES.append(("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                              "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."))
+TEMPLATES += [
+    (f"CC-BY-{short}-4.0", f"This work is licensed under a Creative Commons Attribution-{name} 4.0 International License.")
+    for short, name in [("SA", "ShareAlike"), ("NC", "NonCommercial"), ("ND", "NoDerivatives"), ("NC-SA", "NonCommercial-ShareAlike"),
+                        ("NC-ND", "NonCommercial-NoDerivatives")]]
+TEMPLATES += [("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."), ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+              ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0.")]
 
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 _BREAK = re.compile(r"(?<=[.!?:])\s+|\n")
+#: Words that tell licences of one family apart, one group for each meaning.
+_TERMS = re.compile(r"\b(?:(lesser)|(affero)|(non[\s-]?commercial|(?<=by[\s-])nc)|(share[\s-]?alike|(?<=(?:by|nc)[\s-])sa)|(no[\s-]?deriv\w*|(?<=(?:by|nc)[\s-])nd))\b")
+_VERSION = re.compile(r"(?:\b(?:version|licen[sc]e|attribution|by|nc|sa|nd)|gpl|commercial|alike|derivatives|derivs|\bv)[\s,-]*v?([0-9]+(?:\.[0-9]+)*)")
+#: Signs that begin a line of a source comment.
+_COMMENT = re.compile(r"^\s*(?:#+|//+|/?\*+/?|;+|--+|%+|>+)(?=\s|$)", re.M)
 
 
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.8,
@@ -76,6 +95,13 @@ def word_pairs(text: str) -> set[tuple[str, str]]:
     return set(zip(words, words[1:])) or {(word, "") for word in words}
 
 
+def terms(text: str) -> tuple[frozenset[int], frozenset[str]]:
+    """The distinguishing words and the versions that a notice names."""
+    text = text.lower()
+    return (frozenset(found.lastindex for found in _TERMS.finditer(text)),
+            frozenset(re.sub(r"(?:\.0)+$", "", version) for version in _VERSION.findall(text)))
+
+
 class TemplateMatcher:
     """Templates sorted by size."""
 
@@ -84,6 +110,7 @@ class TemplateMatcher:
                        key=lambda entry: entry[:2])
         self.sizes = [size for size, *_ in sized]
         self.entries = [entry[1:] for entry in sized]
+        self.terms = [terms(text) for _, text in templates]
         self.threshold = threshold
         self.factor = (2 - threshold) / threshold
         self.known = {pair for *_, pairs in sized for pair in pairs}
@@ -94,8 +121,14 @@ class TemplateMatcher:
             return None
         low, high = bisect_left(self.sizes, len(pairs) / self.factor), bisect_right(self.sizes, len(pairs) * self.factor)
         scores = [(2 * len(pairs & other) / (len(pairs) + len(other)), -place, licence) for place, licence, other in self.entries[low:high]]
-        score, _, licence = max(scores, default=(0.0, 0, ""))
-        return (licence, score) if score >= self.threshold else None
+        scores = [entry for entry in scores if entry[0] >= self.threshold]
+        if not scores:
+            return None
+        words, versions = terms(passage)
+        # A notice without a version can be of any; one with a version has to name the template's.
+        agreeing = [entry for entry in scores if self.terms[-entry[1]][0] == words and (not versions or versions == self.terms[-entry[1]][1])]
+        score, _, licence = max(agreeing, default=(0.0, 0, ""))
+        return (licence, score) if agreeing else None
 
     def notices(self, text: str) -> list[tuple[str, float, str]]:
         found: dict[str, tuple[str, float]] = {}

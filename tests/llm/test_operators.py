@@ -198,3 +198,18 @@ def test_repeated_rows_take_no_place_among_the_best_documents(spark):
     found, once = (ranked_search.top_documents(spark.createDataFrame(table, "doc_id long, text string"), spark.createDataFrame([(1, "red fox")], "doc_id long, text string"), k=3)
                    .orderBy("rank").collect() for table in (rows, sorted(set(rows))))
     assert [r.doc_id for r in found] == [1, 2, 3] and found == once
+
+
+@pytest.mark.parametrize("notice, licence", [
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+     "Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+     "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 International License.", None),
+])
+def test_licences_of_one_family_are_told_apart(notice, licence):
+    found = licences.TemplateMatcher(licences.TEMPLATES, 0.8).notices(notice)
+    assert [name for name, *_ in found] == [licence] * bool(licence)
