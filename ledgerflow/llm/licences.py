@@ -1,6 +1,7 @@
 """Licence notices in documents, by word-pair overlap with licence templates.
 
-Lines, sentences, paragraphs and the whole text of a document are candidates. The Dice coefficient of
+Lines, sentences, paragraphs and the whole text of a document are candidates, and so are neighbouring
+lines up to a template's length, since notices are often wrapped. The Dice coefficient of
 two sets of word pairs can only reach a threshold t if the sizes differ by no more than a factor
 (2 - t) / t, so a candidate is compared with the few templates of fitting size.
 """
@@ -62,7 +63,7 @@ _BREAK = re.compile(r"(?<=[.!?:])\s+|\n")
 _TERMS = re.compile(r"\b(?:(lesser)|(affero)|(non[\s-]?commercial|(?<=by[\s-])nc)|(share[\s-]?alike|(?<=(?:by|nc)[\s-])sa)|(no[\s-]?deriv\w*|(?<=(?:by|nc)[\s-])nd))\b")
 _VERSION = re.compile(r"(?:\b(?:version|licen[sc]e|attribution|by|nc|sa|nd)|gpl|commercial|alike|derivatives|derivs|\bv)[\s,-]*v?([0-9]+(?:\.[0-9]+)*)")
 #: Signs that begin a line of a source comment.
-_COMMENT = re.compile(r"^\s*(?:#+|//+|/?\*+/?|;+|--+|%+|>+)(?=\s|$)", re.M)
+_COMMENT = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|;+|--+|%+|>+)(?=\s|$)", re.M)
 
 
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.8,
@@ -135,13 +136,42 @@ class TemplateMatcher:
         words = _WORD.findall(text.lower())
         if self.known.isdisjoint(zip(words, [*words[1:], ""])) and self.known.isdisjoint((word, "") for word in words):
             return []
-        for passage in passages(text):
+        for passage in dict.fromkeys([*passages(text), *self.wrapped(text)]):
             match = self.best(passage)
             if match and match[1] > found.get(match[0], ("", 0.0))[1]:
                 found[match[0]] = (passage, match[1])
         return [(licence, score, passage) for licence, (passage, score) in found.items()]
 
 
+    def wrapped(self, text: str) -> Iterator[str]:
+        """Sentences and runs of lines of each paragraph, joined without line breaks and comment signs.
+
+        A run begins and ends with a line that shares a word pair with a template, since others only lower its score.
+        """
+        if "\n" not in text:
+            return
+        longest = self.sizes[-1] * self.factor + 1
+        for paragraph in re.split(r"\n\s*\n", _COMMENT.sub("", text)):
+            lines = [line.strip() for line in paragraph.strip().split("\n")]
+            if len(lines) < 2:
+                continue
+            yield from _BREAK.split(" ".join(lines))
+            words = [_WORD.findall(line.lower()) for line in lines]
+            begins = [not self.known.isdisjoint(zip(line, [*line[1:], *after[:1]])) for line, after in zip(words, [*words[1:], []])]
+            ends = [not self.known.isdisjoint(zip([*before[-1:], *line], [*before[-1:], *line][1:])) for line, before in zip(words, [[], *words])]
+            for start in range(len(lines)):
+                distinct: set[tuple[str, str]] = set()
+                last: list[str] = []
+                for end in range(start, len(lines) if begins[start] else start):
+                    joined = last + words[end]
+                    distinct.update(zip(joined, joined[1:]))
+                    last = joined[-1:]
+                    if len(distinct) > longest:
+                        break
+                    if end > start and ends[end] and len(distinct & self.known) * 2 >= self.threshold * len(distinct):
+                        yield " ".join(lines[start:end + 1])
+
+
 def passages(text: str) -> dict[str, None]:
     """The distinct lines, sentences and paragraphs of a text and the text itself."""
     parts = [text, *text.split("\n\n"), *text.split("\n"), *_BREAK.split(text)]

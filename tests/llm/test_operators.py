@@ -213,3 +213,11 @@ def test_repeated_rows_take_no_place_among_the_best_documents(spark):
 def test_licences_of_one_family_are_told_apart(notice, licence):
     found = licences.TemplateMatcher(licences.TEMPLATES, 0.8).notices(notice)
     assert [name for name, *_ in found] == [licence] * bool(licence)
+
+
+@pytest.mark.parametrize("sign", ["", "# ", " * "])
+def test_wrapped_licence_notices_are_found(sign):
+    lines = ["Copyright 2020 The Authors", "Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions are met:",
+             "1. Redistributions of source code must retain the above copyright notice.", "", "import os"]
+    found = licences.TemplateMatcher(licences.TEMPLATES, 0.8).notices("\n".join(sign + line for line in lines))
+    assert [name for name, *_ in found] == ["BSD-3-Clause"]
