@@ -7,7 +7,7 @@ snapshot of it and goes; of equal conversations the smallest id stays. The rest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import saved
@@ -44,6 +44,11 @@ def rendered_turn():
     return F.concat(F.lit("<|"), plain[0], F.lit("|>\n"), plain[1], F.lit("\n<|end|>"))
 
 
+def turn_hashes() -> tuple[Column, Column]:
+    """Two hashes of a turn with its place; a prefix's hashes without its last turn's are those of the prefix above."""
+    return F.xxhash64("place", "role", "text"), F.xxhash64("text", "role", "place", F.lit(1))
+
+
 def turn_prefixes(rows: DataFrame) -> DataFrame:
     """Add each turn's ``place`` from 1 and a 128-bit hash (``first``, ``second``) of the turns up to it.
 
@@ -54,8 +59,9 @@ def turn_prefixes(rows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("conv_id", "slice").orderBy("turn", "role", "text")
     before = Window.partitionBy("conv_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy("conv_id", "slice").agg(F.count("*").alias("size")).withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    one, two = turn_hashes()
     placed = (sliced.join(offsets.drop("size"), ["conv_id", "slice"]).withColumn("place", F.col("offset") + F.row_number().over(in_order))
-              .withColumn("one", F.xxhash64("place", "role", "text")).withColumn("two", F.xxhash64("text", "role", "place", F.lit(1))))
+              .withColumn("one", one).withColumn("two", two))
     earlier = placed.groupBy("conv_id", "slice").agg(F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two")).select(
         "conv_id", "slice", *[F.coalesce(F.bit_xor(name).over(before), F.lit(0)).alias(f"{name}_before") for name in ("one", "two")])
     return placed.join(earlier, ["conv_id", "slice"]).select(

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (article_text, benchmark_passages, byte_pairs, chats, language, licences, near_copies, quality, ranked_search,
-                            repeated_spans)
+from ledgerflow.llm import (article_text, benchmark_passages, byte_pairs, chats, conversation_trie, language, licences, near_copies, quality,
+                            ranked_search, repeated_spans)
 from ledgerflow.sources.tables import table_path
 
 #: Share of hit words from which a document counts as contaminated: one in twenty.
@@ -71,6 +71,14 @@ def render_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chats.maximal_chats(_table(spark, tables_dir, "conversations"))
 
 
+def describe_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared beginning of conversations, with a checksum of the conversations that end there."""
+    nodes, ends = conversation_trie.conversation_trie(turns, conversations)
+    return nodes.join(conversation_trie.end_checksums(ends), ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document, with checksums of its ids and of the text they decode to."""
     encoded = byte_pairs.encode(_table(spark, tables_dir, "documents"), tokenizer_file())
