@@ -42,9 +42,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     conversation: ``member``, and the ``conv_id`` and ``depth`` of its last node. Without any conversation
     both tables are empty.
     """
-    rows = turns.where("conv_id is not null").select(
+    rows = saved(turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 62))).alias("turn"),
-        *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]).distinct()
+        *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]).distinct(), "trie-turns")
     one, two = turn_hashes()
     steps = turn_prefixes(rows).select(
         "conv_id", F.col("place").alias("depth"), "first", "second", F.col("first").bitwiseXOR(one).alias("first_above"),
