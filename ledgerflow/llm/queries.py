@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (article_text, benchmark_passages, byte_pairs, chats, conversation_trie, language, licences, near_copies, quality,
-                            ranked_search, repeated_spans)
+                            ranked_search, repeated_bytes, repeated_spans)
 from ledgerflow.sources.tables import table_path
 
 #: Share of hit words from which a document counts as contaminated: one in twenty.
@@ -110,6 +110,13 @@ def remove_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
+def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document repeat an earlier 100-byte string, with a checksum of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeated_bytes.without_repeated_bytes(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document names."""
     return licences.licence_notices(_table(spark, tables_dir, "documents"))
