@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ def without_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str =
         "anchor", F.when(F.col("n") > GROUP, F.ceil(F.col("n") * window / GROUP)).otherwise(1).cast("long").alias("parts"))
     wanted = (firsts.join(mixed, "anchor").groupBy("first.doc_id", "first.version")
               .agg(F.collect_list(F.struct("anchor", "parts", "first.start", "windows")).alias("wanted")))
-    pieces = texts.join(wanted, ["doc_id", "version"]).mapInArrow(_segment_texts(window), "part long, doc_id long, version int, start int, text binary")
+    # A left join like the last one, so that Spark deals the texts out once for both.
+    pieces = texts.join(wanted, ["doc_id", "version"], "left").mapInArrow(_segment_texts(window), "part long, doc_id long, version int, start int, text binary")
     found = pieces.repartition("part").sortWithinPartitions("part").mapInArrow(_repeats(window), "doc_id long, version int, start int, end int")
     spans = later.unionByName(found).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(spans, ["doc_id", "version"], "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
@@ -134,6 +136,7 @@ def _segment_texts(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 200):
             rows = []
+            batch = batch.filter(pc.is_valid(batch.column("wanted")))
             for doc_id, version, text, wanted in zip(*(batch.column(name) for name in ("doc_id", "version", "text", "wanted"))):
                 doc_id, version, text = doc_id.as_py(), version.as_py(), text.as_py()
                 for anchor, parts, start, windows in zip(*(wanted.values.field(name).to_pylist() for name in ("anchor", "parts", "start", "windows"))):
