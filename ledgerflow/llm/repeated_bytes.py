@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.hashing import mix, window_hashes
-from ledgerflow.llm.storage import saved, small_batches
+from ledgerflow.llm.storage import discard, saved, small_batches
 
 #: Bytes that a task hashes or sorts at once: bounds its memory, also for very long texts.
 BLOCK = 1_000_000
@@ -49,6 +49,7 @@ def without_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str =
     segments = saved(texts.where("doc_id is not null").mapInArrow(_segmenter(window), _SEGMENT), "segments")
     again = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("loops").alias("loops")).where("n > 1 or loops")
     shared = saved(segments.join(again, "anchor", "left_semi"), "shared-segments")
+    discard(segments)
     place = F.struct("doc_id", "version", "start")
     firsts = saved(shared.groupBy("anchor", "content", "windows").agg(F.min(place).alias("first"), F.bool_or("loops").alias("loops")), "first-segments")
     later = shared.join(firsts.drop("loops"), ["anchor", "content", "windows"]).where(place != F.col("first")).select(
@@ -201,17 +202,24 @@ def repeated_starts(data: np.ndarray, whole: np.ndarray, window: int) -> np.ndar
 
 def _sorted_suffixes(data: np.ndarray, length: int) -> np.ndarray:
     """Positions in the order of the (at least) ``length`` bytes from there on; the end continues at the start."""
-    rank, known = np.zeros(len(data), dtype=np.uint64), 8
+    key, known = np.zeros(len(data), dtype=np.uint64), 8
     for step in range(known):
-        rank = (rank << np.uint64(8)) | np.roll(data, -step)
-    while True:
-        order = np.argsort(rank)
+        key = (key << np.uint64(8)) | np.roll(data, -step)
+    order, rank = np.empty(len(data), dtype=np.int64), np.empty(len(data), dtype=np.uint64)
+    places = tied = np.arange(len(data))
+    while len(tied):
+        by_key = np.argsort(key)
+        tied, key = tied[by_key], key[by_key]
+        order[places] = tied
         if known >= length:
-            return order
-        ranked = rank[order]
-        rank = np.empty(len(data), dtype=np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]), dtype=np.uint64)
-        rank, known = (rank << np.uint64(32)) | np.roll(rank, -known), 2 * known
+            break
+        first = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        rank[tied] = places[first[:-1]][np.cumsum(first[:-1]) - 1]
+        # Only suffixes that still equal a neighbour are sorted again, by twice as many bytes.
+        equal = ~(first[:-1] & first[1:])
+        places, tied = places[equal], tied[equal]
+        key, known = (rank[tied] << np.uint64(32)) | rank[(tied + known) % len(data)], 2 * known
+    return order
 
 
 def parted_neighbours(before: np.ndarray, length: int) -> np.ndarray:
@@ -235,7 +243,13 @@ def parted_neighbours(before: np.ndarray, length: int) -> np.ndarray:
             break
         found = next_to[fresh]
         found = found[found >= 0]
-        between = np.searchsorted(fresh, high[waiting], "right") > np.searchsorted(fresh, low[waiting], "right")
+        if 20 * len(waiting) > len(before):  # many: count the fresh ranks up to every rank once
+            marks = np.zeros(len(before) + 1, dtype=np.int32)
+            marks[fresh + 1] = 1
+            upto = np.cumsum(marks, dtype=np.int32)
+            between = upto[high[waiting] + 1] > upto[low[waiting] + 1]
+        else:
+            between = np.searchsorted(fresh, high[waiting], "right") > np.searchsorted(fresh, low[waiting], "right")
         fresh = np.concatenate([found[~parted[found]], waiting[between]])
         waiting = waiting[~between]
         parted[fresh] = True
