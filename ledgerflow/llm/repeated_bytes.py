@@ -33,7 +33,8 @@ _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _GAP = b"\xff"
 
 
-def without_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str = "doc_id", text_column: str = "text",
+                           group: int = GROUP, block: int = BLOCK) -> DataFrame:
     """Cut every byte that lies in a ``window``-byte string which also starts earlier.
 
     Texts are taken as UTF-8, and strings never cross texts. Earlier means in a document with a smaller id, or
@@ -42,11 +43,12 @@ def without_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str =
     ``end``, end excluded, in order, never touching) and ``kept`` (the remaining bytes, which may end within a
     character). A null text is empty. Rows equal in id and text are one document and lose the same bytes; other
     rows that repeat an id are different documents, in an order of their own. A row without an id removes
-    nothing and loses nothing. Other columns are ignored.
+    nothing and loses nothing. Other columns are ignored. ``group`` segments at most are sorted for one anchor,
+    and ``block`` bytes at once.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
     texts = texts.withColumn("version", F.hash("text"))
-    segments = saved(texts.where("doc_id is not null").mapInArrow(_segmenter(window), _SEGMENT), "segments")
+    segments = saved(texts.where("doc_id is not null").mapInArrow(_segmenter(window, block), _SEGMENT), "segments")
     again = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("loops").alias("loops")).where("n > 1 or loops")
     shared = saved(segments.join(again, "anchor", "left_semi"), "shared-segments")
     discard(segments)
@@ -55,12 +57,12 @@ def without_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str =
     later = shared.join(firsts.drop("loops"), ["anchor", "content", "windows"]).where(place != F.col("first")).select(
         "doc_id", "version", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("loops").alias("loops")).where("n > 1 or loops").select(
-        "anchor", F.when(F.col("n") > GROUP, F.ceil(F.col("n") * window / GROUP)).otherwise(1).cast("long").alias("parts"))
+        "anchor", F.when(F.col("n") > group, F.ceil(F.col("n") * window / group)).otherwise(1).cast("long").alias("parts"))
     wanted = (firsts.join(mixed, "anchor").groupBy("first.doc_id", "first.version")
               .agg(F.collect_list(F.struct("anchor", "parts", "first.start", "windows")).alias("wanted")))
     # A left join like the last one, so that Spark deals the texts out once for both.
     pieces = texts.join(wanted, ["doc_id", "version"], "left").mapInArrow(_segment_texts(window), "part long, doc_id long, version int, start int, text binary")
-    found = pieces.repartition("part").sortWithinPartitions("part").mapInArrow(_repeats(window), "doc_id long, version int, start int, end int")
+    found = pieces.repartition("part").sortWithinPartitions("part").mapInArrow(_repeats(window, block), "doc_id long, version int, start int, end int")
     spans = later.unionByName(found).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(spans, ["doc_id", "version"], "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
 
@@ -68,7 +70,7 @@ def without_repeated_bytes(docs: DataFrame, window: int = 100, id_column: str =
 _SEGMENT = "anchor long, content long, windows int, doc_id long, version int, start int, loops boolean"
 
 
-def _segmenter(window: int):
+def _segmenter(window: int, block: int):
     """Cut texts into runs of at most ``window`` neighbouring strings that share their anchor."""
     gram = max(1, window // 3)
     span = window - gram + 1
@@ -105,10 +107,10 @@ def _segmenter(window: int):
         for batch in small_batches(batches):
             for doc_id, version, text in zip(batch.column("doc_id").to_pylist(), batch.column("version").to_pylist(), batch.column("text")):
                 text = memoryview(text.as_buffer())
-                for start in range(0, len(text) - window + 1, BLOCK):
-                    pieces.append((doc_id, version, start, text[start:start + BLOCK + window - 1]))
+                for start in range(0, len(text) - window + 1, block):
+                    pieces.append((doc_id, version, start, text[start:start + block + window - 1]))
                     size += len(pieces[-1][-1])
-                    if size >= BLOCK:
+                    if size >= block:
                         yield segments(pieces)
                         pieces, size = [], 0
         if pieces:
@@ -154,7 +156,7 @@ def _segment_texts(window: int):
     return run
 
 
-def _repeats(window: int):
+def _repeats(window: int, block: int):
     """Spans that repeat a string of an earlier segment, from whole groups sorted a block at a time."""
     def spans(segments: dict[tuple, bytes]) -> pa.RecordBatch:
         places = sorted(segments)
@@ -176,7 +178,7 @@ def _repeats(window: int):
         segments, size, part = {}, 0, None
         for batch in batches:
             for here, *place, text in zip(*(batch.column(name).to_pylist() for name in ("part", "doc_id", "version", "start", "text"))):
-                if here != part and size >= BLOCK:
+                if here != part and size >= block:
                     yield spans(segments)
                     segments, size = {}, 0
                 part = here

@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 
-from ledgerflow.llm import repeated_bytes
 from ledgerflow.llm.repeated_bytes import repeated_starts, without_repeated_bytes
 
 
@@ -37,13 +36,11 @@ def _texts(seed: int) -> list[str | None]:
 
 
 @pytest.mark.parametrize("group, block", [(5000, 1_000_000), (2, 150)])
-def test_cut_texts_equal_brute_force(spark, monkeypatch, group, block):
+def test_cut_texts_equal_brute_force(spark, group, block):
     """Also with groups dealt out by string and with texts hashed in several pieces."""
-    monkeypatch.setattr(repeated_bytes, "GROUP", group)
-    monkeypatch.setattr(repeated_bytes, "BLOCK", block)
     rows = [(i * 5, text, i, i) for i, text in enumerate(_texts(group))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, version int, anchor int").repartition(3)
-    found = [(r.doc_id, r.n_bytes, [tuple(span) for span in r.spans], bytes(r.kept)) for r in without_repeated_bytes(docs, 20).orderBy("doc_id").collect()]
+    found = [(r.doc_id, r.n_bytes, [tuple(span) for span in r.spans], bytes(r.kept)) for r in without_repeated_bytes(docs, 20, group=group, block=block).orderBy("doc_id").collect()]
     assert found == _brute_force([(i, (text or "").encode()) for i, text, *_ in rows], 20)
 
 
