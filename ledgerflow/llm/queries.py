@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (article_text, benchmark_passages, byte_pairs, chats, conversation_trie, language, licences, near_copies, quality,
-                            ranked_search, repeated_bytes, repeated_spans)
+                            ranked_search, repeated_bytes, repeated_spans, sketch_search)
 from ledgerflow.sources.tables import table_path
 
 #: Share of hit words from which a document counts as contaminated: one in twenty.
@@ -50,6 +50,11 @@ def search_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_search.top_documents(docs, docs.where("doc_id % 50 = 0"), k=10)
 
 
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return sketch_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+
+
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
     found = benchmark_passages.benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
