@@ -49,6 +49,14 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:count]) * _powers(pow(BASE, -1, _MODULUS), count))
 
 
+def sliding(least: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``np.minimum`` or ``np.maximum`` of every run of ``width`` values, from runs of 1, 2, 4 and so on."""
+    step = 1
+    while 2 * step <= width:
+        values, step = least(values[:-step], values[step:]), 2 * step
+    return least(values[:len(values) - (width - step)], values[width - step:]) if width > step else values
+
+
 _power_tables: dict[int, np.ndarray] = {}
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.hashing import mix, window_hashes
+from ledgerflow.llm.hashing import mix, sliding, window_hashes
 from ledgerflow.llm.storage import discard, saved, small_batches
 
 #: Bytes that a task hashes or sorts at once: bounds its memory, also for very long texts.
@@ -79,7 +79,7 @@ def _segmenter(window: int, block: int):
         sizes = np.array([len(text) for *_, text in pieces])
         data = _BYTES[np.frombuffer(b"".join(text for *_, text in pieces), np.uint8)]
         grams, strings = window_hashes(data, gram), window_hashes(data, window)
-        anchor = _sliding(np.minimum, grams, span)
+        anchor = sliding(np.minimum, grams, span)
         piece = np.repeat(np.arange(len(pieces)), sizes)[:len(strings)]
         ahead = np.cumsum(sizes)[piece] - np.arange(len(strings))
         cut = np.ones(len(strings) + 1, dtype=bool)
@@ -118,18 +118,10 @@ def _segmenter(window: int, block: int):
     return run
 
 
-def _sliding(least, values: np.ndarray, width: int) -> np.ndarray:
-    """``least`` (or greatest) of every run of ``width`` values, from runs of 1, 2, 4 and so on."""
-    step = 1
-    while 2 * step <= width:
-        values, step = least(values[:-step], values[step:]), 2 * step
-    return least(values[:len(values) - (width - step)], values[width - step:]) if width > step else values
-
-
 def _looping(grams: np.ndarray, anchor: np.ndarray, span: int) -> np.ndarray:
     """Anchors that occur again within reach, so that a segment may hold a string twice."""
     edge = np.zeros(span - 1, dtype=np.uint64)
-    at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, anchor, edge]), span) == grams)
+    at = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, anchor, edge]), span) == grams)
     near = (grams[at[1:]] == grams[at[:-1]]) & (np.diff(at) <= span)
     return np.unique(grams[at[1:][near]])
 

@@ -7,7 +7,8 @@ maximal intervals.
 A task hashes a block of documents, keeps one entry per distinct window (the smallest document of the
 block that holds it) and sends only that entry to the window's bucket, so a passage that a third of all
 documents share reaches its bucket once per block. The other documents of the block are settled at
-once, because a smaller document is at hand. Entries travel as packed arrays of about eight bytes each.
+once, because a smaller document is at hand. Neighbouring windows mostly share their smallest hash of a shorter run of words, which
+picks the bucket, so a repeated passage comes back from few buckets. Entries travel as packed arrays of about eight bytes each.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from ledgerflow.llm.hashing import window_hashes, word_hashes
+from ledgerflow.llm.hashing import mix, sliding, window_hashes, word_hashes
 from ledgerflow.llm.storage import small_batches, text_bytes
 
 #: Windows hashed before a task sorts and sends them: bounds the memory of a task.
@@ -64,11 +65,11 @@ _ENTRY = "bucket int, settled boolean, hashes binary, holders binary, ids binary
 
 def _window_entries(window: int, buckets: int):
     """Per block of documents: each distinct window with its smallest holder, and the repeats inside the block."""
-    def entries(block: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
+    def entries(block: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple]:
         block.sort(key=lambda item: item[0])
-        ids = np.array([doc_id for doc_id, _ in block], dtype=np.int64)
-        holders = np.repeat(np.arange(len(block), dtype=np.uint32), [len(hashes) for _, hashes in block])
-        hashes = np.concatenate([hashes for _, hashes in block])
+        ids = np.array([doc_id for doc_id, *_ in block], dtype=np.int64)
+        holders = np.repeat(np.arange(len(block), dtype=np.uint32), [len(hashes) for _, hashes, _ in block])
+        hashes, place = (np.concatenate([item[i] for item in block]) for i in (1, 2))
         order = np.argsort(hashes, kind="stable")
         hashes, holders = hashes[order], holders[order]
         first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
@@ -76,21 +77,27 @@ def _window_entries(window: int, buckets: int):
         settled = ids[holders] > smallest
         if settled.any():
             yield int(ids[0] % buckets), True, hashes[settled].tobytes(), holders[settled].tobytes(), ids.tobytes()
-        hashes, holders = hashes[first], holders[first]
-        edges = np.searchsorted(hashes, np.array([i * 2**64 // buckets for i in range(buckets)], dtype=np.uint64))
+        hashes, holders, place = hashes[first], holders[first], place[order][first]
+        order = np.argsort(place, kind="stable")
+        hashes, holders = hashes[order], holders[order]
+        edges = np.searchsorted(place[order], np.arange(buckets))
         for bucket, (start, end) in enumerate(zip(edges, [*edges[1:], len(hashes)])):
             if start < end:
                 used, local = np.unique(holders[start:end], return_inverse=True)
                 small = local.astype(np.uint16 if len(used) <= 65536 else np.uint32)
                 yield bucket, False, _packed(hashes[start:end]), small.tobytes(), ids[used].tobytes()
 
+    short = max(1, window // 5)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
         for batch in small_batches(batches):
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                hashes = np.unique(window_hashes(word_hashes((text.as_py() or b"").split()), window))
-                if len(hashes):
-                    block.append((doc_id.as_py(), hashes))
+                words = word_hashes((text.as_py() or b"").split())
+                if len(words) >= window:
+                    hashes, at = np.unique(window_hashes(words, window), return_index=True)
+                    rarest = sliding(np.minimum, window_hashes(words, short), window - short + 1)
+                    block.append((doc_id.as_py(), hashes, (mix(rarest[at]) % np.uint64(buckets)).astype(np.int32)))
                     size += len(hashes)
                 if size >= BLOCK:
                     yield from _as_batches(entries(block))
