@@ -13,9 +13,9 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-import uuid
 from collections import Counter
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ from ledgerflow.llm.storage import saved, small_batches
 
 #: A word enters the lexicon if it is at least one in so many words of all texts, which also bounds their number.
 RAREST = 500_000
-#: Distinct words that a task remembers or counts before it starts afresh.
-CACHE_WORDS = 150_000
+#: Distinct pieces of text that a task counts before it sends them on.
+COUNTED_PIECES = 200_000
+#: Distinct pieces and words whose ids a task remembers before it starts afresh.
+CACHE_WORDS = 500_000
 
 
 def encode(docs: DataFrame, tokenizer: str, rarest: int = RAREST,
@@ -51,7 +53,7 @@ def encode(docs: DataFrame, tokenizer: str, rarest: int = RAREST,
     frequent = counts.where(F.col("n") >= total / rarest)
     pairs = BytePairs(model.value)
     lexicon = spark.sparkContext.broadcast(Lexicon.compile({row.word.encode(): pairs.merged(row.word) for row in frequent.collect()}))
-    return texts.mapInArrow(_encoder(model, lexicon, uuid.uuid4().hex), "doc_id long, n_tokens long, ids binary")
+    return texts.mapInArrow(_encoder(model, lexicon), "doc_id long, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids_column: str = "ids") -> DataFrame:
@@ -95,79 +97,91 @@ def _byte_symbols() -> dict[int, str]:
 
 
 class BytePairs(dict):
-    """Packed ids by word; a word that is not there yet is looked up in the lexicon or merged."""
+    """Packed ids by piece of text without spaces; a new piece is cut into words, which the lexicon has or which are merged."""
 
     def __init__(self, model: dict, lexicon: Lexicon | None = None):
         super().__init__()
-        self.vocab, self.ranks, self.suffix, self.lexicon = model["vocab"], model["ranks"], model["suffix"], lexicon
-        self.symbols = _byte_symbols()
+        vocab, suffix = model["vocab"], model["suffix"]
+        self.lexicon = lexicon
+        #: By pair of ids: the merge's rank and the id of the joined symbol in one number.
+        self.merges = {vocab[a] << _ID_BITS | vocab[b]: rank << _ID_BITS | vocab[a + b] for (a, b), rank in model["ranks"].items()}
+        self.inner, self.last = ({byte: vocab[symbol + end] for byte, symbol in _byte_symbols().items() if symbol + end in vocab} for end in ("", suffix))
         self.find_words = regex.compile(model["split"]).findall
         self.special = {name: np.array([place], "<u4").tobytes() for name, place in model["special"].items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        packed = self.lexicon and self.lexicon.get(word.encode())
-        if packed is None:
-            packed = self.merged(word)
-        self[word] = packed
+        words = self.find_words(piece)
+        if words == [piece]:
+            packed = self.lexicon and self.lexicon.get(piece.encode())
+            if packed is None:
+                packed = self.merged(piece)
+        else:
+            packed = b"".join([self[word] for word in words])
+        self[piece] = packed
         return packed
 
-    def words(self, text: str) -> list[str]:
-        """The words of a text without special tokens, in the tokenizer's normal form."""
+    @staticmethod
+    def pieces(text: str) -> list[str]:
+        """The text in the tokenizer's normal form, cut at spaces and line ends."""
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")  # a final sigma gets no form of its own
-        return self.find_words(text.lower())
+        return text.lower().replace("\n", " ").split(" ")
 
     def encode(self, text: str) -> bytes:
         parts = self.split_special(text) if self.split_special and "<" in text else [text]
-        return b"".join(self.special[part] if i % 2 else b"".join(map(self.__getitem__, self.words(part))) for i, part in enumerate(parts))
+        return b"".join(self.special[part] if i % 2 else b"".join(map(self.__getitem__, self.pieces(part))) for i, part in enumerate(parts))
 
     def merged(self, word: str) -> bytes:
         """Join neighbouring symbols, lowest merge rank first and leftmost among equals, until none is left to join."""
-        symbols = [self.symbols[byte] for byte in word.encode()]
-        symbols[-1] += self.suffix
-        joined = _joined_long(symbols, self.ranks) if len(symbols) > LONG_WORD else _joined(symbols, self.ranks)
-        return np.array([self.vocab[symbol] for symbol in joined], "<u4").tobytes()
+        *inner, last = word.encode()
+        symbols = [*map(self.inner.__getitem__, inner), self.last[last]]
+        joined = _joined_long(symbols, self.merges) if len(symbols) > LONG_WORD else _joined(symbols, self.merges)
+        return pack(f"<{len(joined)}I", *joined)
 
 
+#: Bits of a token id; ranks stand above them.
+_ID_BITS = 24
+_ID = (1 << _ID_BITS) - 1
 #: Symbols of a word beyond which a queue finds the next merge faster than a search of all pairs.
 LONG_WORD = 200
-_NEVER = 1 << 40
+_NEVER = 1 << 62
 
 
-def _joined(symbols: list[str], ranks: dict) -> list[str]:
-    order = [ranks.get(pair, _NEVER) for pair in zip(symbols, symbols[1:])]
+def _joined(symbols: list[int], merges: dict[int, int]) -> list[int]:
+    order = [merges.get(a << _ID_BITS | b, _NEVER) for a, b in zip(symbols, symbols[1:])]
     while order and (best := min(order)) < _NEVER:
         i = order.index(best)
-        symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+        symbols[i:i + 2] = [best & _ID]
         del order[i]
         if i:
-            order[i - 1] = ranks.get((symbols[i - 1], symbols[i]), _NEVER)
+            order[i - 1] = merges.get(symbols[i - 1] << _ID_BITS | symbols[i], _NEVER)
         if i < len(order):
-            order[i] = ranks.get((symbols[i], symbols[i + 1]), _NEVER)
+            order[i] = merges.get(symbols[i] << _ID_BITS | symbols[i + 1], _NEVER)
     return symbols
 
 
-def _joined_long(symbols: list[str], ranks: dict) -> list[str]:
+def _joined_long(symbols: list[int], merges: dict[int, int]) -> list[int]:
     """The same merges from a queue, so that a word of a million letters takes seconds."""
-    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    waiting = [(ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    after, before, gone = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1)), -1
+    pairs = [a << _ID_BITS | b for a, b in zip(symbols, symbols[1:])]
+    waiting = [(merges[pair], i, pair) for i, pair in enumerate(pairs) if pair in merges]
     heapq.heapify(waiting)
     while waiting:
-        _, left, pair = heapq.heappop(waiting)
+        best, left, pair = heapq.heappop(waiting)
         right = after[left]
-        if symbols[left] != pair[0] or right == len(symbols) or symbols[right] != pair[1]:
+        if symbols[left] == gone or right == len(symbols) or symbols[left] << _ID_BITS | symbols[right] != pair:
             continue
-        symbols[left], symbols[right] = pair[0] + pair[1], ""
+        symbols[left], symbols[right] = best & _ID, gone
         after[left] = after[right]
         if after[left] < len(symbols):
             before[after[left]] = left
         for start, end in ((before[left], left), (left, after[left])):
-            if start >= 0 and end < len(symbols) and (symbols[start], symbols[end]) in ranks:
-                heapq.heappush(waiting, (ranks[symbols[start], symbols[end]], start, (symbols[start], symbols[end])))
-    return [symbol for symbol in symbols if symbol]
+            if start >= 0 and end < len(symbols) and (pair := symbols[start] << _ID_BITS | symbols[end]) in merges:
+                heapq.heappush(waiting, (merges[pair], start, pair))
+    return [symbol for symbol in symbols if symbol != gone]
 
 
 def _word_counter(model):
@@ -175,28 +189,25 @@ def _word_counter(model):
         pairs, counts = BytePairs(model.value), Counter()
         for batch in small_batches(batches):
             for text in batch.column("text"):
-                counts.update(pairs.words(text.as_py() or ""))
-                if len(counts) >= CACHE_WORDS:
-                    yield _counted(counts)
+                counts.update(pairs.pieces(text.as_py() or ""))
+                if len(counts) >= COUNTED_PIECES:
+                    yield _counted(counts, pairs)
                     counts = Counter()
-        yield _counted(counts)
+        yield _counted(counts, pairs)
     return run
 
 
-def _counted(counts: Counter) -> pa.RecordBatch:
+def _counted(pieces: Counter, pairs: BytePairs) -> pa.RecordBatch:
+    counts: Counter[str] = Counter()
+    for piece, times in pieces.items():
+        for word in pairs.find_words(piece):
+            counts[word] += times
     return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
 
-#: The last encoder of a Python worker, which keeps what it has learnt for the worker's next task.
-_encoders: dict[str, BytePairs] = {}
-
-
-def _encoder(model, lexicon, name: str):
+def _encoder(model, lexicon):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _encoders.get(name)
-        if pairs is None:
-            _encoders.clear()
-            pairs = _encoders[name] = BytePairs(model.value, Lexicon(lexicon.value))
+        pairs = BytePairs(model.value, Lexicon(lexicon.value))
         for batch in small_batches(batches):
             ids = [pairs.encode(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
