@@ -124,17 +124,22 @@ def normalize_callbacks(raw: DataFrame) -> DataFrame:
                     "payment_timestamp", "invalid"))
 
 
-def normalize_inquiries(raw: DataFrame) -> DataFrame:
-    """Inquiry feed -> (seq, received_at, bank_code, va_number, invalid), values untrimmed."""
+def conform_inquiry_bodies(raw: DataFrame) -> DataFrame:
+    """(seq, received_at, bank_code, va_number, invalid) of each inquiry's JSON body, values untrimmed."""
     fields = [a for k in ("bank_code", "va_number") for a in INQUIRY_ALIASES[k]]
     j, ok = parse_text_object(F.col("body"), _string_struct(fields))
-    df = dedupe_deliveries(raw.select("seq", "received_at", "body")).withColumn("_j", j).withColumn("_obj", ok)
+    df = raw.withColumn("_j", j).withColumn("_obj", ok)
     for key, aliases in INQUIRY_ALIASES.items():
         df = df.withColumn(key, F.when(F.col("_obj"), F.coalesce(*[F.col(f"_j.{a}") for a in aliases])))
     invalid = ~F.col("_obj") | is_blank(F.col("bank_code")) | is_blank(F.col("va_number"))
     return df.select("seq", "received_at", "bank_code", "va_number", invalid.alias("invalid"))
 
 
+def normalize_inquiries(raw: DataFrame) -> DataFrame:
+    """Inquiry feed -> one conformed row per seq."""
+    return conform_inquiry_bodies(dedupe_deliveries(raw.select("seq", "received_at", "body")))
+
+
 def _usable_sibling(x: Column) -> Column:
     return ~is_blank(x["bank_code"]) & ~is_blank(x["va_number"])
 

@@ -118,17 +118,23 @@ def charge_terms(charges: DataFrame, applied_cancels: DataFrame) -> DataFrame:
 
 def decide(labelled: DataFrame, terms: DataFrame, origin: int, width: int,
            carried: DataFrame | None = None) -> DataFrame:
-    """Outcome, charge_id, paid_after and settles for every labelled row, in one pass.
+    """Outcome, charge_id, paid_after and settles for every labelled row, in one pass."""
+    return with_outcomes(with_earlier_claims(labelled, terms, origin, width, carried))
 
-    Claim rows run the two-level running sum per charge; other rows ride
+
+def with_earlier_claims(labelled: DataFrame, terms: DataFrame, origin: int, width: int,
+                        carried: DataFrame | None = None) -> DataFrame:
+    """Add a charge's terms, the sum of its earlier claims (``prior``) and whether there were none (``first``).
+
+    Claim rows run the two-level running sum per charge, and rows of role 'inquiry' read it; other rows ride
     through the same stages without contributing.  Every window partition is one
     (charge, seq slice), so none outgrows a slice, null keys included.
     """
     is_claim = F.col("role") == "claim"
-    keyed = (labelled.withColumn("_ckey", F.when(is_claim, F.col("charge_id")))
+    keyed = (labelled.withColumn("_ckey", F.when(F.col("role").isin("claim", "inquiry"), F.col("charge_id")))
              .withColumn("_slice", _slice_of("seq", origin, width)))
-    slice_sums = (keyed.filter(is_claim).groupBy("_ckey", "_slice")
-                  .agg(F.sum("amount").alias("_slice_sum")))
+    slice_sums = (keyed.filter(F.col("_ckey").isNotNull()).groupBy("_ckey", "_slice")
+                  .agg(F.sum(F.when(is_claim, F.col("amount"))).alias("_slice_sum")))
     by_slice = Window.partitionBy("_ckey").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     if carried is not None:
         terms = terms.join(carried.select("charge_id", F.col("claimed_sum").alias("_carried_sum"),
@@ -145,6 +151,12 @@ def decide(labelled: DataFrame, terms: DataFrame, origin: int, width: int,
              & F.col("_within").isNull())
     prior = (F.coalesce(F.col("_carried_sum"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
              + F.coalesce(F.col("_within"), F.lit(0))).cast(WIDE_MONEY)
+    return ranked.withColumn("prior", prior).withColumn("first", first)
+
+
+def with_outcomes(claims: DataFrame) -> DataFrame:
+    """Decide rows that ``with_earlier_claims`` has prepared."""
+    is_claim, prior, first = F.col("role") == "claim", F.col("prior"), F.col("first")
     is_open = F.coalesce(F.col("charge_type") == "OPEN", F.lit(False))
     before_cancel = F.col("cancelled_seq").isNull() | (F.col("seq") < F.col("cancelled_seq"))
     accepted = is_claim & before_cancel & (is_open | first | (prior < F.col("total_amount")))
@@ -160,7 +172,7 @@ def decide(labelled: DataFrame, terms: DataFrame, origin: int, width: int,
     event_id = F.when(is_claim | (role == "duplicate"),
                       stable_uuid(F.lit("payment"), F.col("bank_code"), F.col("bank_reference"),
                                   F.col("claim_seq")))
-    return (ranked.withColumn("_accepted", accepted)
+    return (claims.withColumn("_accepted", accepted)
             .withColumn("outcome", outcome)
             .withColumn("paid_after", F.when(F.col("_accepted"), after.cast(MONEY)))
             .withColumn("settles", F.coalesce(F.col("_accepted") & ~is_open & (after >= F.col("total_amount")),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerflow.session import new_output_path
 
@@ -16,3 +18,11 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, path: str | No
     target = path or new_output_path(spark, name)
     df.write.mode("overwrite").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has appended below ``path`` so far; an empty table before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)  # without the batch that is in the folder's name
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

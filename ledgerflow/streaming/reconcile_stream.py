@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerflow.operators import reconcile
-from ledgerflow.streaming.state import read_output
+from ledgerflow.sinks.tables import read_output
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("bank_code", T.StringType()),

@@ -1,37 +1,39 @@
-"""Streaming settlement: decide callbacks (and answer inquiries) as commands arrive.
-
-The stream delivers commands in seq order.  Charges, account versions and
-applied cancellations are read whole before it starts.  Per micro-batch:
-
-1. copies of deliveries already decided (equal seq, at or below the previous
-   batch's high-water seq) are dropped;
-2. callbacks are decided by the batch settlement operator, continuing from the
-   claim state per (bank_code, bank_reference), which never expires, and the
-   balance state per charge; claim deltas are sorted by a key-hash bucket and a
-   batch reads only the buckets its keys fall in (Parquet row-group skipping);
-3. inquiries are answered against the state after the batch's callbacks;
-4. decisions, answers and state deltas are written under the batch id, then the
-   batch's commit marker.
+"""Streaming settlement: decide callbacks and answer inquiries as commands arrive, in seq order.
+
+What the gateway has to remember lives in Spark's own streaming state, as two aggregates that never expire:
+the first resolved callback of every bank reference, and the sum and number of claims of every charge. After
+a micro-batch each aggregate hands out just the keys that occurred in it. These meet the rows of the batch,
+which are then decided by the rules of the batch job. The cost of a batch does not grow with history.
+
+Two queries follow each other, with a table between them: ``claims`` labels commands, ``decisions`` decides
+them. A batch's rows are those above the highest seq of the batch before it, which also drops copies of
+earlier deliveries. Its output folder bears the batch's id, so a repeated attempt replaces its own files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
-from ledgerflow.functions.money import MONEY, WIDE_MONEY
+from ledgerflow.functions.money import MONEY
 from ledgerflow.operators import ingest, inquiry, registry, settlement
-from ledgerflow.session import cut_lineage
-from ledgerflow.sinks.tables import write_and_read
-from ledgerflow.streaming.state import BatchState, read_output
+from ledgerflow.sinks.tables import read_output, write_and_read
+from ledgerflow.streaming.replay import run_to_end
 
+#: Raw command rows of a mixed stream: kind is 'callback' or 'inquiry'.
+COMMAND_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("kind", T.StringType()), T.StructField("body", T.StringType())])
+#: Commands with their account and role, and the callback that claimed their bank reference.
 CLAIMS_SCHEMA = T.StructType([
-    T.StructField("bank_code", T.StringType()), T.StructField("bank_reference", T.StringType()),
-    T.StructField("claim_seq", T.LongType()), T.StructField("claim_charge_id", T.StringType())])
-BALANCES_SCHEMA = T.StructType([
-    T.StructField("charge_id", T.StringType()), T.StructField("claimed_sum", WIDE_MONEY),
-    T.StructField("claims", T.LongType()), T.StructField("settled_seq", T.LongType())])
+    T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("kind", T.StringType()), T.StructField("bank_code", T.StringType()), T.StructField("va_number", T.StringType()),
+    T.StructField("bank_reference", T.StringType()), T.StructField("amount", MONEY), T.StructField("payment_timestamp", T.TimestampType()),
+    T.StructField("invalid", T.BooleanType()), T.StructField("charge_id", T.StringType()), T.StructField("match", T.StringType()),
+    T.StructField("claim_seq", T.LongType()), T.StructField("claim_charge_id", T.StringType()), T.StructField("role", T.StringType())])
 DECISIONS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("bank_code", T.StringType()), T.StructField("va_number", T.StringType()),
@@ -46,120 +48,105 @@ ANSWERS_SCHEMA = T.StructType([
     T.StructField("charge_id", T.StringType()), T.StructField("description", T.StringType()),
     T.StructField("amount", MONEY)])
 
-# Claim deltas carry a hash bucket of (bank_code, bank_reference), one of this many.
-CLAIM_BUCKETS = 1024
-
-
-def claim_bucket() -> Column:
-    return F.pmod(F.xxhash64("bank_code", "bank_reference"), F.lit(CLAIM_BUCKETS))
-
-
-# Raw command rows of a mixed stream: kind is 'callback' or 'inquiry'.
-COMMAND_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("kind", T.StringType()), T.StructField("body", T.StringType())])
+#: Keeps state on disk, so that it may outgrow an executor's memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 class SettlementStream:
-    """foreachBatch handler holding the static registry and the paths of state and output."""
+    """The queries of one stream, its output and its checkpoints, all below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, charges: DataFrame, cancellation_effects: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.state = BatchState(spark, f"{self.root}/state")
-        # The registry is fixed for the stream's life: materialise it once.
-        self.charges = write_and_read(spark, charges, "charges", f"{self.root}/static/charges")
-        self.versions = write_and_read(spark, registry.account_versions(self.charges), "versions",
-                                       f"{self.root}/static/versions")
-        self.applied = write_and_read(spark, registry.applied_cancellations(cancellation_effects), "applied",
-                                      f"{self.root}/static/applied_cancels")
-
-    @property
-    def decisions_path(self) -> str:
-        return f"{self.root}/out/decisions"
-
-    @property
-    def answers_path(self) -> str:
-        return f"{self.root}/out/answers"
-
-    def decisions(self, before: int | None = None) -> DataFrame:
-        return read_output(self.spark, self.decisions_path, DECISIONS_SCHEMA, before)
-
-    def answers(self, before: int | None = None) -> DataFrame:
-        return read_output(self.spark, self.answers_path, ANSWERS_SCHEMA, before)
-
-    def _drop_copies(self, rows: DataFrame, hwm: int | None, batch_id: int) -> DataFrame:
-        """Drop rows already decided in earlier batches (copies of one delivery share a seq)."""
-        rows = rows.distinct()
-        if hwm is None:
-            return rows
-        late = rows.filter(F.col("seq") <= hwm)
-        if late.isEmpty():
-            return rows
-        seen = self.decisions(batch_id).select("seq").unionByName(self.answers(batch_id).select("seq"))
-        return rows.filter(F.col("seq") > hwm).unionByName(late.join(seen, "seq", "left_anti"))
-
-    def learn(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in what a batch says about charges; here they are all known before the stream starts."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.is_committed(batch_id):
-            return
-        prev_id, hwm = self.state.last_committed(before=batch_id)
-        batch = batch.persist()
+        self.spark, self.root = spark, root.rstrip("/")
+        applied = registry.applied_cancellations(cancellation_effects)
+        terms = charges.select("charge_id", "charge_type", "total_amount", "description").join(
+            applied.select("charge_id", "cancelled_seq"), "charge_id", "left")
+        # Read by every batch: written once.
+        self.terms = write_and_read(spark, terms, "terms")
+        self.versions = write_and_read(spark, registry.account_versions(charges), "versions")
+
+    def run(self, source: str, **options: object) -> None:
+        """Take in everything new in the folder ``source``, then stop. ``options`` are those of Spark's file stream."""
+        commands = self.spark.read.schema(COMMAND_SCHEMA).parquet(source)
+        rows = self._resolved(self.spark.readStream.schema(COMMAND_SCHEMA).options(**options).parquet(source))
+        claimable = (F.col("kind") == "callback") & ~F.col("invalid")
+        claims = rows.groupBy(*[F.when(claimable, F.col(name)).alias(name) for name in ("bank_code", "bank_reference")]).agg(
+            F.min(F.when(claimable & F.col("charge_id").isNotNull(), F.struct("seq", "charge_id"))).alias("claim"), F.max("seq").alias("last"))
+        self._run(claims, "claims", lambda keys, batch: self._label(commands, keys, batch))
+
+        labelled = self.spark.readStream.schema(CLAIMS_SCHEMA).parquet(f"{self.root}/claims")
+        is_claim = F.col("role") == "claim"
+        totals = labelled.groupBy(F.when(F.col("role").isin("claim", "inquiry"), F.col("charge_id")).alias("charge_id")).agg(
+            F.sum(F.when(is_claim, F.col("amount"))).alias("total"), F.count(F.when(is_claim, 1)).alias("n"), F.max("seq").alias("last"))
+        self._run(totals, "decisions", self._decide)
+
+    def decisions(self) -> DataFrame:
+        return read_output(self.spark, f"{self.root}/decisions", DECISIONS_SCHEMA)
+
+    def answers(self) -> DataFrame:
+        return read_output(self.spark, f"{self.root}/answers", ANSWERS_SCHEMA)
+
+    def _run(self, keys: DataFrame, name: str, process: Callable[[DataFrame, int], None]) -> None:
+        """Hand every micro-batch's keys, with their state after it, to ``process``."""
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            try:
+                process(batch, batch_id)
+            finally:
+                batch.unpersist()
+
+        before = self.spark.conf.get(STATE_STORE[0])
+        self.spark.conf.set(*STATE_STORE)
         try:
-            self.learn(batch, batch_id)
-            commands = self._drop_copies(batch, hwm, batch_id).persist()
-            callbacks_raw = commands.filter(F.col("kind") == "callback")
-            inquiries_raw = commands.filter(F.col("kind") == "inquiry")
-            # Parsed once per batch: later branches read these rows, never the JSON.
-            callbacks = ingest.conform_callback_bodies(callbacks_raw).select(
-                "seq", "received_at", "bank_code", "va_number", "bank_reference", "amount",
-                "payment_timestamp", "invalid").persist()
-            callbacks.count()
-            # Only the claim buckets that the batch's keys hash to are read (CLAIM_BUCKETS numbers at most).
-            touched = callbacks.filter(~F.col("invalid")).select(claim_bucket().alias("b")).distinct()
-            buckets = [r["b"] for r in touched.collect()]
-            prior_claims = self.state.read_all("claims", CLAIMS_SCHEMA, before=batch_id, buckets=buckets)
-            balances = self.state.read_batch("balances", BALANCES_SCHEMA, prev_id)
-            lo, top, n = settlement.seq_bounds(commands)
-            decisions = settlement.settle_payments(
-                callbacks, self.charges, self.versions, self.applied,
-                slicing=settlement.slicing_from_bounds(lo, top, n), prior_claims=prior_claims,
-                carried=balances.select("charge_id", "claimed_sum", "claims"), checkpoint=False).persist()
-            decisions.write.mode("overwrite").parquet(f"{self.decisions_path}/batch={batch_id}")
-            new_claims = decisions.filter(F.col("outcome").isin(settlement.ACCEPTED,
-                                                                settlement.REJECTED_CHARGE_CLOSED)).select(
-                "bank_code", "bank_reference", F.col("seq").alias("claim_seq"),
-                F.col("charge_id").alias("claim_charge_id"))
-            self.state.write_bucketed(new_claims, "claims", batch_id, claim_bucket())
-            delta = (decisions.filter(F.col("outcome").isin(settlement.ACCEPTED,
-                                                            settlement.REJECTED_CHARGE_CLOSED))
-                     .groupBy("charge_id")
-                     .agg(F.sum("amount").alias("d_sum"), F.count(F.lit(1)).alias("d_n"),
-                          F.min(F.when(F.col("settles"), F.col("seq"))).alias("d_settled")))
-            merged = (balances.join(delta, "charge_id", "full_outer").select(
-                "charge_id",
-                (F.coalesce("claimed_sum", F.lit(0)) + F.coalesce("d_sum", F.lit(0))).cast(WIDE_MONEY)
-                .alias("claimed_sum"),
-                (F.coalesce("claims", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("long").alias("claims"),
-                F.coalesce("settled_seq", "d_settled").alias("settled_seq")))
-            self.state.write(merged, "balances", batch_id)
-            settled_now = self.state.read_batch("balances", BALANCES_SCHEMA, batch_id).filter(
-                F.col("settled_seq").isNotNull())
-            inquiries = ingest.normalize_inquiries(inquiries_raw.select("seq", "received_at", "body"))
-            answers = inquiry.answer_inquiries(inquiries, self.versions, self.charges, settled_now, self.applied)
-            answers.write.mode("overwrite").parquet(f"{self.answers_path}/batch={batch_id}")
-            new_hwm = max(v for v in (hwm, top) if v is not None) if (hwm is not None or top is not None) else None
-            self.state.commit(batch_id, new_hwm)
-            decisions.unpersist()
-            callbacks.unpersist()
-            commands.unpersist()
+            query = keys.writeStream.outputMode("update").foreachBatch(handle).option(
+                "checkpointLocation", f"{self.root}/checkpoints/{name}").trigger(availableNow=True).start()
         finally:
-            batch.unpersist()
-
-
-# Every command of a live gateway in one row layout: kind is 'callback', 'charge' or 'cancellation'.
+            self.spark.conf.set(STATE_STORE[0], before)
+        run_to_end(query)
+
+    def _of_batch(self, rows: DataFrame, keys: DataFrame, name: str, batch: int) -> DataFrame:
+        """The rows of a micro-batch, by their seqs."""
+        rows = rows.where(F.col("seq") <= keys.agg(F.max("last")).first()[0])
+        for earlier in range(batch - 1, -1, -1):  # the one before, unless that held copies only
+            reached = read_output(self.spark, f"{self.root}/{name}/batch={earlier}", CLAIMS_SCHEMA).agg(F.max("seq")).first()[0]
+            if reached is not None:
+                return rows.where(F.col("seq") > reached)
+        return rows
+
+    def _resolved(self, commands: DataFrame) -> DataFrame:
+        callbacks = ingest.conform_callback_bodies(commands.where("kind = 'callback'")).drop("body")
+        inquiries = ingest.conform_inquiry_bodies(commands.where("kind = 'inquiry'")).withColumn("kind", F.lit("inquiry"))
+        return registry.resolve_accounts(callbacks.unionByName(inquiries, allowMissingColumns=True), self.versions, only_when=~F.col("invalid"))
+
+    def _label(self, commands: DataFrame, keys: DataFrame, batch: int) -> None:
+        claims = keys.where("claim is not null").select(F.col("bank_code").alias("_bank"), F.col("bank_reference").alias("_reference"), "claim")
+        rows = self._resolved(self._of_batch(commands, keys, "claims", batch).distinct())
+        valid = (F.col("kind") == "callback") & ~F.col("invalid")
+        role = (F.when(F.col("kind") == "inquiry", "inquiry").when(F.col("invalid"), "invalid").when(F.col("seq") == F.col("claim.seq"), "claim")
+                .when(F.col("seq") > F.col("claim.seq"), "duplicate").otherwise("unresolved"))
+        (rows.join(claims, valid & (F.col("bank_code") == F.col("_bank")) & (F.col("bank_reference") == F.col("_reference")), "left")
+         .withColumns({"role": role, "claim_seq": F.col("claim.seq"), "claim_charge_id": F.col("claim.charge_id")})
+         .select(*CLAIMS_SCHEMA.names).write.mode("overwrite").parquet(f"{self.root}/claims/batch={batch}"))
+
+    def _decide(self, keys: DataFrame, batch: int) -> None:
+        rows = self._of_batch(self.spark.read.schema(CLAIMS_SCHEMA).parquet(f"{self.root}/claims"), keys, "decided", batch).persist()
+        own = rows.where("role = 'claim'").groupBy("charge_id").agg(F.sum("amount").alias("own_total"), F.count("*").alias("own_n"))
+        zero = F.lit(0)
+        carried = keys.where("charge_id is not null").join(own, "charge_id", "left").select(
+            "charge_id", (F.coalesce("total", zero) - F.coalesce("own_total", zero)).alias("claimed_sum"), (F.col("n") - F.coalesce("own_n", zero)).alias("claims"))
+        slicing = settlement.slicing_from_bounds(*settlement.seq_bounds(rows))
+        known = settlement.with_earlier_claims(rows, self.terms, *slicing, carried).persist()
+        settlement.with_outcomes(known.where("kind = 'callback'")).select(*DECISIONS_SCHEMA.names).write.mode("overwrite").parquet(
+            f"{self.root}/decisions/batch={batch}")
+        # A charge that is not open-ended settles with the claim that reaches its total.
+        settled = ~F.col("first") & (F.col("prior") >= F.col("total_amount")) & ~F.coalesce(F.col("charge_type") == "OPEN", F.lit(False))
+        closed = F.coalesce(settled, F.lit(False)) | F.coalesce(F.col("cancelled_seq") < F.col("seq"), F.lit(False))
+        inquiry.with_answers(known.where("kind = 'inquiry'"), closed).write.mode("overwrite").parquet(f"{self.root}/answers/batch={batch}")
+        rows.select("seq").agg(F.max("seq").alias("seq")).write.mode("overwrite").parquet(f"{self.root}/decided/batch={batch}")
+        known.unpersist()
+        rows.unpersist()
+
+
+#: Every command of a live gateway in one row layout: kind is 'callback', 'charge' or 'cancellation'.
 LIVE_COMMAND_SCHEMA = T.StructType(
     COMMAND_SCHEMA.fields + [f for f in schemas.CHARGE_REQUESTS if f.name not in ("seq", "received_at")]
     + [schemas.CANCELLATIONS["reason"]])
@@ -168,25 +155,24 @@ LIVE_COMMAND_SCHEMA = T.StructType(
 class LiveSettlementStream(SettlementStream):
     """Settlement that takes in charges, accounts and cancellations while it runs.
 
-    Every batch keeps its charge requests and cancellations under its id. The registry is derived from all
-    that were kept so far, so a retried batch or a restart sees what the first attempt saw. Commands arrive
-    in seq order, and a decision looks only at lower seqs: later commands never change it.
+    A third query lands charge requests and cancellations in a table, before the callbacks of the same run are
+    decided. The registry is derived from all that has landed. Commands arrive in seq order, and a decision
+    looks only at lower seqs, so later commands never change it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.state = BatchState(spark, f"{self.root}/state")
-
-    def _kept(self, batch: DataFrame, kind: str, schema: T.StructType, batch_id: int) -> DataFrame:
-        self.state.write(batch.where(F.col("kind") == kind).select(*schema.names), kind, batch_id)
-        return self.state.read_all(kind, schema, before=batch_id + 1)
 
-    def learn(self, batch: DataFrame, batch_id: int) -> None:
-        requests = self._kept(batch, "charge", schemas.CHARGE_REQUESTS, batch_id)
-        cancellations = self._kept(batch, "cancellation", schemas.CANCELLATIONS, batch_id)
-        self.charges = cut_lineage(ingest.registered_charges(ingest.ingest_charge_requests(requests)))
-        self.versions = cut_lineage(registry.account_versions(self.charges))
-        self.applied = cut_lineage(registry.applied_cancellations(registry.cancellation_effects(cancellations, self.charges)))
+    def run(self, source: str, **options: object) -> None:
+        commands = self.spark.readStream.schema(LIVE_COMMAND_SCHEMA).options(**options).parquet(source)
+        run_to_end(commands.where("kind in ('charge', 'cancellation')").writeStream.format("parquet").option("path", f"{self.root}/registry").option(
+            "checkpointLocation", f"{self.root}/checkpoints/registry").trigger(availableNow=True).start())
+        landed = self.spark.read.schema(LIVE_COMMAND_SCHEMA).parquet(f"{self.root}/registry")
+        requests, cancellations = (landed.where(F.col("kind") == kind).select(*schema.names)
+                                   for kind, schema in (("charge", schemas.CHARGE_REQUESTS), ("cancellation", schemas.CANCELLATIONS)))
+        charges = write_and_read(self.spark, ingest.registered_charges(ingest.ingest_charge_requests(requests)), "charges")
+        super().__init__(self.spark, self.root, charges, registry.cancellation_effects(cancellations, charges))
+        super().run(source, **options)
 
 
 def live_commands(charge_requests: DataFrame, cancellations: DataFrame, callbacks: DataFrame) -> DataFrame:
@@ -205,15 +191,6 @@ def inquiries_as_commands(raw_inquiries: DataFrame) -> DataFrame:
     return raw_inquiries.select("seq", "received_at", F.lit("inquiry").alias("kind"), "body")
 
 
-def start_settlement_stream(handler: SettlementStream, commands: DataFrame, checkpoint: str,
-                            available_now: bool = True):
-    """Start the query over a streaming DataFrame of COMMAND_SCHEMA rows."""
-    writer = commands.writeStream.foreachBatch(handler.process).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def dedupe_labels(decisions: DataFrame) -> DataFrame:
     """Claim labels of the decisions: INVALID, DUPLICATE, UNRESOLVED or CLAIM with claim_seq."""
     label = (F.when(F.col("outcome") == settlement.REJECTED_INVALID_REQUEST, F.lit("INVALID"))

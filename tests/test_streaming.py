@@ -11,8 +11,7 @@ from ledgerflow import schemas
 from ledgerflow.operators import ingest, registry, settlement
 from ledgerflow.plans import projection_jobs, reconcile_jobs, settlement_jobs, channel_jobs, stream_jobs
 from ledgerflow.session import new_output_path
-from ledgerflow.streaming.settlement_stream import (COMMAND_SCHEMA, SettlementStream, callbacks_as_commands,
-                                                   start_settlement_stream)
+from ledgerflow.streaming.settlement_stream import SettlementStream, callbacks_as_commands
 from tests.helpers import at, charge
 
 
@@ -75,9 +74,7 @@ def test_copies_in_later_micro_batches_are_decided_once(spark):
     second = spark.createDataFrame([(2, at(2), "h2h", body), (3, at(3), "h2h", other)], schemas.CALLBACKS)
 
     def run():
-        stream = spark.readStream.schema(COMMAND_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-        q = start_settlement_stream(handler, stream, f"{root}/checkpoint")
-        q.awaitTermination(600)
+        handler.run(source, maxFilesPerTrigger=1)
 
     callbacks_as_commands(first).coalesce(1).write.mode("append").parquet(source)
     run()
