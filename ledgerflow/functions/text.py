@@ -9,7 +9,7 @@ from pyspark.sql import Column, functions as F
 BLANK_PATTERN = r"^[\s\x{0B}\x{85}\p{Z}]*$"
 
 # Canonical 8-4-4-4-12 hexadecimal UUID text, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def is_blank(col: Column) -> Column:

@@ -31,11 +31,9 @@ INQUIRY_ALIASES = {
 
 # A JSON number, bare or quoted.
 NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-# More than two decimals that are not zeros: no amount of money, even where a decimal type rounds them off.
-FRACTIONS_OF_A_CENT = r"\.\d\d\d*[1-9]\d*\s*$"
 
 # ISO-8601 date-time that carries 'Z' or a numeric offset.
-ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def dedupe_deliveries(df: DataFrame) -> DataFrame:
@@ -74,6 +72,18 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_WITH_OFFSET), with_seconds.try_cast(T.TimestampType()))
 
 
+def decimal_places(number: Column) -> Column:
+    """Digits after the point that a number's text needs, however long it is; negative for whole tens and up.
+
+    Decimal types round such digits off, so they are counted in the text: those up to the last one that is
+    not zero, moved by the exponent.
+    """
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?\d+)", 1).try_cast("int"), F.lit(0))
+    fraction = F.length(F.regexp_extract(number, r"\.(\d*[1-9])", 1))
+    zeros = F.length(F.regexp_extract(number, r"[1-9](0*)(?:\.0*)?(?:[eE]|\s*$)", 1))
+    return F.when(fraction > 0, fraction).otherwise(-zeros) - exponent
+
+
 def conform_callback_bodies(raw: DataFrame) -> DataFrame:
     """Typed callback fields from the JSON body, keeping every other column of ``raw``."""
     text_fields = [a for k in ("bank_code", "va_number", "bank_reference", "payment_timestamp")
@@ -97,7 +107,7 @@ def conform_callback_bodies(raw: DataFrame) -> DataFrame:
         amount_wide = F.when(F.col(f"_p.{alias}").isNotNull(), F.col(f"_j.{alias}")).otherwise(amount_wide)
     as_money = amount_wide.try_cast(MONEY)
     exact = (as_money.isNotNull() & (as_money == amount_wide) & amount_text.rlike(NUMBER)
-             & ~amount_text.rlike(FRACTIONS_OF_A_CENT))
+             & (decimal_places(amount_text) <= 2))
     ts_text = first("payment_timestamp")
     out = (parsed
            .withColumn("bank_code", F.when(F.col("_obj"), first("bank_code")))
