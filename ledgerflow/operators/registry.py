@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerflow.functions.text import is_blank
+from ledgerflow.operators.slices import seq_slicing, slice_of
 
 
 def account_versions(charges: DataFrame) -> DataFrame:
@@ -44,13 +45,59 @@ def _valid_at(from_col: Column, to_col: Column, seq: Column) -> Column:
     return (from_col < seq) & (to_col.isNull() | (to_col > seq))
 
 
-def resolve_accounts(rows: DataFrame, versions: DataFrame, seq_col: str = "seq", only_when=None) -> DataFrame:
+def resolve_accounts(rows: DataFrame, versions: DataFrame, only_when: Column | None = None,
+                     slicing: tuple[int, int] | None = None) -> DataFrame:
     """Attach ``charge_id`` and ``match`` ('exact', 'number' or null) to each row as of its seq.
 
-    Exact (bank_code, va_number) first, then the bare va_number.  Two left
-    equi-joins with an interval predicate: AQE broadcasts the registry when its
-    runtime size is small and otherwise splits hot account keys of the large side.
-    Rows failing ``only_when`` pass through unmatched.
+    Exact (bank_code, va_number) first, then the bare va_number. Rows failing ``only_when`` stay unmatched.
+
+    Rows and registrations are merged in seq order and the last owner is carried forward, so a number that is
+    registered and called many times costs their sum and not their product. One number may receive a large share
+    of all rows: the merge runs per number and slice of seq (``slicing``: origin and width, see ``seq_slicing``),
+    and each slice starts from the owners that the slices before it left.
+    """
+    origin, width = slicing or seq_slicing(rows)
+    eligible = F.lit(True) if only_when is None else only_when
+    calls = rows.select(F.when(eligible, F.col("bank_code")).alias("bank_code"), F.when(eligible, F.col("va_number")).alias("va_number"),
+                        "seq", F.struct(*rows.columns).alias("row")).withColumn("slice", slice_of(f"greatest(seq, {origin})", origin, width))
+    registrations = versions.select(
+        "kind", "bank_code", "va_number", F.struct("valid_from_seq", "valid_to_seq", "charge_id").alias("version"),
+        slice_of(f"greatest(valid_from_seq, {origin})", origin, width).alias("slice"))
+    owners = registrations.unionByName(_owners_before(calls, registrations))
+    events = calls.unionByName(owners.withColumn("seq", F.col("version.valid_from_seq")), allowMissingColumns=True)
+
+    def owner(kind: str, *keys: str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy("seq", F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(F.when(F.col("kind") == kind, F.col("version")), ignorenulls=True).over(so_far)
+
+    # By number first: the second window then reuses the partitioning of the first.
+    merged = (events.withColumn("number", owner("number", "va_number", "slice"))
+              .withColumn("exact", owner("exact", "va_number", "slice", "bank_code")).where("row is not null"))
+    charge = {kind: F.when(_valid_at(F.col(f"{kind}.valid_from_seq"), F.col(f"{kind}.valid_to_seq"), F.col("seq")), F.col(f"{kind}.charge_id"))
+              for kind in ("exact", "number")}
+    match = F.when(charge["exact"].isNotNull(), "exact").when(charge["number"].isNotNull(), "number")
+    return merged.select(*[F.col("row")[name].alias(name) for name in rows.columns if name not in ("charge_id", "match")],
+                         match.alias("match"), F.coalesce(charge["exact"], charge["number"]).alias("charge_id"))
+
+
+def _owners_before(calls: DataFrame, registrations: DataFrame) -> DataFrame:
+    """For every account called in a slice, the last registration from the slices before it."""
+    accounts = F.array(F.struct(F.lit("exact").alias("kind"), F.col("bank_code")),
+                       F.struct(F.lit("number").alias("kind"), F.lit(None).cast("string").alias("bank_code")))
+    called = (calls.where("va_number is not null").select("bank_code", "va_number", "slice").distinct()
+              .select(F.explode(accounts).alias("account"), "va_number", "slice").select("account.*", "va_number", "slice", F.lit(True).alias("called")))
+    keys = ["kind", "bank_code", "va_number"]
+    last = (registrations.unionByName(called, allowMissingColumns=True).groupBy(*keys, "slice")
+            .agg(F.max("version").alias("latest"), F.max("called").alias("called")))
+    before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (last.withColumn("version", F.last("latest", ignorenulls=True).over(before))
+            .where("called and version is not null").select(*keys, "version", "slice"))
+
+
+def resolve_live_accounts(rows: DataFrame, versions: DataFrame, only_when: Column | None = None) -> DataFrame:
+    """``resolve_accounts`` for a stream and its micro-batches, which cannot be merged in seq order.
+
+    Two left equi-joins with an interval predicate: each row meets every version of its number.
     """
     exact = versions.filter(F.col("kind") == "exact").select(
         F.col("bank_code").alias("_eb"), F.col("va_number").alias("_ev"),
@@ -59,7 +106,7 @@ def resolve_accounts(rows: DataFrame, versions: DataFrame, seq_col: str = "seq",
     number = versions.filter(F.col("kind") == "number").select(
         F.col("va_number").alias("_nv"), F.col("charge_id").alias("_nc"),
         F.col("valid_from_seq").alias("_nf"), F.col("valid_to_seq").alias("_nt"))
-    seq = F.col(seq_col)
+    seq = F.col("seq")
     eligible = F.lit(True) if only_when is None else only_when
     step1 = rows.join(exact, (F.col("bank_code") == F.col("_eb")) & (F.col("va_number") == F.col("_ev"))
                       & _valid_at(F.col("_ef"), F.col("_et"), seq) & eligible, "left")

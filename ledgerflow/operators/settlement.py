@@ -22,14 +22,13 @@ charge, then each (charge, slice) partition adds its own running sum.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerflow.functions.ids import stable_uuid
 from ledgerflow.functions.money import MONEY, WIDE_MONEY
 from ledgerflow.operators.quantiles import exact_quantiles
 from ledgerflow.operators.registry import resolve_accounts
+from ledgerflow.operators.slices import DEFAULT_ROWS_PER_SLICE, seq_slicing, slice_of
 from ledgerflow.session import cut_lineage
 
 ACCEPTED = "ACCEPTED"
@@ -38,9 +37,6 @@ REJECTED_INVALID_VA = "REJECTED_INVALID_VA"
 REJECTED_CHARGE_CLOSED = "REJECTED_CHARGE_CLOSED"
 REJECTED_INVALID_REQUEST = "REJECTED_INVALID_REQUEST"
 
-# Target number of callbacks per seq slice of the per-charge running sum.
-DEFAULT_ROWS_PER_SLICE = 2_000_000
-
 DECISION_COLUMNS = [
     "seq", "received_at", "bank_code", "va_number", "bank_reference", "amount",
     "payment_timestamp", "outcome", "charge_id", "paid_after", "settles", "match", "claim_seq",
@@ -48,34 +44,6 @@ DECISION_COLUMNS = [
 ]
 
 
-def seq_bounds(callbacks: DataFrame) -> tuple[int | None, int | None, int]:
-    """(min seq, max seq, count) in one small aggregate over the seq column."""
-    row = callbacks.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n")).first()
-    return row["lo"], row["hi"], int(row["n"] or 0)
-
-
-def slicing_from_bounds(lo: int | None, hi: int | None, n: int,
-                        rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> tuple[int, int]:
-    if not n or lo is None:
-        return 0, 1
-    slices = max(1, math.ceil(n / rows_per_slice))
-    width = max(1, math.ceil((hi - lo + 1) / slices))
-    return int(lo), int(width)
-
-
-def seq_slicing(callbacks: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> tuple[int, int]:
-    """(origin, width) of seq slices holding about ``rows_per_slice`` callbacks each.
-
-    One small aggregate over the seq column; the width scales with the data so a
-    slice stays bounded whatever the input size.
-    """
-    return slicing_from_bounds(*seq_bounds(callbacks), rows_per_slice=rows_per_slice)
-
-
-def _slice_of(seq_col: str, origin: int, width: int):
-    return F.expr(f"({seq_col} - ({origin})) div {width}")
-
-
 def label_claims(resolved: DataFrame, prior_claims: DataFrame | None = None,
                  only_when=None) -> DataFrame:
     """Add claim_seq / claim_charge_id per (bank_code, bank_reference) and the row's role.
@@ -132,7 +100,7 @@ def with_earlier_claims(labelled: DataFrame, terms: DataFrame, origin: int, widt
     """
     is_claim = F.col("role") == "claim"
     keyed = (labelled.withColumn("_ckey", F.when(F.col("role").isin("claim", "inquiry"), F.col("charge_id")))
-             .withColumn("_slice", _slice_of("seq", origin, width)))
+             .withColumn("_slice", slice_of("seq", origin, width)))
     slice_sums = (keyed.filter(F.col("_ckey").isNotNull()).groupBy("_ckey", "_slice")
                   .agg(F.sum(F.when(is_claim, F.col("amount"))).alias("_slice_sum")))
     by_slice = Window.partitionBy("_ckey").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -196,7 +164,7 @@ def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFram
     ``label_claims`` and ``decide``); a stream passes its state here.
     Returns DECISION_COLUMNS plus any extra callback columns.
 
-    Shuffles: the registry joins (broadcast when AQE measures them small), one
+    Shuffles: the merge with the registry on (number, slice), one
     aggregate and join on (bank_code, bank_reference), one small aggregate per
     (charge, slice) and one join on (charge, slice) whose partitioning the final
     window reuses.  The resolved and the labelled rows each feed two branches, so
@@ -207,7 +175,7 @@ def settle_payments(callbacks: DataFrame, charges: DataFrame, versions: DataFram
         slicing = seq_slicing(callbacks, rows_per_slice)
     origin, width = slicing
     keep = cut_lineage if checkpoint else (lambda df: df)
-    resolved = keep(resolve_accounts(callbacks, versions, only_when=~F.col("invalid")))
+    resolved = keep(resolve_accounts(callbacks, versions, only_when=~F.col("invalid"), slicing=slicing))
     labelled = label_claims(resolved, prior_claims, only_when=~F.col("invalid"))
     labelled = keep(labelled.withColumn("role", F.when(F.col("invalid"), F.lit("invalid")).otherwise(F.col("role"))))
     decided = decide(labelled, charge_terms(charges, applied_cancels), origin, width, carried)

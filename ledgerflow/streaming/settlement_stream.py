@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ledgerflow import schemas
 from ledgerflow.functions.money import MONEY
 from ledgerflow.operators import ingest, inquiry, registry, settlement
+from ledgerflow.operators.slices import seq_slicing
 from ledgerflow.sinks.tables import read_output, write_and_read
 from ledgerflow.streaming.replay import run_to_end
 
@@ -115,7 +116,7 @@ class SettlementStream:
     def _resolved(self, commands: DataFrame) -> DataFrame:
         callbacks = ingest.conform_callback_bodies(commands.where("kind = 'callback'")).drop("body")
         inquiries = ingest.conform_inquiry_bodies(commands.where("kind = 'inquiry'")).withColumn("kind", F.lit("inquiry"))
-        return registry.resolve_accounts(callbacks.unionByName(inquiries, allowMissingColumns=True), self.versions, only_when=~F.col("invalid"))
+        return registry.resolve_live_accounts(callbacks.unionByName(inquiries, allowMissingColumns=True), self.versions, only_when=~F.col("invalid"))
 
     def _label(self, commands: DataFrame, keys: DataFrame, batch: int) -> None:
         claims = keys.where("claim is not null").select(F.col("bank_code").alias("_bank"), F.col("bank_reference").alias("_reference"), "claim")
@@ -133,7 +134,7 @@ class SettlementStream:
         zero = F.lit(0)
         carried = keys.where("charge_id is not null").join(own, "charge_id", "left").select(
             "charge_id", (F.coalesce("total", zero) - F.coalesce("own_total", zero)).alias("claimed_sum"), (F.col("n") - F.coalesce("own_n", zero)).alias("claims"))
-        slicing = settlement.slicing_from_bounds(*settlement.seq_bounds(rows))
+        slicing = seq_slicing(rows)
         known = settlement.with_earlier_claims(rows, self.terms, *slicing, carried).persist()
         settlement.with_outcomes(known.where("kind = 'callback'")).select(*DECISIONS_SCHEMA.names).write.mode("overwrite").parquet(
             f"{self.root}/decisions/batch={batch}")
