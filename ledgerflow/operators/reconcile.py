@@ -89,6 +89,17 @@ def reconcile_statements(raw: DataFrame, ledger: DataFrame) -> DataFrame:
             .withColumn("discrepancy_records", F.col("total_records") - F.col("matched_records")))
 
 
+def file_outcomes(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every file, RECONCILED with its counts or FAILED with the first line that has no decimal amount."""
+    failed = failed_files(statement_lines(raw)).select("file_name", F.col("line_no").cast("long").alias("error_line_no"),
+                                                       F.col("line").alias("error_line"))
+    counts = reconcile_statements(raw, ledger).drop("bank_code", "settlement_date")
+    status = F.when(F.col("error_line_no").isNull(), "RECONCILED").otherwise("FAILED")
+    return (statement_files(raw).join(counts, "file_name", "left").join(failed, "file_name", "left")
+            .select("file_name", "bank_code", "settlement_date", status.alias("status"), "total_records", "matched_records",
+                    "discrepancy_records", "error_line_no", "error_line"))
+
+
 def day_discrepancies(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """Worklist per (bank_code, settlement_date, bank_reference), with the first reason that applies.
 

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators import reconcile
 from ledgerflow.sinks.tables import read_output
+from ledgerflow.sources.statements import landed_statement_files, number_lines
+from ledgerflow.streaming.replay import run_to_end
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("bank_code", T.StringType()),
@@ -20,6 +22,9 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("matched_records", T.LongType()), T.StructField("discrepancy_records", T.LongType())])
 FAILURE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
                                T.StructField("line", T.StringType())])
+OUTCOME_SCHEMA = T.StructType([
+    *RESULT_SCHEMA[:3], T.StructField("status", T.StringType()), *RESULT_SCHEMA[3:],
+    T.StructField("error_line_no", T.LongType()), T.StructField("error_line", T.StringType())])
 
 
 class ReconcileStream:
@@ -42,3 +47,15 @@ class ReconcileStream:
 
     def failures(self) -> DataFrame:
         return read_output(self.spark, f"{self.root}/failures", FAILURE_SCHEMA)
+
+    def take_in(self, landing: str) -> None:
+        """Reconcile the files that are new in the folder ``landing`` since the last call, then stop."""
+        def process(batch: DataFrame, batch_id: int) -> None:
+            reconcile.file_outcomes(number_lines(batch), self.ledger).write.mode("overwrite").parquet(f"{self.root}/files/batch={batch_id}")
+
+        run_to_end(landed_statement_files(self.spark, landing).writeStream.foreachBatch(process)
+                   .option("checkpointLocation", f"{self.root}/files-checkpoint").trigger(availableNow=True).start())
+
+    def files(self) -> DataFrame:
+        """The outcome of every file taken in so far."""
+        return read_output(self.spark, f"{self.root}/files", OUTCOME_SCHEMA)
