@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import saved
+
 #: Benchmark text that one search holds; a larger benchmark is searched in several passes.
 PASS_BYTES = 16_000_000
 
@@ -44,19 +46,22 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13, id_c
     the items found, sorted as strings). Null and empty texts have no words; items that repeat an id are
     one item, items with a null id are searched under the name ``null``. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     tests = items.select(F.coalesce(F.col(item_column).cast("string"), F.lit("null")).alias("item"),
                          F.col(item_text_column).cast("binary").alias("text"))
-    result = None
-    for part, parts in _passes(tests):
+    passes = _passes(tests)
+    found = texts.select("*", F.lit(0).cast("long").alias("n_words"), *[F.array().cast(kind).alias(name) for name, kind in _HITS.items()])
+    for part, parts in passes:
         rows = tests.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).collect()
         searcher = docs.sparkSession.sparkContext.broadcast(StringSearch([(r.item, r.text) for r in rows], window))
-        found = texts.mapInArrow(_search(searcher), _FOUND)
-        result = found if result is None else _merged(result, found)
-    return result
+        last = part == parts - 1
+        found = found.mapInArrow(_search(searcher, last), found.schema)
+        if not last:  # written, so that no task holds the search tables of two passes
+            found = saved(found, "benchmark-pass")
+    return found.drop("text")
 
 
-_FOUND = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+_HITS = {"spans": "array<struct<start:int,end:int>>", "items": "array<string>"}
 
 
 def _passes(tests: DataFrame) -> list[tuple[int, int]]:
@@ -65,25 +70,6 @@ def _passes(tests: DataFrame) -> list[tuple[int, int]]:
     return [(part, parts) for part in range(parts)]
 
 
-def _merged(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Combine two passes over the same documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [merge_spans([(s["start"], s["end"]) for part in row.as_py() for s in part]) for row in batch.column("spans")]
-            yield _batch(batch.column("doc_id"), batch.column("n_words"), spans, batch.column("items"))
-
-    both = left.unionByName(right).groupBy("doc_id", "n_words").agg(
-        F.collect_list("spans").alias("spans"), F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return both.mapInArrow(run, _FOUND)
-
-
-def _batch(ids, counts, spans, items) -> pa.RecordBatch:
-    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    return pa.RecordBatch.from_arrays(
-        [ids.cast(pa.int64()), pa.array(counts, pa.int64()), pa.array([[{"start": a, "end": b} for a, b in row] for row in spans], spans_type),
-         pa.array(items, pa.list_(pa.string()))], names=["doc_id", "n_words", "spans", "items"])
-
-
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -94,20 +80,28 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _search(searcher):
+def _search(searcher, last: bool):
+    """Add what one pass finds in each text to what the passes before it found; the last one gives no text back."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, spans, items = [], [], []
-            for text in batch.column("text"):
+            for text, spans_before, items_before in zip(*map(batch.column, ("text", "spans", "items"))):
                 words = words_of(text.as_py())
                 hits = searcher.value.occurrences(words)
                 counts.append(len(words))
-                spans.append(merge_spans([(start, end) for start, end, _ in hits]))
-                items.append(sorted({item for _, _, names in hits for item in names}))
-            yield _batch(batch.column("doc_id"), counts, spans, items)
+                merged = merge_spans([(s["start"], s["end"]) for s in spans_before.as_py()] + [(start, end) for start, end, _ in hits])
+                spans.append([{"start": start, "end": end} for start, end in merged])
+                items.append(sorted({item for _, _, names in hits for item in names}.union(items_before.as_py())))
+            texts = pa.nulls(len(batch), pa.binary()) if last else batch.column("text")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), texts, pa.array(counts, pa.int64()), pa.array(spans, _SPANS), pa.array(items, pa.list_(pa.string()))],
+                names=["doc_id", "text", "n_words", "spans", "items"])
     return run
 
 
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
 class StringSearch:
     """All word windows of a set of test items, ready to be searched for."""
 

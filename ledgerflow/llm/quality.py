@@ -13,15 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import saved
+
 #: Bytes of a passage; the last one of a text may be longer by half.
 PASSAGE = 800
 #: Hashed pairs of neighbouring characters in a passage's code.
 PAIRS = 256
-#: Documents to learn from, and passages of each that training looks at; scoring reads all passages.
-SAMPLE, SAMPLE_PASSAGES = 4000, 12
+#: Bounds of the labelled documents to learn from: their number, and their passages in all (about 260 MB in the driver).
+SAMPLE, SAMPLE_PASSAGES = 4000, 250_000
 HIDDEN, GATE = 24, 12
 
 
@@ -107,10 +109,11 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int
     return QualityModel({k: v.astype(np.float32) for k, v in w.items()})
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample: int = SAMPLE, id_column: str = "doc_id",
-                        text_column: str = "text", label_column: str = "quality") -> QualityModel:
-    """Fit a model to at most ``sample`` labelled documents, chosen by a hash of their id.
+def train_quality_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample: int = SAMPLE, passages: int = SAMPLE_PASSAGES,
+                        id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> QualityModel:
+    """Fit a model to at most ``sample`` labelled documents, chosen by a hash of their id, and to all their passages.
 
+    In the order of that hash, no more documents are taken once those before hold ``passages`` passages.
     ``usable`` restricts the labels, for example to those outside a test fold. Rows without an id or a label
     are not used. Without any labelled document the model scores every text 0.5.
     """
@@ -120,15 +123,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, usable: Column | Non
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = []
-            for text in batch.column("text"):
-                code = passage_codes(text.as_py())
-                codes.append(code[np.unique(np.linspace(0, len(code) - 1, SAMPLE_PASSAGES).astype(np.int64))].astype(np.float16).tobytes())
+            codes = [passage_codes(text.as_py()).astype(np.float16).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(codes, pa.binary())], names=["doc_id", "label", "codes"])
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "label", "text").mapInArrow(
-        encode, "doc_id long, label int, codes binary").toPandas().sort_values(["doc_id", "codes"])
+    encoded = saved(texts.join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "label", "text").mapInArrow(
+        encode, "doc_id long, label int, codes binary"), "quality-sample")
+    before = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "codes").rowsBetween(Window.unboundedPreceding, -1)
+    row_bytes = np.dtype(np.float16).itemsize * (PAIRS + _SHAPES)
+    rows = encoded.withColumn("before", F.coalesce(F.sum(F.octet_length("codes")).over(before), F.lit(0))).where(
+        F.col("before") < passages * row_bytes).toPandas().sort_values(["doc_id", "codes"])
     bags = [np.frombuffer(codes, np.float16).reshape(-1, PAIRS + _SHAPES).astype(np.float32) for codes in rows["codes"]]
     return fit(bags, rows["label"].to_numpy(dtype=np.float64))
 

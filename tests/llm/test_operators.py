@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -186,6 +188,10 @@ def test_copies_of_copies_are_found_in_a_crowded_bucket(spark, monkeypatch):
     ('<ul><li class="ad">buy<ul><li>this</ul><li>Article</ul>more', "Article more"),
     ('<div class="content no-sidebar"><p>Article</div>', "Article"),
     ('<main class="sidebar-left"><p>Article</main>', "Article"),
+    ("<head><title>T</title><meta charset=utf-8><body><article>Article</article>", "Article"),
+    ("<head><link rel=icon><p>Article", "Article"),
+    ('<article><h2 id="social-history">Article</h2><section id="related-work">goes on</section><div class="related">no</div></article>',
+     "Article goes on"),
     ('<div class="menu-open"><article>Article</article></div><div class="comments"><article>reply</article></div>', "Article"),
     ('<div class="ad"><div>buy</div>now</div>Article', "Article"),
 ])
@@ -221,3 +227,52 @@ def test_wrapped_licence_notices_are_found(sign):
              "1. Redistributions of source code must retain the above copyright notice.", "", "import os"]
     found = licences.TemplateMatcher(licences.TEMPLATES, 0.8).notices("\n".join(sign + line for line in lines))
     assert [name for name, *_ in found] == ["BSD-3-Clause"]
+
+
+def test_deeply_nested_wrappers_are_read_once():
+    """Twice the depth may take about twice the time, not four times; the bound leaves room for a busy machine."""
+    page = '<div class="ad">' * 20_000 + "<article>Text</article>" + "</div>" * 20_000
+    start = time.monotonic()
+    assert article_text.page_blocks(page) == (True, ["Text"])
+    assert time.monotonic() - start < 10
+
+
+def test_shared_blocks_are_a_longest_common_subsequence():
+    rng = random.Random(3)
+    for _ in range(200):
+        one, other = (rng.sample("abcdefgh", rng.randint(0, 8)) for _ in range(2))
+        longest = max(n for n in range(9) for kept in combinations(one, n) if is_subsequence(kept, other))
+        rest = article_text.unshared(one, other)
+        shared = [block for block in one if block not in rest]
+        assert is_subsequence(rest, one) and is_subsequence(shared, other) and len(shared) == longest
+
+
+def is_subsequence(blocks, of) -> bool:
+    places = iter(of)
+    return all(block in places for block in blocks)
+
+
+def test_benchmark_read_in_several_passes_finds_the_same(spark, monkeypatch):
+    """Rows that repeat an id or have none stay rows of their own, whatever the size of the benchmark."""
+    docs = spark.createDataFrame([(1, "x a b c"), (1, "d e f y"), (None, "a b c d e f"), (None, None), (2, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(f"i{n}", text) for n, text in enumerate(["a b c", "d e f", "c d e", "q r s", "", None])], "item_id string, text string")
+
+    def found():
+        rows = benchmark_passages.benchmark_passages(docs, items, window=3).collect()
+        return sorted((str(r.doc_id), r.n_words, [tuple(s) for s in r.spans], r["items"]) for r in rows)
+
+    once = found()
+    assert [row[1:] for row in once if row[0] == "1"] == [(4, [(0, 3)], ["i1"]), (4, [(1, 4)], ["i0"])] and len(once) == 5
+    monkeypatch.setattr(benchmark_passages, "PASS_BYTES", 4)
+    assert found() == once
+
+
+def test_training_reads_every_passage(spark):
+    """Only the last of 40 passages tells good documents from poor ones."""
+    rng = random.Random(2)
+    filler = "plain words again " * 1800
+    texts = [(i, filler + ("".join(rng.choice("zqxj#") for _ in range(800)) if i % 2 else "calm prose here " * 50)) for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 = 0 AS INT) AS quality")
+    scores = {r.doc_id: r.score for r in quality.quality_scores(docs, quality.train_quality_model(docs, labels)).collect()}
+    assert min(s for i, s in scores.items() if i % 2 == 0) > max(s for i, s in scores.items() if i % 2)
