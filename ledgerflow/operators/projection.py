@@ -82,12 +82,15 @@ def rebuild_accounts(routed: DataFrame) -> DataFrame:
 
 
 def balance_columns(df: DataFrame) -> DataFrame:
-    """remaining_amount and status from total_amount, paid_amount and charge_type."""
+    """remaining_amount and status from total_amount, paid_amount and charge_type.
+
+    Without a total nobody can say what remains: the amount is null, and a payment makes the charge PARTIALLY_PAID.
+    """
     total, paid = F.col("total_amount"), F.col("paid_amount")
     is_open = F.coalesce(F.col("charge_type") == "OPEN", F.lit(False))
     raw = (total - paid).cast(MONEY)
     remaining = (F.when(paid <= 0, raw).when(is_open, raw)
-                 .otherwise(F.greatest(raw, F.lit(0).cast(MONEY))))
+                 .when(raw < 0, F.lit(0).cast(MONEY)).otherwise(raw))
     status = (F.when(paid <= 0, F.lit("ACTIVE")).when(is_open, F.lit("PARTIALLY_PAID"))
               .when(remaining == 0, F.lit("FULLY_PAID")).otherwise(F.lit("PARTIALLY_PAID")))
     return df.withColumn("remaining_amount", remaining).withColumn("status", status)

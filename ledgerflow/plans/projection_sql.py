@@ -89,9 +89,9 @@ base AS (
 charges AS (
   SELECT id, client_id, charge_type, total_amount, paid_amount,
          CASE WHEN paid_amount <= 0 OR charge_type = 'OPEN' THEN total_amount - paid_amount
-              ELSE greatest(total_amount - paid_amount, 0) END AS remaining_amount,
+              WHEN total_amount < paid_amount THEN 0 ELSE total_amount - paid_amount END AS remaining_amount,
          CASE WHEN paid_amount <= 0 THEN 'ACTIVE' WHEN charge_type = 'OPEN' THEN 'PARTIALLY_PAID'
-              WHEN greatest(total_amount - paid_amount, 0) = 0 THEN 'FULLY_PAID' ELSE 'PARTIALLY_PAID' END AS status,
+              WHEN total_amount <= paid_amount THEN 'FULLY_PAID' ELSE 'PARTIALLY_PAID' END AS status,
          description, created_at
   FROM base)
 """

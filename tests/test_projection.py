@@ -158,3 +158,10 @@ def test_cancellations_project_only_when_asked(spark):
     ledger = projection.rebuild_ledger(routed)
     assert projection.rebuild_charges(routed, ledger).first().status == "ACTIVE"
     assert projection.rebuild_charges(routed, ledger, apply_cancellations=True).first().status == "CANCELLED"
+
+
+def test_balance_without_a_total_stays_open(spark):
+    charges = spark.createDataFrame([("CLOSED", None, 5), ("CLOSED", None, 0), ("OPEN", None, 5), ("CLOSED", 5, 7), ("CLOSED", 9, 7)],
+                                    "charge_type string, total_amount int, paid_amount int")
+    got = [(r.remaining_amount, r.status) for r in projection.balance_columns(charges).collect()]
+    assert got == [(None, "PARTIALLY_PAID"), (None, "ACTIVE"), (None, "PARTIALLY_PAID"), (0, "FULLY_PAID"), (2, "PARTIALLY_PAID")]
