@@ -26,8 +26,9 @@ def read_charge_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per file, so a single task can order them.
     earlier = Window.orderBy("file_name", "path").rowsBetween(Window.unboundedPreceding, -1)
     starts = entries.select("file_name", "path", "rows").withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
-    placed = entries.join(starts.select("path", "start"), "path").select(
-        "file_name", "received_at", "start", F.col("entries").isNull().alias("broken"), F.posexplode_outer("entries").alias("index", "entry"))
+    # Whether a file is broken is settled first: a row per element must not carry the whole array along.
+    placed = entries.withColumn("broken", F.col("entries").isNull()).join(starts.select("path", "start"), "path").select(
+        "file_name", "received_at", "start", "broken", F.posexplode_outer("entries").alias("index", "entry"))
     elements = placed.where("broken OR index IS NOT NULL")  # an empty array has no rows
     return elements.select(
         "file_name", F.when(F.col("broken"), 0).otherwise(F.col("index") + 1).cast("int").alias("position"),

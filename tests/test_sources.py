@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import re
 import tempfile
 from decimal import Decimal
 
@@ -99,3 +100,14 @@ def test_charge_files_register_what_is_readable(spark):
         ("7.json", 1): ("a", "REPEATED", []), ("7.json", 2): ("e", "REGISTERED", [])}
     first = read_charge_files(spark, folder).where("charge_id = 'a'").orderBy("seq").first()
     assert (first.description, first.total_amount, first.sibling_vas[0].va_number) == ("two\nlines", Decimal("10.50"), "0012")
+
+
+def test_elements_of_a_charge_file_do_not_carry_its_array_along(spark):
+    """A row per element that held the whole array would grow with the square of the file; the requests are made up."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "many.json"), "w") as fh:
+        json.dump([{"chargeId": str(i)} for i in range(3)], fh)
+    rows = read_charge_files(spark, folder)
+    assert [r.charge_id for r in rows.orderBy("seq").collect()] == ["0", "1", "2"]
+    # The plan lists the columns that end where the array is taken apart.
+    assert re.search(r"Generate posexplode\(entries#\d+\), \[\d+\]", rows._jdf.queryExecution().optimizedPlan().toString())
