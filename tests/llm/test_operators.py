@@ -112,6 +112,24 @@ def test_search_equals_brute_force_scores(spark):
         assert np.allclose([r.score for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query], best, rtol=1e-4)
 
 
+def test_block_search_finds_the_same_documents_as_adding_up_all(monkeypatch):
+    """Random documents with many equal scores, in blocks so small that several steps are needed."""
+    monkeypatch.setattr(ranked_search, "BLOCK", 2)
+    rng = np.random.default_rng(5)
+    texts = [ranked_search.term_frequencies(" ".join(f"w{w}" for w in rng.geometric(0.1, 6)).encode()) for _ in range(300)]
+    index = ranked_search.BlockIndex(np.arange(300) * 7 % 300, texts, 6.0)
+    for terms, times in texts[:40]:
+        weights = (times / (1 + np.arange(len(terms)))).astype(np.float32)
+        scores = np.zeros(300)
+        for term, weight in zip(terms, weights):
+            place = np.searchsorted(index.terms, term)
+            postings = slice(index.piece[index.term_pieces[place]], index.piece[index.term_pieces[place + 1]])
+            scores[index.document[postings]] += index.impact[postings] * np.float64(weight)
+        best = np.lexsort((index.ids, -scores))[:5]
+        found, found_scores = index.search(terms, weights, 5)
+        assert found.tolist() == index.ids[best].tolist() and found_scores.tolist() == scores[best].tolist()
+
+
 def test_languages_follow_the_text_and_texts_without_letters_have_none(spark):
     english, german = "the cat and the other thing with that ", "der hund und die andere sache mit dem "
     train = spark.createDataFrame([(english * 3, "en"), (german * 3, "de"), (None, "en"), ("x", None)], "text string, lang string")
