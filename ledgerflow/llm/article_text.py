@@ -1,10 +1,10 @@
-"""Main text of web pages: markup first, then differencing against the page with the nearest address.
+"""Main text of web pages: differencing against the page with the nearest address, checked by the page's markup.
 
 A page is cut into text blocks. Elements that are boilerplate by name or class (menus, forms, adverts,
-comments) are left out. If the page marks its article, the blocks inside are the answer. Pages without
-such a mark are compared with their neighbour: pages are sorted by host and path, the blocks of adjacent
-pages of a host are aligned by their longest common subsequence, and blocks that both share are deleted,
-since an article belongs to one address and a template to many.
+comments) are left out. Pages are then sorted by host and path, and the blocks of adjacent pages of a host
+are aligned by their longest common subsequence. Blocks that both share are taken for the site's template,
+since an article belongs to one address and a template to many. Where a page marks its article, that mark
+corrects the guess: passages of an article stay although a neighbour copied them, and the blocks around it go.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.hashing import word_hashes
 from ledgerflow.llm.storage import saved
 
 #: Elements whose content is never article text.
@@ -54,32 +56,52 @@ _NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """One row per page: ``page_id``, ``url`` and ``text``, its article blocks joined by one space.
+    """One row per page: ``page_id``, ``url``, ``text`` (its article blocks joined by one space) and ``n_shared``.
 
+    ``n_shared`` counts the blocks of the page, or of its marked article, that its neighbour on the host holds too.
     Character references are decoded and white space in a block becomes one space. A null or empty page,
     or one of boilerplate only, has an empty text. A page without a marked article whose blocks all occur
     in its neighbour is a copy, not a template, and keeps them; without a neighbour on its host nothing is
     deleted. Rows that repeat a page come back as often as they came; other columns are ignored.
     """
-    source = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    schema = "page_id long, url string, marked boolean, blocks array<string>"
-    blocks = saved(source.mapInArrow(_split_pages, schema), "page-blocks")
-    marked = blocks.where("marked").select("page_id", "url", F.array_join("blocks", " ").alias("text"))
-    return marked.unionByName(_without_shared_blocks(blocks.where("not marked")))
+    source = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
+    # Pages are read twice, for the hashes and for the text: that is cheaper than to keep all text in between.
+    blocks = source.withColumn("digest", F.xxhash64("page_id", "url", "html")).mapInArrow(_split_pages, _BLOCKS)
+    texts, shared = blocks.select("page_id", "url", "digest", "blocks"), _shared_blocks(blocks)
+    found = texts.join(shared, (texts["digest"] == shared["digest"]) & texts["page_id"].eqNullSafe(shared["page_id"]), "left")
+    own = F.filter("blocks", lambda _, i: ~F.array_contains("template", i))
+    return found.select(texts["page_id"], "url", F.array_join(F.when(F.size("template") > 0, own).otherwise(F.col("blocks")), " ").alias("text"),
+                        F.coalesce("n_shared", F.lit(0)).cast("long").alias("n_shared"))
+
+
+_BLOCKS = "page_id long, url string, digest long, marked boolean, blocks array<string>, in_article array<boolean>, hashes array<long>"
 
 
 def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every page the blocks that may be its text, and the hashes of all its blocks."""
     for batch in batches:
-        pages = [page_blocks(page.as_py() or "") for page in batch.column("html")]
+        marks, blocks, in_article, hashes = [], [], [], []
+        for page in batch.column("html"):
+            marked, lines = read_page(page.as_py() or "")
+            marks.append(marked)
+            blocks.append([text for text, inside in lines if inside or not marked])
+            in_article.append([inside for _, inside in lines])
+            hashes.append(word_hashes([text.encode() for text, _ in lines]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array([marked for marked, _ in pages], pa.bool_()),
-             pa.array([blocks for _, blocks in pages], pa.list_(pa.string()))], names=["page_id", "url", "marked", "blocks"])
+            [*(batch.column(name) for name in ("page_id", "url", "digest")), pa.array(marks, pa.bool_()), pa.array(blocks, pa.list_(pa.string())),
+             pa.array(in_article, pa.list_(pa.bool_())), pa.array(hashes, pa.list_(pa.int64()))],
+            names=["page_id", "url", "digest", "marked", "blocks", "in_article", "hashes"])
 
 
 def page_blocks(page: str) -> tuple[bool, list[str]]:
     """Whether the page marks its article, and the blocks of the article or else of the whole page."""
-    inside: list[str] = []
-    outside: list[str] = []
+    marked, lines = read_page(page)
+    return marked, [text for text, in_article in lines if in_article or not marked]
+
+
+def read_page(page: str) -> tuple[bool, list[tuple[str, bool]]]:
+    """Whether the page marks its article, and all blocks in page order, each with whether it is in the article."""
+    blocks: list[tuple[str, bool]] = []
     line: list[str] = []
     articles, marked, seen_article, place = 0, False, False, 0
     holding: dict[frozenset, set[int]] = {ARTICLE: set(), MAIN: set(), frozenset(): set()}
@@ -88,7 +110,7 @@ def page_blocks(page: str) -> tuple[bool, list[str]]:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            (inside if articles else outside).append(text)
+            blocks.append((text, articles > 0))
 
     tokens = list(_TOKEN.finditer(page))
     while place < len(tokens):
@@ -117,7 +139,7 @@ def page_blocks(page: str) -> tuple[bool, list[str]]:
             marked = True
             seen_article |= tag == "article"
     end_block()
-    return marked, inside if marked else outside
+    return marked, blocks
 
 
 def _element_end(tokens: list[re.Match], place: int, tag: str, kept_for: frozenset, holding: set[int]) -> int | None:
@@ -167,22 +189,28 @@ def _boilerplate_names(attributes: str, in_article: bool) -> set[str]:
     return {word for _, name in found if not re.match(r"(?:no|with|without|has)[-_]", name) for word in re.split(r"[^a-z0-9]+", name)} & SKIPPED_NAMES
 
 
-def _without_shared_blocks(pages: DataFrame) -> DataFrame:
-    """Difference each page against its neighbour in the order of host and path.
+def _shared_blocks(pages: DataFrame) -> DataFrame:
+    """Align each page with its neighbour in the order of host and path, by the hashes of their blocks.
 
-    Pages are dealt out by ranges of that order, so a host of any size is spread over many tasks. Each
-    range also sees the last page of the range before it, so that no pair is lost between ranges.
+    Returns, for pages that share any, ``n_shared`` and the places of the blocks to delete (``template``). Pages that
+    mark their article and pages that do not come from different templates, so each kind has its own neighbours.
+    Rows that repeat a page are one page here.
+    Pages are dealt out by ranges of that order, so a host of any size is spread over many tasks. Each range also
+    sees the last page of the range before it, so that no pair is lost between ranges.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://", "")
     keyed = pages.withColumn("host", F.lower(F.regexp_extract(address, r"^[^/?#]*", 0))).withColumn(
         "path", F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1))
-    columns = ["host", "path", "page_id", "url", "blocks"]
-    ranged = saved(keyed.select(*columns).repartitionByRange("host", "path", "page_id").withColumn("slice", F.spark_partition_id()), "page-ranges")
+    order = ["host", "marked", "path", "page_id", "digest"]
+    columns = [*order, "in_article", "hashes"]
+    ranged = saved(keyed.select(*columns).dropDuplicates(["page_id", "digest"]).repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "page-ranges")
     last = ranged.groupBy("slice").agg(F.max(F.struct(*columns)).alias("page"))
     context = last.withColumn("slice", F.lead("slice").over(Window.orderBy("slice"))).where("slice is not null")
     rows = ranged.withColumn("context", F.lit(False)).unionByName(context.select("page.*", "slice", F.lit(True).alias("context")))
-    return rows.repartition("slice").sortWithinPartitions("slice", "host", "path", "page_id", F.desc("context")).mapInArrow(
-        _difference, "page_id long, url string, text string")
+    return rows.repartition("slice").sortWithinPartitions("slice", *order).mapInArrow(_difference, _SHARED)
+
+
+_SHARED = "page_id long, digest long, n_shared int, template array<int>"
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,39 +218,39 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from batch.to_pylist()
 
-    def answer(page: dict, other: dict | None) -> pa.RecordBatch:
-        blocks = page["blocks"]
-        if other is not None:
-            blocks = unshared(blocks, other["blocks"]) or blocks
-        return pa.RecordBatch.from_pylist([{"page_id": page["page_id"], "url": page["url"], "text": " ".join(blocks)}], schema=schema)
-
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+    def answer(page: dict, other: dict) -> Iterator[pa.RecordBatch]:
+        shared = shared_places(page["hashes"], other["hashes"])
+        if page["marked"]:  # The mark tells what is template: passages that a neighbour copied stay.
+            shared, template = [i for i in shared if page["in_article"][i]], []
+        else:
+            template = shared if len(shared) < len(page["hashes"]) else []
+        if shared:
+            yield pa.RecordBatch.from_pylist(
+                [{"page_id": page["page_id"], "digest": page["digest"], "n_shared": len(shared), "template": template}], schema=schema)
+
+    schema = pa.schema([("page_id", pa.int64()), ("digest", pa.int64()), ("n_shared", pa.int32()), ("template", pa.list_(pa.int32()))])
     before = first = None  # first: a host's first page, which waits for the second
     for page in rows():
-        if before is not None and (before["slice"], before["host"]) != (page["slice"], page["host"]):
-            if first is not None:
-                yield answer(first, None)
+        if before is not None and any(before[name] != page[name] for name in ("slice", "host", "marked")):
             before = first = None
         if first is not None:
-            yield answer(first, page)
+            yield from answer(first, page)
             first = None
         if not page["context"]:
             if before is None:
                 first = page
             else:
-                yield answer(page, before)
+                yield from answer(page, before)
         before = page
-    if first is not None:
-        yield answer(first, None)
 
 
-def unshared(blocks: list[str], other: list[str]) -> list[str]:
-    """``blocks`` without their longest common subsequence with ``other``.
+def shared_places(blocks: list, other: list) -> list[int]:
+    """The places in ``blocks`` of its longest common subsequence with ``other``.
 
     The n-th copy of a repeated block can match the n-th copy only, which turns the search into that of the
     longest rising run of positions.
     """
-    def numbered(lines: list[str]) -> Iterator[tuple[str, int]]:
+    def numbered(lines: list) -> Iterator[tuple]:
         seen: Counter = Counter()
         for line in lines:
             seen[line] += 1
@@ -238,8 +266,14 @@ def unshared(blocks: list[str], other: list[str]) -> list[str]:
         previous.append(tops[length - 1] if length else -1)
         ends[length:length + 1] = [place]
         tops[length:length + 1] = [k]
-    shared, k = set(), tops[-1] if tops else -1
+    shared, k = [], tops[-1] if tops else -1
     while k >= 0:
-        shared.add(matches[k][0])
+        shared.append(matches[k][0])
         k = previous[k]
+    return shared[::-1]
+
+
+def unshared(blocks: list[str], other: list[str]) -> list[str]:
+    """``blocks`` without their longest common subsequence with ``other``."""
+    shared = set(shared_places(blocks, other))
     return [line for i, line in enumerate(blocks) if i not in shared]

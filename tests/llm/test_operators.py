@@ -87,6 +87,13 @@ def test_articles_and_differenced_pages(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "T & U Onetwo three four", 2: "first", 3: "second", 4: "alone", 5: ""}
 
 
+def test_pages_with_a_marked_article_are_differenced_too(spark):
+    page = "<div>Home</div><article><p>{}<p>copied</article><div>End</div>"
+    pages = [(1, "http://h/a", page.format("one")), (2, "http://h/b", page.format("two")), (3, "http://h/c", "<p>Home<p>three<p>End")]
+    found = article_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: (r.text, r.n_shared) for r in found.collect()} == {1: ("one copied", 1), 2: ("two copied", 1), 3: ("Home three End", 0)}
+
+
 def test_only_maximal_chats_are_rendered(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "bot", "yes"), (2, 0, "user", "hi"), (2, 1, "bot", "yes"), (2, 2, "user", "more <|end|>"), (3, 0, "user", "hi"), (3, 0, "user", "hi"),
              (4, 0, "user", "other"), (5, 0, "user", "other"), (6, None, None, None), (None, 0, "user", "lost")]
