@@ -30,6 +30,8 @@ from ledgerflow.llm.storage import small_batches, text_bytes
 BLOCK = 1_000_000
 #: Text bytes behind one bucket: about three million windows.
 BUCKET_BYTES = 16_000_000
+#: Windows of a bucket that are compared at a time: bounds the memory of a task.
+COMPARED = 250_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -124,24 +126,33 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint64)
 
 
+def _later(hashes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The holders of a window that a smaller document holds too, with the window."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, holders = hashes[order], holders[order]
+    starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    smallest = np.repeat(np.minimum.reduceat(holders, starts), np.diff(np.append(starts, len(hashes)))) if len(starts) else holders
+    later = holders > smallest
+    return holders[later], hashes[later]
+
+
 def _later_holders(entries: pd.DataFrame) -> pd.DataFrame:
     """The windows of a bucket that each document has to give up, as packed hashes per document."""
-    done = entries[entries["settled"]]
-    found = [(np.frombuffer(row.ids, np.int64)[np.frombuffer(row.holders, np.uint32)], np.frombuffer(row.hashes, np.uint64))
-             for row in done.itertuples()]
-    hashes, holders = [], []
+    none = np.empty(0, np.int64), np.empty(0, np.uint64)
+    found = [none] + [(np.frombuffer(row.ids, np.int64)[np.frombuffer(row.holders, np.uint32)], np.frombuffer(row.hashes, np.uint64))
+                      for row in entries[entries["settled"]].itertuples()]
+    parts = []
     for row in entries[~entries["settled"]].itertuples():
-        part, ids = _unpacked(row.hashes), np.frombuffer(row.ids, np.int64)
-        hashes.append(part)
-        holders.append(ids[np.frombuffer(row.holders, np.uint16 if len(ids) <= 65536 else np.uint32)])
-    if hashes:
-        hashes, holders = np.concatenate(hashes), np.concatenate(holders)
-        order = np.argsort(hashes, kind="stable")
-        hashes, holders = hashes[order], holders[order]
-        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        smallest = np.repeat(np.minimum.reduceat(holders, starts), np.diff(np.append(starts, len(hashes))))
-        later = holders > smallest
-        found.append((holders[later], hashes[later]))
+        ids = np.frombuffer(row.ids, np.int64)
+        parts.append((_unpacked(row.hashes), np.frombuffer(row.holders, np.uint16 if len(ids) <= 65536 else np.uint32), ids))
+    # Hashes are spread evenly, so equal ranges of them hold about as many windows each.
+    ranges = 1 + sum(len(hashes) for hashes, *_ in parts) // COMPARED
+    bounds = np.array([i * 2**64 // ranges for i in range(1, ranges)], dtype=np.uint64)
+    edges = [[0, *np.searchsorted(hashes, bounds), len(hashes)] for hashes, *_ in parts]
+    for i in range(ranges if parts else 0):
+        found.append(_later(np.concatenate([hashes[edge[i]:edge[i + 1]] for (hashes, *_), edge in zip(parts, edges)]),
+                            np.concatenate([ids[holders[edge[i]:edge[i + 1]]] for (_, holders, ids), edge in zip(parts, edges)])))
+    del parts
     ids, hashes = (np.concatenate(part) for part in zip(*found))
     if not len(ids):
         return pd.DataFrame({"doc_id": ids, "hashes": []})
